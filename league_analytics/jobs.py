@@ -12,11 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from league_analytics.operators import best_lineup, chips, coverage, lineup, payload_fields, records, release, standings
+from league_analytics.plans import backfill, reports
 from league_analytics.plans.season import Season
+from league_analytics.plans.workspace import fresh_dir
 from league_analytics.sources import dimensions as D
 from league_analytics.sources import squads as S
 from league_analytics.sources.landed import Landed
 from league_analytics.sources.validate import validate_payloads
+from league_analytics.streaming import refresh, upserts
+from league_analytics.streaming import release as release_streams
 
 
 def _season(spark: SparkSession, data_dir: str) -> Season:
@@ -231,3 +235,73 @@ def request_paths_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.missing_payloads(_season(spark, data_dir))
+
+
+# ------------------------------------------------- storage, runs, streams
+# These jobs write under a fresh folder below the session's checkpoint
+# root and return what they stored.
+
+
+def run_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the five reports at the last released gameweek."""
+    root = fresh_dir(spark, "reports")
+    return reports.run_reports(Season.read(spark, data_dir, persist=True), root)
+
+
+def backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild every released gameweek of every table and report."""
+    root = fresh_dir(spark, "backfill")
+    return backfill.backfill(Season.read(spark, data_dir, persist=True), root)
+
+
+def incremental_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drive table and report builds from the release stream."""
+    root = fresh_dir(spark, "refresh")
+    refresh.run_incremental_refresh(spark, data_dir, root, fresh_dir(spark, "refresh-checkpoint"))
+    return refresh.refresh_log(spark, root)
+
+
+def release_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = fresh_dir(spark, "releases")
+    release_streams.run_release_stream(spark, data_dir, out, fresh_dir(spark, "releases-checkpoint"))
+    return release_streams.read_releases(spark, out)
+
+
+def squad_upsert_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = fresh_dir(spark, "squad-upserts")
+    upserts.run_squad_upsert_stream(spark, data_dir, root, fresh_dir(spark, "squad-upserts-checkpoint"))
+    return upserts.read_squads(spark, root)
+
+
+def live_stats_upsert_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = fresh_dir(spark, "live-upserts")
+    upserts.run_live_stats_upsert_stream(spark, data_dir, root, fresh_dir(spark, "live-upserts-checkpoint"))
+    return upserts.read_live_stats(spark, root)
+
+
+def league_members_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = fresh_dir(spark, "member-upserts")
+    upserts.run_league_members_stream(spark, data_dir, root, fresh_dir(spark, "member-upserts-checkpoint"))
+    return upserts.read_members(spark, root)
+
+
+# A custom report in SQL: each manager's gameweek score next to the
+# previous gameweek's, over the performance table.
+GAMEWEEK_MOVERS_SQL = """
+SELECT cur.manager_id,
+       cur.event AS gameweek,
+       cur.points,
+       prev.points AS previous_points,
+       cur.points - prev.points AS change
+FROM {first} AS cur
+LEFT JOIN {first} AS prev
+  ON prev.manager_id = cur.manager_id AND prev.event = :prev_gameweek
+WHERE cur.event = :gameweek
+"""
+
+
+def parameterized_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gameweek-movers custom report at the last released gameweek."""
+    season = _season(spark, data_dir)
+    g = season.default_gameweek(None)
+    return reports.parameterized_sql(spark, GAMEWEEK_MOVERS_SQL, g, season.performance)

@@ -137,5 +137,5 @@ def points_on_bench(season: Season, g: int | None = None) -> DataFrame:
     return out.orderBy(F.col("original_total").desc(), F.col("manager_id").asc())
 
 
-def points_on_bench_season(season: Season) -> DataFrame:
-    return _points_on_bench(season, season.released)
+def points_on_bench_season(season: Season, gameweeks: list[int] | None = None) -> DataFrame:
+    return _points_on_bench(season, season.released if gameweeks is None else list(gameweeks))

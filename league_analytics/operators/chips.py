@@ -41,9 +41,9 @@ def chip_usage(season: Season, g: int | None = None) -> DataFrame:
     return _with_shares(_chip_rows(season, [g])).orderBy("league_id", "manager_id")
 
 
-def chip_usage_season(season: Season) -> DataFrame:
-    """The chip report at every released gameweek at once."""
-    return _with_shares(_chip_rows(season, season.released))
+def chip_usage_season(season: Season, gameweeks: list[int] | None = None) -> DataFrame:
+    """The chip report at every released gameweek (or at ``gameweeks``) at once."""
+    return _with_shares(_chip_rows(season, season.released if gameweeks is None else list(gameweeks)))
 
 
 def chip_player_count(season: Season) -> DataFrame:

@@ -146,5 +146,5 @@ def transfers(season: Season, g: int | None = None) -> DataFrame:
     return _transfers(season, [season.default_gameweek(g)])
 
 
-def transfers_season(season: Season) -> DataFrame:
-    return _transfers(season, season.released)
+def transfers_season(season: Season, gameweeks: list[int] | None = None) -> DataFrame:
+    return _transfers(season, season.released if gameweeks is None else list(gameweeks))

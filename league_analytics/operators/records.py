@@ -228,8 +228,14 @@ def _running(per_event: DataFrame, event: str, released: list[int], sums: list[s
     return running.where(F.col(event) <= last).withColumn("Gameweek", F.explode(valid)).drop(event, "_next")
 
 
-def summary_stats_season(season: Season, excluded: int = EXCLUDED_GAMEWEEK, player: str = NAMED_PLAYER) -> DataFrame:
-    """League records as they stood at every released gameweek."""
+def summary_stats_season(
+    season: Season,
+    gameweeks: list[int] | None = None,
+    excluded: int = EXCLUDED_GAMEWEEK,
+    player: str = NAMED_PLAYER,
+) -> DataFrame:
+    """League records as they stood at every released gameweek (or at
+    ``gameweeks``)."""
     released = season.released
     if not released:
         return season.members.sparkSession.createDataFrame([], "league_id bigint, Gameweek bigint, Statistic string, Value bigint")
@@ -256,6 +262,8 @@ def summary_stats_season(season: Season, excluded: int = EXCLUDED_GAMEWEEK, play
     per_member = season.members.select("league_id", "manager_id").join(
         _union_sides(perf_side, pick_side), "manager_id"
     )
+    if gameweeks is not None:
+        per_member = per_member.where(F.col("Gameweek").isin(list(gameweeks)))
     names = [r.name for r in RECORDS]
     return _stack(per_member, ["league_id", "Gameweek"], names, player).select(
         "league_id", "Gameweek", "Statistic", "Value"

@@ -64,9 +64,10 @@ def manager_rank(season: Season, g: int | None = None) -> DataFrame:
     )
 
 
-def manager_rank_season(season: Season) -> DataFrame:
-    """League tables at every released gameweek at once."""
-    rows = _member_perf(season, F.col("event").isin(season.released)).select(
+def manager_rank_season(season: Season, gameweeks: list[int] | None = None) -> DataFrame:
+    """League tables at every released gameweek (or at ``gameweeks``) at once."""
+    targets = season.released if gameweeks is None else list(gameweeks)
+    rows = _member_perf(season, F.col("event").isin(targets)).select(
         "league_id", "manager_id", F.col("event").alias("Gameweek"), "total_points"
     )
     return league_rank(rows, ["league_id", "Gameweek"]).select(

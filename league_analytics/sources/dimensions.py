@@ -249,12 +249,14 @@ def listings(pages: DataFrame) -> DataFrame:
             "league_id",
             "page",
             "snapshot_seq",
+            "fetched_at",
             F.explode(P.get(F.col("v"), "$.standings.results", RESULTS_TYPE)).alias("r"),
         )
         .select(
             "league_id",
             "page",
             "snapshot_seq",
+            "fetched_at",
             r.entry.alias("manager_id"),
             r.entry_name.alias("entry_name"),
             r.player_name.alias("player_name"),
@@ -262,13 +264,24 @@ def listings(pages: DataFrame) -> DataFrame:
     )
 
 
+def member_listings_best(rows: DataFrame) -> DataFrame:
+    """Per (league, manager), the listing of the latest crawl; among its
+    listings the first landed (then the lowest page) wins, which is the
+    listing a stream reading pages in landing order keeps."""
+    order = F.struct(
+        F.col("snapshot_seq"),
+        (-F.unix_micros("fetched_at")).alias("earlier"),
+        (-F.col("page")).alias("lower_page"),
+    )
+    names = F.struct("entry_name", "player_name", "snapshot_seq")
+    return (
+        rows.groupBy("league_id", "manager_id")
+        .agg(F.max_by(names, order).alias("n"))
+        .select("league_id", "manager_id", "n.entry_name", "n.player_name", "n.snapshot_seq")
+    )
+
+
 def league_members(pages: DataFrame) -> DataFrame:
     """One row per league member over all pages and crawls, with the
     names from the member's latest crawl."""
-    latest = F.max(F.struct("snapshot_seq", "entry_name", "player_name"))
-    return (
-        listings(pages)
-        .groupBy("league_id", "manager_id")
-        .agg(latest.alias("n"))
-        .select("league_id", "manager_id", "n.entry_name", "n.player_name")
-    )
+    return member_listings_best(listings(pages)).drop("snapshot_seq")
