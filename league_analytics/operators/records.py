@@ -211,6 +211,10 @@ def record(season: Season, name: str, g: int | None = None, **kw) -> DataFrame:
 def _running(per_event: DataFrame, event: str, released: list[int], sums: list[str], mins: list[str], maxs: list[str]) -> DataFrame:
     """Running aggregates per manager, carried to every released gameweek
     from the manager's first event on."""
+    # Column names are case-insensitive: keep the event apart from the
+    # ``Gameweek`` output column.
+    per_event = per_event.withColumnRenamed(event, "_event")
+    event = "_event"
     upto = Window.partitionBy("manager_id").orderBy(event).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     nxt = Window.partitionBy("manager_id").orderBy(event)
     last = max(released)
