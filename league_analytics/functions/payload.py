@@ -1,9 +1,15 @@
 """Column expressions that decode landed JSON bodies.
 
-Every body is parsed once into a VARIANT with ``try_parse_json``; shape
-checks and typed extraction then read that binary value instead of the
-text, so a body is never tokenised twice.  All of it runs in the JVM
-inside whole-stage code generation.
+Bodies are decoded with ``from_json`` against a declared schema: one
+streaming pass that skips every field the tables do not read.  Shape
+checks use the equally cheap ``json_object_keys`` (keys of a top-level
+object, NULL for anything else) and ``json_array_length`` (NULL unless a
+top-level array).  Only rows that fail are parsed a second time, to tell
+text that is not JSON from JSON of the wrong shape.  Everything runs in
+the JVM inside generated code.
+
+VARIANT (``try_parse_json``) is used where the JSON type of a value
+matters, as in schema discovery.
 """
 
 from __future__ import annotations
@@ -15,67 +21,50 @@ NOT_JSON = "not_json"
 WRONG_SHAPE = "wrong_shape"
 
 
-def parse_body(body: str | Column = "body") -> Column:
-    """Body text to VARIANT; NULL when the text is not JSON."""
-    return F.try_parse_json(F.col(body) if isinstance(body, str) else body)
+def _col(c: str | Column) -> Column:
+    return F.col(c) if isinstance(c, str) else c
 
 
-def get(v: Column, path: str, type_: str) -> Column:
-    """Typed value at ``path``; NULL when absent or not convertible."""
-    return F.try_variant_get(v, path, type_)
+def decode(body: str | Column, schema: str) -> Column:
+    """Body text to a typed value; fields that are absent or of another
+    type come back NULL."""
+    return F.from_json(_col(body), schema)
 
 
-def has_key(v: Column, path: str) -> Column:
-    """True when ``path`` exists, even if it holds a JSON null."""
-    return F.variant_get(v, path, "variant").isNotNull()
+def is_object(body: str | Column) -> Column:
+    return F.json_object_keys(_col(body)).isNotNull()
 
 
-def is_array(v: Column, path: str = "$") -> Column:
-    return get(v, path, "array<variant>").isNotNull()
+def has_top_key(body: str | Column, key: str) -> Column:
+    """True when the body is an object holding ``key`` (even as null)."""
+    return F.coalesce(F.array_contains(F.json_object_keys(_col(body)), key), F.lit(False))
 
 
-def is_object(v: Column, path: str = "$") -> Column:
-    return get(v, path, "map<string,variant>").isNotNull()
+def is_array(body: str | Column) -> Column:
+    return F.json_array_length(_col(body)).isNotNull()
 
 
-def squad_shape_ok(v: Column) -> Column:
-    """A squad body: object with ``active_chip`` (null allowed), an
-    ``entry_history`` object and a ``picks`` array."""
+def reject_reason(body: str | Column, valid: Column) -> Column:
+    """NULL for a valid body, else 'not_json' or 'wrong_shape'."""
     return (
-        v.isNotNull()
-        & has_key(v, "$.active_chip")
-        & is_object(v, "$.entry_history")
-        & is_array(v, "$.picks")
+        F.when(F.coalesce(valid, F.lit(False)), F.lit(None).cast("string"))
+        .when(F.try_parse_json(_col(body)).isNull(), F.lit(NOT_JSON))
+        .otherwise(F.lit(WRONG_SHAPE))
     )
 
 
-def standings_shape_ok(v: Column) -> Column:
-    """A standings page: object whose ``standings.results`` is an array."""
-    return v.isNotNull() & is_object(v) & is_array(v, "$.standings.results")
-
-
-def live_shape_ok(v: Column) -> Column:
-    """A live statistics body: object with an ``elements`` array."""
-    return v.isNotNull() & is_array(v, "$.elements")
-
+# ------------------------------------------------------ VARIANT helpers
 
-def bootstrap_shape_ok(v: Column) -> Column:
-    """A player list: object with ``elements`` and ``teams`` arrays."""
-    return v.isNotNull() & is_array(v, "$.elements") & is_array(v, "$.teams")
 
-
-def fixtures_shape_ok(v: Column) -> Column:
-    """A match poll: a JSON array."""
-    return v.isNotNull() & is_array(v, "$")
+def parse_variant(body: str | Column = "body") -> Column:
+    """Body text to VARIANT; NULL when the text is not JSON."""
+    return F.try_parse_json(_col(body))
 
 
-def reject_reason(v: Column, shape_ok: Column) -> Column:
-    """'not_json', 'wrong_shape' or NULL for a valid body."""
-    return (
-        F.when(v.isNull(), F.lit(NOT_JSON))
-        .when(~F.coalesce(shape_ok, F.lit(False)), F.lit(WRONG_SHAPE))
-        .otherwise(F.lit(None).cast("string"))
-    )
+def get(v: Column, path: str, type_: str) -> Column:
+    """Typed value at ``path`` of a VARIANT; NULL when absent or not
+    convertible."""
+    return F.try_variant_get(v, path, type_)
 
 
 def json_type(v: Column) -> Column:

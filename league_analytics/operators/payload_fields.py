@@ -33,14 +33,14 @@ def _undeclared(source: str, rows: DataFrame, obj, declared) -> DataFrame:
 def extra_payload_fields(landed: Landed) -> DataFrame:
     """Undeclared keys of every valid history and statistics object, with
     their JSON type, how many objects hold them and the first gameweek."""
-    squads = with_validity(landed.squads).where("valid")
+    squads = with_validity(landed.squads).where("valid").withColumn("v", P.parse_variant("body"))
     history = _undeclared(
         "entry_history", squads, P.get(F.col("v"), "$.entry_history", "map<string,variant>"), DECLARED_HISTORY_KEYS
     )
     elements = (
         D.live_parsed(landed.live)
         .where("valid")
-        .select("period", F.explode(P.get(F.col("v"), "$.elements", "array<variant>")).alias("e"))
+        .select("period", F.explode(P.get(P.parse_variant("body"), "$.elements", "array<variant>")).alias("e"))
     )
     stats = _undeclared("stats", elements, P.get(F.col("e"), "$.stats", "map<string,variant>"), DECLARED_STATS_KEYS)
     return (

@@ -66,32 +66,36 @@ def _latest_valid(df: DataFrame, keys: list[str], valid, payload) -> DataFrame:
 # ---------------------------------------------------------------- players
 
 
-def _bootstrap_parsed(bootstrap: DataFrame) -> DataFrame:
-    v = P.parse_body("body")
-    return bootstrap.withColumn("v", v).withColumn(
-        "valid", F.coalesce(P.bootstrap_shape_ok(F.col("v")), F.lit(False))
+BOOTSTRAP_TYPE = f"struct<elements:{PLAYER_TYPE}, teams:{TEAM_TYPE}>"
+
+
+def bootstrap_parsed(bootstrap: DataFrame) -> DataFrame:
+    """Adds ``doc`` and ``valid``: an object with elements and teams arrays."""
+    doc = F.col("doc")
+    return bootstrap.withColumn("doc", P.decode("body", BOOTSTRAP_TYPE)).withColumn(
+        "valid",
+        F.coalesce(P.is_object("body") & doc.elements.isNotNull() & doc.teams.isNotNull(), F.lit(False)),
     )
 
 
 def _bootstrap_payload():
-    v = F.col("v")
     return F.struct(
         F.col("snapshot_seq"),
         F.col("fetched_at"),
-        P.get(v, "$.elements", PLAYER_TYPE).alias("elements"),
-        P.get(v, "$.teams", TEAM_TYPE).alias("teams"),
+        F.col("doc.elements").alias("elements"),
+        F.col("doc.teams").alias("teams"),
     )
 
 
 def current_bootstrap(bootstrap: DataFrame) -> DataFrame:
     """One row: the valid player list with the highest snapshot_seq."""
-    parsed = _bootstrap_parsed(bootstrap)
+    parsed = bootstrap_parsed(bootstrap)
     return _latest_valid(parsed, [], F.col("valid"), _bootstrap_payload())
 
 
 def bootstrap_snapshots(bootstrap: DataFrame) -> DataFrame:
     """One row per valid player-list snapshot, copies counted once."""
-    parsed = _bootstrap_parsed(bootstrap).where("valid")
+    parsed = bootstrap_parsed(bootstrap).where("valid")
     return (
         parsed.groupBy("snapshot_seq")
         .agg(F.max_by(_bootstrap_payload(), F.col("fetched_at")).alias("cur"))
@@ -154,10 +158,13 @@ def player_snapshots(bootstrap: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------- live
 
 
+LIVE_TYPE = f"struct<elements:{ELEMENTS_TYPE}>"
+
+
 def live_parsed(live: DataFrame) -> DataFrame:
-    v = P.parse_body("body")
-    return live.withColumn("v", v).withColumn(
-        "valid", F.coalesce(P.live_shape_ok(F.col("v")), F.lit(False))
+    """Adds ``doc`` and ``valid``: an object with an elements array."""
+    return live.withColumn("doc", P.decode("body", LIVE_TYPE)).withColumn(
+        "valid", F.coalesce(P.is_object("body") & F.col("doc.elements").isNotNull(), F.lit(False))
     )
 
 
@@ -167,7 +174,7 @@ def current_live(live: DataFrame) -> DataFrame:
     payload = F.struct(
         F.col("snapshot_seq"),
         F.col("fetched_at"),
-        P.get(F.col("v"), "$.elements", ELEMENTS_TYPE).alias("elements"),
+        F.col("doc.elements").alias("elements"),
     )
     return _latest_valid(live_parsed(live), ["period"], F.col("valid"), payload)
 
@@ -195,9 +202,9 @@ def player_stats(live: DataFrame) -> DataFrame:
 
 
 def fixtures_parsed(fixtures: DataFrame) -> DataFrame:
-    v = P.parse_body("body")
-    return fixtures.withColumn("v", v).withColumn(
-        "valid", F.coalesce(P.fixtures_shape_ok(F.col("v")), F.lit(False))
+    """Adds ``doc`` (the match list) and ``valid``: a JSON array."""
+    return fixtures.withColumn("doc", P.decode("body", MATCHES_TYPE)).withColumn(
+        "valid", F.coalesce(P.is_array("body"), F.lit(False))
     )
 
 
@@ -206,7 +213,7 @@ def current_polls(fixtures: DataFrame) -> DataFrame:
     payload = F.struct(
         F.col("snapshot_seq"),
         F.col("fetched_at"),
-        P.get(F.col("v"), "$", MATCHES_TYPE).alias("matches"),
+        F.col("doc").alias("matches"),
     )
     return _latest_valid(fixtures_parsed(fixtures), ["period"], F.col("valid"), payload)
 
@@ -232,10 +239,15 @@ def fixtures(fixture_payloads: DataFrame) -> DataFrame:
 # -------------------------------------------------------------- standings
 
 
+PAGE_TYPE = f"struct<standings:struct<results:{RESULTS_TYPE}>>"
+
+
 def pages_parsed(pages: DataFrame) -> DataFrame:
-    v = P.parse_body("body")
-    return pages.withColumn("v", v).withColumn(
-        "valid", F.coalesce(P.standings_shape_ok(F.col("v")), F.lit(False))
+    """Adds ``doc`` and ``valid``: an object whose standings.results is an
+    array."""
+    return pages.withColumn("doc", P.decode("body", PAGE_TYPE)).withColumn(
+        "valid",
+        F.coalesce(P.is_object("body") & F.col("doc.standings.results").isNotNull(), F.lit(False)),
     )
 
 
@@ -250,7 +262,7 @@ def listings(pages: DataFrame) -> DataFrame:
             "page",
             "snapshot_seq",
             "fetched_at",
-            F.explode(P.get(F.col("v"), "$.standings.results", RESULTS_TYPE)).alias("r"),
+            F.explode("doc.standings.results").alias("r"),
         )
         .select(
             "league_id",

@@ -42,6 +42,21 @@ def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its files split into fewer
+    partitions than that.
+
+    Decoding bodies is the costly step, and a table stored in a few large
+    row groups would otherwise decode in a few tasks.  A season stored in
+    many files already scans in at least that many tasks and is left
+    alone, so at scale this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def stream_landed(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """One landed table as a file stream: new files dropped into the
     folder under the same name pattern arrive as new micro-batches."""
@@ -64,9 +79,9 @@ class Landed:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Landed":
         return cls(
-            squads=read_landed(spark, data_dir, "squad_payloads"),
-            pages=read_landed(spark, data_dir, "league_pages"),
-            live=read_landed(spark, data_dir, "live_payloads"),
+            squads=spread(read_landed(spark, data_dir, "squad_payloads")),
+            pages=spread(read_landed(spark, data_dir, "league_pages")),
+            live=spread(read_landed(spark, data_dir, "live_payloads")),
             bootstrap=read_landed(spark, data_dir, "bootstrap_payloads"),
             fixtures=read_landed(spark, data_dir, "fixture_payloads"),
         )

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from league_analytics.functions import payload as P
@@ -36,13 +36,22 @@ PICKS_TYPE = (
 )
 
 
-def with_validity(squads: DataFrame) -> DataFrame:
-    """Adds ``v`` (parsed body), ``valid`` and ``reason``."""
-    v = P.parse_body("body")
+SQUAD_TYPE = f"struct<active_chip:string, entry_history:{HISTORY_TYPE}, picks:{PICKS_TYPE}>"
+
+
+def squad_valid(body: str, doc: str) -> Column:
+    """Object with ``active_chip`` (null allowed), an ``entry_history``
+    object and a ``picks`` array."""
+    d = F.col(doc)
     return (
-        squads.withColumn("v", v)
-        .withColumn("valid", F.coalesce(P.squad_shape_ok(F.col("v")), F.lit(False)))
-        .withColumn("reason", P.reject_reason(F.col("v"), F.col("valid")))
+        P.has_top_key(body, "active_chip") & d["entry_history"].isNotNull() & d["picks"].isNotNull()
+    )
+
+
+def with_validity(squads: DataFrame) -> DataFrame:
+    """Adds ``doc`` (the decoded body) and ``valid``."""
+    return squads.withColumn("doc", P.decode("body", SQUAD_TYPE)).withColumn(
+        "valid", F.coalesce(squad_valid("body", "doc"), F.lit(False))
     )
 
 
@@ -62,9 +71,9 @@ def current_squad_rows(squads: DataFrame, periods: Iterable[int] | None = None)
         F.col("snapshot_seq"),
         F.col("fetched_at"),
         F.col("league_id"),
-        P.get(F.col("v"), "$.active_chip", "string").alias("chip"),
-        P.get(F.col("v"), "$.entry_history", HISTORY_TYPE).alias("history"),
-        P.get(F.col("v"), "$.picks", PICKS_TYPE).alias("picks"),
+        F.col("doc.active_chip").alias("chip"),
+        F.col("doc.entry_history").alias("history"),
+        F.col("doc.picks").alias("picks"),
     )
     order = F.when(F.col("valid"), F.struct("snapshot_seq", "request_id"))
     return (

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from league_analytics.functions import payload as P
+from league_analytics.sources import dimensions as D
 from league_analytics.sources.landed import Landed
+from league_analytics.sources.squads import with_validity
 
 REJECT_COLUMNS = (
     "source",
@@ -24,26 +26,26 @@ REJECT_COLUMNS = (
     "reason",
 )
 
-SHAPES = {
-    "squad_payloads": P.squad_shape_ok,
-    "league_pages": P.standings_shape_ok,
-    "live_payloads": P.live_shape_ok,
-    "bootstrap_payloads": P.bootstrap_shape_ok,
-    "fixture_payloads": P.fixtures_shape_ok,
+# Each landed table's decoder; it adds ``doc`` and ``valid``.
+DECODERS = {
+    "squad_payloads": with_validity,
+    "league_pages": D.pages_parsed,
+    "live_payloads": D.live_parsed,
+    "bootstrap_payloads": D.bootstrap_parsed,
+    "fixture_payloads": D.fixtures_parsed,
 }
 
 
 def rejects(df: DataFrame, source: str) -> DataFrame:
     """Rows of one landed table that fail its shape check, with a reason."""
-    v = P.parse_body("body")
-    checked = df.withColumn("v", v).withColumn(
-        "reason", P.reject_reason(F.col("v"), SHAPES[source](F.col("v")))
+    checked = DECODERS[source](df).where(~F.col("valid")).withColumn(
+        "reason", P.reject_reason("body", F.col("valid"))
     )
 
     def key(name: str):
         return F.col(name) if name in df.columns else F.lit(None).cast("bigint")
 
-    return checked.where(F.col("reason").isNotNull()).select(
+    return checked.select(
         F.lit(source).alias("source"),
         key("request_id").alias("request_id"),
         key("league_id").alias("league_id"),

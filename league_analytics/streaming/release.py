@@ -28,8 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from league_analytics.functions import payload as P
-from league_analytics.sources.dimensions import MATCHES_TYPE, fixtures_parsed
+from league_analytics.sources.dimensions import fixtures_parsed
 from league_analytics.sources.landed import stream_landed
 
 STATE_SCHEMA = "cursor long, released long, periods array<long>, seqs array<long>, complete array<boolean>"
@@ -40,7 +39,7 @@ def poll_status(fixture_payloads: DataFrame, season: str = "season") -> DataFram
     """Each landed poll as (season, period, snapshot_seq, fetched_at,
     valid, completed)."""
     parsed = fixtures_parsed(fixture_payloads)
-    done = F.forall(P.get(F.col("v"), "$", MATCHES_TYPE), lambda m: F.coalesce(m.finished, F.lit(False)))
+    done = F.forall("doc", lambda m: F.coalesce(m.finished, F.lit(False)))
     return parsed.select(
         F.lit(season).alias("season"),
         "period",

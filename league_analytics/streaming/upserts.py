@@ -28,12 +28,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from league_analytics.functions import payload as P
 from league_analytics.plans import storage
 from league_analytics.plans.workspace import checkpoint_root
 from league_analytics.sources import dimensions as D
 from league_analytics.sources.landed import stream_landed
-from league_analytics.sources.squads import HISTORY_FIELDS, HISTORY_TYPE, with_validity
+from league_analytics.sources.squads import HISTORY_FIELDS, with_validity
 from league_analytics.sources.validate import rejects
 
 SQUAD_TABLE = (
@@ -112,12 +111,11 @@ def _run(stream: DataFrame, fn, checkpoint: str) -> None:
 
 def merge_squads(batch: DataFrame, root: str, batch_id: int) -> None:
     _quarantine(batch, "squad_payloads", root, batch_id)
-    v = F.col("v")
     rows = with_validity(batch).where("valid").select(
         "manager_id",
         "period",
-        P.get(v, "$.active_chip", "string").alias("chip"),
-        P.get(v, "$.entry_history", HISTORY_TYPE).alias("h"),
+        F.col("doc.active_chip").alias("chip"),
+        F.col("doc.entry_history").alias("h"),
         "snapshot_seq",
         "fetched_at",
         "request_id",
