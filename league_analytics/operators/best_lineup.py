@@ -38,12 +38,14 @@ def select_best_eleven(
 ) -> DataFrame:
     """The pick rows with statistics, flagged ``selected``, ``selected_as``
     ('quota' or 'flex') and ``is_best_captain``."""
+    # A matched pick's gameweek equals its period; filtering on the
+    # period keeps the pick table's (manager, period) partitioning usable.
     rows = mg.where(F.col("gameweek").isNotNull())
     if gameweeks is not None:
-        rows = rows.where(F.col("gameweek").isin(gameweeks))
+        rows = rows.where(F.col("period").isin(gameweeks))
     squad = rows.select(
         "manager_id",
-        F.col("gameweek").alias("period"),
+        "period",
         "id",
         "position",
         "total_points",

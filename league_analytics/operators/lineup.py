@@ -6,10 +6,12 @@ a player with exactly one such pick at ``g`` and none at ``g - 1``; a
 departure has exactly one at ``g - 1`` and none at ``g``.  A player picked
 twice in one lineup is neither.
 
-Each pick is emitted twice, once as "current at w" and once as "previous
-at w + 1"; one aggregate keyed by (manager, gameweek, player) then holds
-both counts side by side.  Groups hold at most a few rows, partial
-aggregation runs map-side, and no window or self-join is needed.
+Each pick is emitted twice by one generator, once as "current at w" and
+once as "previous at w + 1"; one aggregate keyed by (manager, gameweek,
+player) then holds both counts side by side, and a second one per
+(manager, gameweek) summarises arrivals and departures together.  Groups
+hold at most a few rows, partial aggregation runs map-side, the pick
+table is read once, and no window or self-join is needed.
 """
 
 from __future__ import annotations
@@ -29,33 +31,33 @@ def lineup_changes(mg: DataFrame, gameweeks: list[int]) -> DataFrame:
     departures)."""
     targets = [int(g) for g in gameweeks if int(g) >= 2]
     inputs = sorted({w for g in targets for w in (g - 1, g)})
+    # A matched pick's gameweek equals its period, so the period filter
+    # prunes stored partitions.
     rows = mg.where(
-        (F.col("multiplier") > 0) & F.col("gameweek").isNotNull() & F.col("gameweek").isin(inputs)
-    ).select("manager_id", "id", "gameweek", "full_name", "total_points")
+        (F.col("multiplier") > 0) & F.col("gameweek").isNotNull() & F.col("period").isin(inputs)
+    )
     null_s = F.lit(None).cast("string")
     null_l = F.lit(None).cast("bigint")
-    current = rows.select(
-        "manager_id",
-        "id",
-        F.col("gameweek").alias("period"),
-        F.lit(1).alias("cur"),
-        F.lit(0).alias("prev"),
-        F.col("full_name").alias("name_cur"),
-        F.col("total_points").alias("points_cur"),
-        null_s.alias("name_prev"),
-    )
-    previous = rows.select(
-        "manager_id",
-        "id",
-        (F.col("gameweek") + 1).alias("period"),
-        F.lit(0).alias("cur"),
-        F.lit(1).alias("prev"),
-        null_s.alias("name_cur"),
-        null_l.alias("points_cur"),
-        F.col("full_name").alias("name_prev"),
+    roles = F.array(
+        F.struct(
+            F.col("gameweek").alias("period"),
+            F.lit(1).alias("cur"),
+            F.lit(0).alias("prev"),
+            F.col("full_name").alias("name_cur"),
+            F.col("total_points").alias("points_cur"),
+            null_s.alias("name_prev"),
+        ),
+        F.struct(
+            (F.col("gameweek") + 1).alias("period"),
+            F.lit(0).alias("cur"),
+            F.lit(1).alias("prev"),
+            null_s.alias("name_cur"),
+            null_l.alias("points_cur"),
+            F.col("full_name").alias("name_prev"),
+        ),
     )
     counts = (
-        current.unionByName(previous)
+        rows.select("manager_id", "id", F.inline(roles))
         .where(F.col("period").isin(targets))
         .groupBy("manager_id", "period", "id")
         .agg(
@@ -82,53 +84,53 @@ def lineup_diff(season: Season) -> DataFrame:
     return lineup_changes(season.manager_gameweek, season.released).drop("total_points")
 
 
-def arrivals(changes: DataFrame) -> DataFrame:
-    """Per manager and gameweek: number, points and names of arrivals."""
-    return (
-        changes.where(F.col("direction") == "in")
-        .groupBy("manager_id", "period")
-        .agg(
-            F.count(F.lit(1)).alias("arrivals"),
-            F.sum("total_points").alias("points_in"),
-            sorted_name_list(F.collect_list("full_name")).alias("players_in"),
-        )
-    )
-
-
-def departures(changes: DataFrame, pg: DataFrame) -> DataFrame:
-    """Per manager and gameweek: number and names of departures, and what
-    they scored in that gameweek (NULL when none has statistics)."""
-    scored = bounded_broadcast(
+def _points_then(pg: DataFrame) -> DataFrame:
+    """Per gameweek and player, the points in ``pg`` (summed over repeats)."""
+    return bounded_broadcast(
         pg.groupBy("gameweek", "id").agg(F.sum("total_points").alias("points_then"))
     ).withColumnRenamed("gameweek", "period")
+
+
+def change_summary(changes: DataFrame, pg: DataFrame) -> DataFrame:
+    """Per manager and gameweek, both groups in one aggregate: number,
+    points and sorted names of arrivals (raw points at the gameweek) and of
+    departures (what they scored in that gameweek, NULL when none has
+    statistics)."""
+    is_in = F.col("direction") == "in"
+    is_out = F.col("direction") == "out"
     return (
-        changes.where(F.col("direction") == "out")
-        .join(scored, ["period", "id"], "left")
+        changes.join(_points_then(pg), ["period", "id"], "left")
         .groupBy("manager_id", "period")
         .agg(
-            F.count(F.lit(1)).alias("departures"),
-            F.sum("points_then").alias("points_out"),
-            sorted_name_list(F.collect_list("full_name")).alias("players_out"),
+            F.count_if(is_in).alias("arrivals"),
+            F.sum(F.when(is_in, F.col("total_points"))).alias("points_in"),
+            sorted_name_list(F.collect_list(F.when(is_in, F.col("full_name")))).alias("players_in"),
+            F.count_if(is_out).alias("departures"),
+            F.sum(F.when(is_out, F.col("points_then"))).alias("points_out"),
+            sorted_name_list(F.collect_list(F.when(is_out, F.col("full_name")))).alias("players_out"),
         )
     )
 
 
 def players_in(season: Season) -> DataFrame:
-    return arrivals(lineup_changes(season.manager_gameweek, season.released)).select(
+    changes = lineup_changes(season.manager_gameweek, season.released).where(F.col("direction") == "in")
+    return change_summary(changes, season.player_gameweek).select(
         "manager_id", "period", "arrivals", "points_in", "players_in"
     )
 
 
 def players_out(season: Season) -> DataFrame:
-    changes = lineup_changes(season.manager_gameweek, season.released)
-    return departures(changes, season.player_gameweek).select(
+    changes = lineup_changes(season.manager_gameweek, season.released).where(F.col("direction") == "out")
+    return change_summary(changes, season.player_gameweek).select(
         "manager_id", "period", "departures", "points_out", "players_out"
     )
 
 
 def _transfers(season: Season, gameweeks: list[int]) -> DataFrame:
     changes = lineup_changes(season.manager_gameweek, gameweeks)
-    both = arrivals(changes).join(departures(changes, season.player_gameweek), ["manager_id", "period"])
+    both = change_summary(changes, season.player_gameweek).where(
+        (F.col("arrivals") > 0) & (F.col("departures") > 0)
+    )
     return season.members.select("league_id", "manager_id").join(both, "manager_id").select(
         "league_id",
         "manager_id",
