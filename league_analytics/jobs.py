@@ -11,7 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from league_analytics.operators import best_lineup, chips, coverage, lineup, payload_fields, records, release, standings
+from league_analytics.operators import (
+    best_lineup,
+    chips,
+    coverage,
+    lineup,
+    ownership,
+    payload_fields,
+    records,
+    release,
+    standings,
+)
 from league_analytics.plans import backfill, reports
 from league_analytics.plans.season import Season
 from league_analytics.plans.workspace import fresh_dir
@@ -226,6 +236,10 @@ def most_captaincies_of_player_job(spark: SparkSession, data_dir: str) -> DataFr
     return records.record(_season(spark, data_dir), records.MOST_CAPTAINCIES_OF_PLAYER.name)
 
 
+def player_ownership_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ownership.player_ownership(_season(spark, data_dir))
+
+
 # ---------------------------------------------------------------- coverage
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from builders import landed
 from league_analytics.operators import best_lineup, chips, lineup, records, standings
+from league_analytics.operators.ownership import player_ownership
 from league_analytics.plans.season import Season
 
 PERF = "manager_id bigint, chip string, event bigint, points bigint, total_points bigint, points_on_bench bigint, event_transfers_cost bigint, period bigint"
@@ -206,3 +207,31 @@ def test_records_hand_worked(spark):
     }
     season_rows = records.summary_stats_season(season).where("Gameweek = 8").drop("Gameweek")
     assert sorted(season_rows.collect()) == sorted(records.summary_stats(season, 8).collect())
+
+
+def test_player_ownership_matches_counting(spark):
+    rnd = random.Random(5)
+    members = [(1, m) for m in range(1, 9)] + [(2, m) for m in range(5, 12)]
+    mg = []
+    for m in range(1, 12):
+        for g in (1, 2):
+            if (m, g) == (3, 2):
+                continue
+            for pid in rnd.sample(range(1, 10), 4) + [9]:
+                mult = rnd.choice([0, 1, 2])
+                mg.append((m, pid, mult, g, 1, 0, 0, False, f"P{pid}", 2, mult, g))
+    season = fake_season(spark, [1, 2], members=members, mg=mg)
+    got = {(r.league_id, r.period, r.id): (r.owners, r.captains, r.squads, round(r.effective_ownership, 9)) for r in player_ownership(season).collect()}
+    want = {}
+    for league in (1, 2):
+        ms = [m for lg, m in members if lg == league]
+        for g in (1, 2):
+            squads = {m for (m, _, _, gw, *_rest) in mg if gw == g and m in ms}
+            best = {}
+            for m, pid, mult, gw, *_ in mg:
+                if gw == g and m in ms:
+                    best[(m, pid)] = max(best.get((m, pid), -1), mult)
+            for pid in {p for _, p in best}:
+                mults = [v for (m, p), v in best.items() if p == pid]
+                want[(league, g, pid)] = (len(mults), sum(v > 1 for v in mults), len(squads), round(sum(mults) / len(squads), 9))
+    assert got == want
