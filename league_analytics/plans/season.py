@@ -2,9 +2,12 @@
 
 ``Season`` builds each derived DataFrame once and hands the same object to
 every report, so a job that computes several outputs shares one plan
-per table.  With ``persist=True`` the shared tables are cached (memory,
-spilling to disk), which pays off when several reports are written by the
-same job; a lost executor only forces a recompute from the scan.
+per table.  With ``persist=True`` the decoded inputs (current squads,
+league members, player statistics) are cached, memory spilling to disk,
+so bodies are decoded once per job however many outputs it writes; a
+lost executor only forces a recompute from the scan.  The pick and
+performance tables are cheap projections of the cached squads and are
+not cached themselves.
 """
 
 from __future__ import annotations
@@ -68,8 +71,16 @@ class Season:
 
     @cached_property
     def manager_gameweek(self) -> DataFrame:
-        return self._keep(tables.manager_gameweek_from(self.current_squads, self.player_gameweek))
+        # Built from the cached squads and statistics by an explode and a
+        # broadcast join; cheaper to rebuild than to cache.
+        return tables.manager_gameweek_from(self.current_squads, self.player_gameweek)
 
     @cached_property
     def performance(self) -> DataFrame:
-        return self._keep(tables.performance_from(self.current_squads))
+        return tables.performance_from(self.current_squads)
+
+    def unpersist(self) -> None:
+        """Drop whatever this season cached."""
+        for name in ("current_squads", "members", "player_gameweek"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()

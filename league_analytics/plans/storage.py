@@ -5,7 +5,8 @@ always written with their declared column types.  Writing gameweeks
 replaces exactly those gameweeks:
 
 * gameweeks with rows are written in one pass with dynamic partition
-  overwrite, so other partitions are never touched;
+  overwrite, so other partitions are never touched; the rows written per
+  gameweek are observed during that pass;
 * a gameweek whose new result is empty is cleared by overwriting its
   folder with an empty result (dynamic overwrite alone would leave the old
   files in place).
@@ -18,9 +19,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -60,22 +60,21 @@ def write_periods(
     path = table_dir(root, name)
     if not periods:
         return {}
-    rows = conform(df, schema).where(F.col(partition).isin(periods)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = {int(r[partition]): int(r["count"]) for r in rows.groupBy(partition).count().collect()}
-        if counts:
-            (
-                rows.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(partition)
-                .parquet(path)
-            )
-        empty = conform(spark.createDataFrame([], _struct(spark, schema)), schema).drop(partition)
-        for p in periods:
-            if p not in counts:
-                empty.write.mode("overwrite").parquet(os.path.join(path, f"{partition}={p}"))
-    finally:
-        rows.unpersist()
+    rows = conform(df, schema).where(F.col(partition).isin(periods))
+    # Rows per partition are observed while writing: no second pass.
+    seen = Observation(f"rows-{name}")
+    observed = rows.observe(seen, *[F.count_if(F.col(partition) == p).alias(str(p)) for p in periods])
+    (
+        observed.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition)
+        .parquet(path)
+    )
+    counts = {int(k): int(v) for k, v in seen.get.items()}
+    empty = conform(spark.createDataFrame([], _struct(spark, schema)), schema).drop(partition)
+    for p in periods:
+        if counts.get(p, 0) == 0:
+            empty.write.mode("overwrite").parquet(os.path.join(path, f"{partition}={p}"))
     return {p: counts.get(p, 0) for p in periods}
 
 

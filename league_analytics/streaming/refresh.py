@@ -48,8 +48,7 @@ def refresh_batch(spark: SparkSession, data_dir: str, root: str, releases: DataF
     )
     log = spark.createDataFrame([(d, p, n) for d, p, n in written], "dataset string, period bigint, row_count bigint")
     log.write.mode("overwrite").parquet(os.path.join(_log_dir(root), f"batch_id={batch_id}"))
-    for df in (season.current_squads, season.members, season.player_gameweek, season.manager_gameweek, season.performance):
-        df.unpersist()
+    season.unpersist()
 
 
 def run_incremental_refresh(spark: SparkSession, data_dir: str, root: str, checkpoint: str) -> None:
