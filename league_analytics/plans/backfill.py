@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 
 from league_analytics.operators import tables
 from league_analytics.plans import reports, storage
-from league_analytics.plans.season import Season
+from league_analytics.plans.season import Season, StoredSeason
+from league_analytics.sources.landed import Landed
 from league_analytics.sources.validate import validate_payloads
 
 TABLES = {
@@ -30,6 +31,16 @@ def tables_root(root: str) -> str:
     return os.path.join(root, "tables")
 
 
+def write_tables_fresh(landed: Landed, root: str, gameweeks: list[int]) -> list[tuple[str, int, int]]:
+    """Decode only ``gameweeks`` from the landed bodies and write their
+    table partitions."""
+    fresh = Season(landed, released=sorted(gameweeks), persist=True)
+    try:
+        return write_tables(fresh, root, gameweeks)
+    finally:
+        fresh.unpersist()
+
+
 def write_tables(season: Season, root: str, gameweeks: list[int]) -> list[tuple[str, int, int]]:
     frames = {
         "player_gameweek": season.player_gameweek,
@@ -83,13 +94,21 @@ def backfill_plan(released: list[int], chosen: list[int] | None) -> dict[str, li
 def backfill(season: Season, root: str, gameweeks: list[int] | None = None) -> DataFrame:
     """Recompute the chosen gameweeks (default: all released) of every
     table and report, and the later reports they affect.  Returns one row
-    per rewritten (dataset, period) with the rows now stored."""
+    per rewritten (dataset, period) with the rows now stored.
+
+    Only the chosen gameweeks are decoded from landed bodies.  Reports are
+    then computed over the stored season tables, so gameweeks outside the
+    choice are taken as stored (by an earlier backfill or the incremental
+    refresh); use ``late_corrections`` to find every gameweek that needs
+    rebuilding."""
     plan = backfill_plan(season.released, gameweeks)
     out = []
     table_periods = plan["player_gameweek"]
     if table_periods:
-        out += write_tables(season, root, table_periods)
-    out += write_reports(season, root, {name: plan[name] for name in reports.DEFAULT_REPORTS})
+        out += write_tables_fresh(season.landed, root, table_periods)
+    stored = StoredSeason(season.landed, tables_root(root), season.released, persist=True)
+    out += write_reports(stored, root, {name: plan[name] for name in reports.DEFAULT_REPORTS})
+    stored.unpersist()
     write_quarantine(season, root)
     spark = season.landed.squads.sparkSession
     return spark.createDataFrame(out, RESULT_SCHEMA)

@@ -16,8 +16,10 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from league_analytics.operators import release, tables
+from league_analytics.plans.storage import read_season
 from league_analytics.sources import dimensions as D
 from league_analytics.sources.landed import Landed
 from league_analytics.sources.squads import current_squad_rows
@@ -84,3 +86,30 @@ class Season:
         for name in ("current_squads", "members", "player_gameweek"):
             if name in self.__dict__:
                 self.__dict__[name].unpersist()
+
+
+class StoredSeason(Season):
+    """A season whose three tables are read back from their stored
+    gameweek partitions (Parquet, declared schemas) instead of being
+    decoded from landed bodies.  Reports over it read only the columns and
+    gameweeks they use."""
+
+    def __init__(self, landed: Landed, tables_root: str, released: list[int], persist: bool = False):
+        super().__init__(landed, released=released, persist=persist)
+        self.tables_root = tables_root
+
+    def _stored(self, name: str, schema: str) -> DataFrame:
+        spark = self.landed.squads.sparkSession
+        return read_season(spark, self.tables_root, name, schema).where(F.col("period").isin(self.released))
+
+    @cached_property
+    def player_gameweek(self) -> DataFrame:
+        return self._stored("player_gameweek", tables.PLAYER_GAMEWEEK_SCHEMA)
+
+    @cached_property
+    def manager_gameweek(self) -> DataFrame:
+        return self._stored("manager_gameweek", tables.MANAGER_GAMEWEEK_SCHEMA)
+
+    @cached_property
+    def performance(self) -> DataFrame:
+        return self._stored("manager_gameweek_performance", tables.PERFORMANCE_SCHEMA)

@@ -1,9 +1,11 @@
 """Incremental refresh: build each released gameweek as it is released.
 
 The release stream drives a ``foreachBatch`` sink.  For the gameweeks
-released in a micro-batch it writes the three tables and the five reports
-(replacing exactly those partitions), then appends a small log of what it
-wrote under the batch id.  Spark commits the stream position only after
+released in a micro-batch it decodes only those gameweeks' bodies, writes
+their partitions of the three tables, computes the five reports over the
+stored season tables (replacing exactly those report partitions), then
+writes a small log of what it wrote under the batch id.  Each release
+costs one gameweek of decoding, not a season.  Spark commits the stream position only after
 the function returns, and every write replaces what a replay of the same
 batch would write, so a crash at any point is repaired by simply running
 the stream again.
@@ -18,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from league_analytics.plans import backfill as B
-from league_analytics.plans.season import Season
+from league_analytics.plans.reports import DEFAULT_REPORTS
+from league_analytics.plans.season import StoredSeason
 from league_analytics.sources.landed import Landed, stream_landed
 from league_analytics.streaming.release import release_stream
 
@@ -34,21 +37,27 @@ def _releases_dir(root: str) -> str:
 
 
 def refresh_batch(spark: SparkSession, data_dir: str, root: str, releases: DataFrame, batch_id: int) -> None:
-    """Write tables and reports for the gameweeks released in one batch."""
+    """Write tables and reports for the gameweeks released in one batch.
+
+    Only the new gameweeks' bodies are decoded; the reports then read the
+    stored season tables, which by now hold every released gameweek.
+    """
     rows = releases.select("period", "release_order").collect()
     if not rows:
         return
     periods = sorted(int(r.period) for r in rows)
+    landed = Landed.read(spark, data_dir)
+    written = B.write_tables_fresh(landed, root, periods)
     # Releases are consecutive from gameweek 1, so everything up to the
     # newest release is released.
-    season = Season(Landed.read(spark, data_dir), released=list(range(1, periods[-1] + 1)), persist=True)
-    written = B.refresh_gameweeks(season, root, periods)
+    stored = StoredSeason(landed, B.tables_root(root), list(range(1, periods[-1] + 1)), persist=True)
+    written += B.write_reports(stored, root, {name: periods for name in DEFAULT_REPORTS})
+    stored.unpersist()
     spark.createDataFrame(rows, "period long, release_order long").write.mode("overwrite").parquet(
         os.path.join(_releases_dir(root), f"batch_id={batch_id}")
     )
     log = spark.createDataFrame([(d, p, n) for d, p, n in written], "dataset string, period bigint, row_count bigint")
     log.write.mode("overwrite").parquet(os.path.join(_log_dir(root), f"batch_id={batch_id}"))
-    season.unpersist()
 
 
 def run_incremental_refresh(spark: SparkSession, data_dir: str, root: str, checkpoint: str) -> None:

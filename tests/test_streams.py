@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from builders import at, fixtures_body, frame, live_body, page_body, squad_body, stats
 from league_analytics.plans import backfill as B
+from league_analytics.plans import reports
 from league_analytics.plans.season import Season
 from league_analytics.plans.storage import read_season
 from league_analytics.sources import dimensions as D
@@ -115,5 +116,22 @@ def test_incremental_refresh_equals_backfill(spark, small_dir, tmp_path):
         b = read_season(spark, B.tables_root(bf), name, schema)
         assert a.count() == b.count()
         assert a.exceptAll(b).count() == 0
+    for name in reports.DEFAULT_REPORTS:
+        a = reports.read_report(spark, inc, name)
+        b = reports.read_report(spark, bf, name)
+        assert a.count() == b.count()
+        assert a.exceptAll(b).count() == 0
     log = refresh.refresh_log(spark, inc)
     assert log.groupBy("dataset", "period").count().where(F.col("count") > 1).count() == 0
+
+
+def test_backfill_reports_equal_direct_reports(spark, small_dir, tmp_path):
+    root = str(tmp_path / "bf")
+    season = Season(Landed.read(spark, small_dir), persist=True)
+    B.backfill(season, root)
+    for name in reports.DEFAULT_REPORTS:
+        stored = reports.read_report(spark, root, name)
+        for g in (2, season.last_released):
+            want = reports.REPORTS[name].at(season, g).collect()
+            got = stored.where(F.col("period") == g).drop("period").collect()
+            assert sorted(got, key=repr) == sorted(want, key=repr), (name, g)
