@@ -7,8 +7,8 @@
 * ``late_corrections``: released gameweeks whose current data landed after
   a given time, i.e. what a backfill must recompute.
 
-The member-by-gameweek grid is generated with ``explode`` over the short
-list of released gameweeks (a season has a few dozen), not a cross join.
+Gameweek lists are generated with ``explode`` over the short list of
+released gameweeks (a season has a few dozen), never with a cross join.
 """
 
 from __future__ import annotations
@@ -42,18 +42,30 @@ def request_paths(season: Season) -> DataFrame:
 
 
 def missing_payloads(season: Season) -> DataFrame:
-    """Members and released gameweeks without any valid squad landed."""
+    """Members and released gameweeks without any valid squad landed.
+
+    Each manager's valid gameweeks are gathered into an array (at most a
+    season long), and only the missing ones are generated with
+    ``array_except``: the work is proportional to the gaps, not to the
+    full member-by-gameweek grid.
+    """
     landed = (
         with_validity(season.landed.squads.where(F.col("period").isin(season.released)))
         .groupBy("manager_id", "period")
         .agg(F.count(F.lit(1)).alias("landed"), F.count_if("valid").alias("valid_rows"))
     )
-    grid = season.members.select(
-        "league_id", "manager_id", F.explode(_released_array(season)).alias("period")
+    covered = (
+        landed.where(F.col("valid_rows") > 0)
+        .groupBy("manager_id")
+        .agg(F.collect_set("period").alias("covered"))
     )
+    invalid_only = landed.where(F.col("valid_rows") == 0).select("manager_id", "period", "landed")
+    gaps = F.array_except(_released_array(season), F.coalesce(F.col("covered"), F.array().cast("array<bigint>")))
     return (
-        grid.join(landed, ["manager_id", "period"], "left")
-        .where(F.coalesce(F.col("valid_rows"), F.lit(0)) == 0)
+        season.members.select("league_id", "manager_id")
+        .join(covered, "manager_id", "left")
+        .select("league_id", "manager_id", F.explode(gaps).alias("period"))
+        .join(invalid_only, ["manager_id", "period"], "left")
         .select(
             "league_id",
             "manager_id",

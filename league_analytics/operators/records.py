@@ -99,8 +99,13 @@ def _pick_aggs(player: str) -> list[Column]:
 # ------------------------------------------------------ league aggregates
 
 
-def _league_values(player: str) -> dict[str, tuple[str, Column, Column]]:
-    """Record name -> (label, qualifying-manager count, value)."""
+def _league_values(player: str, true_max_bonus: bool = False) -> dict[str, tuple[str, Column, Column]]:
+    """Record name -> (label, qualifying-manager count, value).
+
+    The bonus record reports the bonus total of the qualifying manager
+    with the highest id, as the published report always has; with
+    ``true_max_bonus`` it reports the largest total instead.
+    """
 
     def fewest(n: str, v: str):
         q = F.col(n) > 0
@@ -112,6 +117,8 @@ def _league_values(player: str) -> dict[str, tuple[str, Column, Column]]:
         return F.count_if(q), F.max(F.when(q, F.col(v)))
 
     by_top_id = F.max(F.when(F.col("n_mg") > 0, F.struct("manager_id", "bonus")))["bonus"]
+    if true_max_bonus:
+        by_top_id = F.max(F.when(F.col("n_mg") > 0, F.col("bonus")))
     named_q = F.col("named") > 0
     return {
         FEWEST_GAMEWEEK_POINTS.name: (FEWEST_GAMEWEEK_POINTS.label, *fewest("n_low", "low")),
@@ -136,8 +143,8 @@ def _needs(names: list[str]) -> tuple[bool, bool]:
     return any(n in perf_side for n in names), any(n not in perf_side for n in names)
 
 
-def _stack(per_member: DataFrame, keys: list[str], names: list[str], player: str) -> DataFrame:
-    values = _league_values(player)
+def _stack(per_member: DataFrame, keys: list[str], names: list[str], player: str, true_max_bonus: bool = False) -> DataFrame:
+    values = _league_values(player, true_max_bonus)
     aggs = []
     for i, n in enumerate(names):
         label, present, value = values[n]
@@ -174,6 +181,7 @@ def league_records(
     names: list[str] | None = None,
     excluded: int = EXCLUDED_GAMEWEEK,
     player: str = NAMED_PLAYER,
+    true_max_bonus: bool = False,
 ) -> DataFrame:
     """Records at ``g``: league_id, Statistic, Value (up to ten rows per
     league)."""
@@ -192,12 +200,18 @@ def league_records(
     per_member = season.members.select("league_id", "manager_id").join(
         _union_sides(perf_side, pick_side), "manager_id"
     )
-    return _stack(per_member, ["league_id"], names, player)
+    return _stack(per_member, ["league_id"], names, player, true_max_bonus)
 
 
-def summary_stats(season: Season, g: int | None = None, excluded: int = EXCLUDED_GAMEWEEK, player: str = NAMED_PLAYER) -> DataFrame:
+def summary_stats(
+    season: Season,
+    g: int | None = None,
+    excluded: int = EXCLUDED_GAMEWEEK,
+    player: str = NAMED_PLAYER,
+    true_max_bonus: bool = False,
+) -> DataFrame:
     """All ten league records at ``g``."""
-    return league_records(season, g, None, excluded, player)
+    return league_records(season, g, None, excluded, player, true_max_bonus)
 
 
 def record(season: Season, name: str, g: int | None = None, **kw) -> DataFrame:

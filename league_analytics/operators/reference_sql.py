@@ -295,6 +295,87 @@ SELECT league_id, "Statistic", CAST("Value" AS BIGINT) AS "Value" FROM stats
 """
 )
 
+MISSING_PAYLOADS_SQL = _with(
+    """
+, landed AS (SELECT manager_id, period, count(*) AS n FROM squad_payloads GROUP BY ALL),
+good AS (SELECT DISTINCT manager_id, period FROM valid_squads)
+SELECT m.league_id, m.manager_id, r.period, CAST(coalesce(l.n, 0) AS BIGINT) AS landed_invalid
+FROM members m CROSS JOIN released r
+LEFT JOIN good g ON g.manager_id = m.manager_id AND g.period = r.period
+LEFT JOIN landed l ON l.manager_id = m.manager_id AND l.period = r.period
+WHERE g.manager_id IS NULL
+"""
+)
+
+REQUEST_PATHS_SQL = _with(
+    """
+, managers AS (SELECT manager_id, count(*) AS leagues FROM members GROUP BY manager_id)
+SELECT m.manager_id, r.period,
+       'entry/' || CAST(m.manager_id AS VARCHAR) || '/event/' || CAST(r.period AS VARCHAR) || '/picks/' AS path,
+       m.leagues
+FROM managers m CROSS JOIN released r
+"""
+)
+
+CHIP_PLAYER_COUNT_SQL = _with(
+    """
+SELECT m.league_id, p.event, count(*) AS members, count(p.chip) AS chip_players
+FROM members m JOIN perf p USING (manager_id)
+WHERE p.event IN (SELECT period FROM released)
+GROUP BY m.league_id, p.event
+"""
+)
+
+CAPTAIN_PICKS_SQL = _with(
+    """
+SELECT manager_id, period, id, full_name, multiplier, total_points, actual_points
+FROM mg WHERE multiplier > 1
+"""
+)
+
+BEST_TEAM_TOTALS_SQL = _with(
+    """
+, squad AS (SELECT * FROM mg WHERE gameweek IS NOT NULL),
+by_pos AS (
+  SELECT *, row_number() OVER (PARTITION BY manager_id, period, position
+              ORDER BY total_points DESC NULLS LAST, multiplier DESC NULLS LAST, id ASC NULLS LAST) AS rp,
+         CASE position WHEN 1 THEN 1 WHEN 2 THEN 3 WHEN 3 THEN 2 WHEN 4 THEN 1 END AS quota
+  FROM squad
+),
+quota AS (SELECT *, coalesce(rp <= quota, false) AS in_quota FROM by_pos),
+flex AS (
+  SELECT *, row_number() OVER (PARTITION BY manager_id, period, (position IN (2, 3, 4) AND NOT in_quota)
+              ORDER BY total_points DESC NULLS LAST, multiplier DESC NULLS LAST, id ASC NULLS LAST) AS rf
+  FROM quota
+),
+chosen AS (SELECT *, in_quota OR (position IN (2, 3, 4) AND NOT in_quota AND rf <= 4) AS selected FROM flex)
+SELECT manager_id, period,
+       CAST(sum(CASE WHEN selected THEN CASE WHEN multiplier = 0 THEN total_points ELSE actual_points END END) AS BIGINT) AS best_total,
+       CAST(sum(CASE WHEN selected THEN total_points END)
+            + (max(multiplier) - 1) * max(CASE WHEN selected THEN total_points END) AS BIGINT) AS best_total_captain
+FROM chosen GROUP BY manager_id, period
+"""
+)
+
+LINEUP_DIFF_SQL = _with(
+    """
+, lineup AS (
+  SELECT manager_id, gameweek, id, count(*) AS n, any_value(full_name) AS full_name
+  FROM mg WHERE multiplier > 0 AND gameweek IS NOT NULL GROUP BY ALL
+),
+targets AS (SELECT period FROM released WHERE period >= 2)
+SELECT a.manager_id, a.gameweek AS period, a.id, 'in' AS direction, a.full_name
+FROM lineup a JOIN targets t ON t.period = a.gameweek
+LEFT JOIN lineup b ON b.manager_id = a.manager_id AND b.id = a.id AND b.gameweek = a.gameweek - 1
+WHERE a.n = 1 AND b.n IS NULL
+UNION ALL
+SELECT b.manager_id, b.gameweek + 1 AS period, b.id, 'out' AS direction, b.full_name
+FROM lineup b JOIN targets t ON t.period = b.gameweek + 1
+LEFT JOIN lineup a ON a.manager_id = b.manager_id AND a.id = b.id AND a.gameweek = b.gameweek + 1
+WHERE b.n = 1 AND a.n IS NULL
+"""
+)
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "ready_gameweeks": READY_GAMEWEEKS_SQL,
@@ -308,4 +389,10 @@ REFERENCE_SQL = {
     "transfers": TRANSFERS_SQL,
     "points_on_bench": POINTS_ON_BENCH_SQL,
     "summary_stats": SUMMARY_STATS_SQL,
+    "missing_payloads": MISSING_PAYLOADS_SQL,
+    "request_paths": REQUEST_PATHS_SQL,
+    "chip_player_count": CHIP_PLAYER_COUNT_SQL,
+    "captain_picks": CAPTAIN_PICKS_SQL,
+    "best_team_totals": BEST_TEAM_TOTALS_SQL,
+    "lineup_diff": LINEUP_DIFF_SQL,
 }

@@ -12,8 +12,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from league_analytics.operators import tables
+from league_analytics.operators.payload_fields import metric_rows
 from league_analytics.plans import reports, storage
 from league_analytics.plans.season import Season, StoredSeason
 from league_analytics.sources.landed import Landed
@@ -66,8 +68,11 @@ def write_reports(season: Season, root: str, plan: dict[str, list[int]]) -> list
 
 
 def write_quarantine(season: Season, root: str) -> None:
-    """Rejected landed rows, replaced as a whole on every run."""
-    storage.write_snapshot(validate_payloads(season.landed), os.path.join(root, "quarantine"))
+    """Rejected landed rows, and metric texts that are not numbers,
+    replaced as a whole on every run."""
+    storage.write_snapshot(validate_payloads(season.landed), os.path.join(root, "quarantine", "payloads"))
+    invalid = metric_rows(season.landed.live).where(F.col("status") == "invalid")
+    storage.write_snapshot(invalid, os.path.join(root, "quarantine", "metrics"))
 
 
 def refresh_gameweeks(season: Season, root: str, gameweeks: list[int]) -> list[tuple[str, int, int]]:

@@ -235,3 +235,14 @@ def test_player_ownership_matches_counting(spark):
                 mults = [v for (m, p), v in best.items() if p == pid]
                 want[(league, g, pid)] = (len(mults), sum(v > 1 for v in mults), len(squads), round(sum(mults) / len(squads), 9))
     assert got == want
+
+
+def test_true_max_bonus_option(spark):
+    def pick(m, bonus):
+        return (m, 10 + m, 1, 8, 1, bonus, 0, False, "P", 3, 1, 8)
+
+    season = fake_season(spark, list(range(1, 9)), members=[(9, 1), (9, 2)], mg=[pick(1, 9), pick(2, 4)])
+    label = records.BONUS_POINTS.label
+    plain = {r.Statistic: r.Value for r in records.summary_stats(season, 8).collect()}
+    fixed = {r.Statistic: r.Value for r in records.summary_stats(season, 8, true_max_bonus=True).collect()}
+    assert (plain[label], fixed[label]) == (4, 9)
