@@ -4,8 +4,9 @@ A squad can land many times: once per league that lists the manager,
 again on retries, and weeks later on refetches.  The *current* squad of a
 (manager, gameweek) is its valid landing with the highest
 ``snapshot_seq``, then the largest ``request_id``.  It is chosen with one
-hash aggregate (``max_by``), so copies collapse map-side before the
-shuffle and no group is ever materialised in one task.
+``max_by`` aggregate.  Its partial step runs map-side, so copies and
+retries of a key collapse to one row per task before the shuffle, and no
+group is ever gathered whole.
 """
 
 from __future__ import annotations
