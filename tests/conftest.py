@@ -3,6 +3,12 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+# Python workers started by Spark import test helpers by module name.
+_HERE = os.path.dirname(os.path.abspath(__file__))
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    p for p in (_HERE, os.path.dirname(_HERE), os.environ.get("PYTHONPATH")) if p
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
