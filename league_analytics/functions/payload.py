@@ -44,13 +44,10 @@ def is_array(body: str | Column) -> Column:
     return F.json_array_length(_col(body)).isNotNull()
 
 
-def reject_reason(body: str | Column, valid: Column) -> Column:
-    """NULL for a valid body, else 'not_json' or 'wrong_shape'."""
-    return (
-        F.when(F.coalesce(valid, F.lit(False)), F.lit(None).cast("string"))
-        .when(F.try_parse_json(_col(body)).isNull(), F.lit(NOT_JSON))
-        .otherwise(F.lit(WRONG_SHAPE))
-    )
+def reject_reason(body: str | Column) -> Column:
+    """Why a body that failed its shape check was rejected: 'not_json'
+    when it does not parse at all, else 'wrong_shape'."""
+    return F.when(F.try_parse_json(_col(body)).isNull(), F.lit(NOT_JSON)).otherwise(F.lit(WRONG_SHAPE))
 
 
 # ------------------------------------------------------ VARIANT helpers

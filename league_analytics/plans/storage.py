@@ -61,6 +61,11 @@ def write_periods(
     if not periods:
         return {}
     rows = conform(df, schema).where(F.col(partition).isin(periods))
+    if len(periods) > 1:
+        # Without this, every task writes a file into every partition it
+        # holds rows for; rebalancing lets adaptive execution coalesce
+        # small partitions and split large ones into evenly sized files.
+        rows = rows.hint("rebalance", partition)
     # Rows per partition are observed while writing: no second pass.
     seen = Observation(f"rows-{name}")
     observed = rows.observe(seen, *[F.count_if(F.col(partition) == p).alias(str(p)) for p in periods])

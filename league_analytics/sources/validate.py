@@ -38,9 +38,7 @@ DECODERS = {
 
 def rejects(df: DataFrame, source: str) -> DataFrame:
     """Rows of one landed table that fail its shape check, with a reason."""
-    checked = DECODERS[source](df).where(~F.col("valid")).withColumn(
-        "reason", P.reject_reason("body", F.col("valid"))
-    )
+    checked = DECODERS[source](df).where(~F.col("valid")).withColumn("reason", P.reject_reason("body"))
 
     def key(name: str):
         return F.col(name) if name in df.columns else F.lit(None).cast("bigint")
