@@ -18,6 +18,7 @@ types and a filter on ``period`` prunes partitions.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -67,7 +68,7 @@ def write_periods(
         # small partitions and split large ones into evenly sized files.
         rows = rows.hint("rebalance", partition)
     # Rows per partition are observed while writing: no second pass.
-    seen = Observation(f"rows-{name}")
+    seen = Observation(f"rows-{name}-{uuid.uuid4().hex}")
     observed = rows.observe(seen, *[F.count_if(F.col(partition) == p).alias(str(p)) for p in periods])
     (
         observed.write.mode("overwrite")

@@ -66,7 +66,12 @@ def current_squad_rows(squads: DataFrame, periods: Iterable[int] | None = None)
     """One row per (manager_id, period) with at least one valid landing:
     the chosen landing's keys, its decoded chip, history and picks, and
     ``landings``, the number of rows landed for the pair."""
-    parsed = with_validity(_in_periods(squads, periods))
+    # The request keys are never null; saying so up front keeps every
+    # consumer's plan of this aggregate identical, so a query that reads
+    # it twice (picks and history) shares one shuffle instead of decoding
+    # the bodies twice.
+    keyed = _in_periods(squads, periods).where(F.col("manager_id").isNotNull() & F.col("period").isNotNull())
+    parsed = with_validity(keyed)
     chosen = F.struct(
         F.col("request_id"),
         F.col("snapshot_seq"),
