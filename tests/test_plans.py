@@ -1,9 +1,11 @@
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
 from builders import at, bootstrap_body, fixtures_body, landed, live_body, page_body, squad_body, stats
-from league_analytics.operators import coverage, tables
+from league_analytics import jobs
+from league_analytics.operators import chips, coverage, records, standings, tables
 from league_analytics.plans import reports, storage
 from league_analytics.plans.season import Season
 from league_analytics.sources.fetch import fetch_payloads
@@ -100,3 +102,47 @@ def test_validation_covers_every_source(spark):
         ("league_pages", None, "wrong_shape"),
         ("live_payloads", 1, "wrong_shape"),
     ]
+
+
+REPORT_JOBS = (
+    "manager_rank",
+    "chip_usage",
+    "transfers",
+    "points_on_bench",
+    "summary_stats",
+    "manager_rank_season",
+    "summary_stats_season",
+    "best_eleven",
+    "player_ownership",
+    "approx_rank_percentiles",
+)
+
+
+def test_reports_run_without_python(spark, small_dir):
+    for name in REPORT_JOBS:
+        plan = getattr(jobs, f"{name}_job")(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan and "PythonUDF" not in plan, name
+
+
+def test_reports_do_not_depend_on_partitioning(spark):
+    rnd = random.Random(4)
+    # League 1 holds most managers, as a big public league would.
+    members = [(1, m) for m in range(1, 300)] + [(2 + m % 5, m) for m in range(250, 320)]
+    perf = [(m, rnd.choice([None, "wildcard", "bboost"]), 3, rnd.randint(0, 90), rnd.choice([None, *range(40)]), 1, 0, 0, 0, 0, None, 3) for m in range(1, 320)]
+    season = Season(landed(spark), released=[1, 2, 3])
+    season.__dict__["members"] = spark.createDataFrame(members, "league_id bigint, manager_id bigint")
+    season.__dict__["performance"] = spark.createDataFrame(perf, tables.PERFORMANCE_SCHEMA)
+    results = []
+    for partitions in ("3", "11"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        results.append(
+            (
+                sorted(standings.manager_rank(season, 3).collect()),
+                sorted(chips.chip_usage(season, 3).collect()),
+                sorted(records.league_records(season, 3, [records.MOST_BENCH_POINTS.name]).collect()),
+            )
+        )
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1]
+    ranks = [r.Rank for r in results[0][0] if r.league_id == 1]
+    assert sorted(ranks) == list(range(1, len(ranks) + 1))
