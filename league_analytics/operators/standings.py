@@ -23,30 +23,51 @@ from pyspark.sql import functions as F
 from league_analytics.plans.season import Season
 
 
+# Manager ids per block when numbering members who share a score; bounds
+# the rows any one window sees, however many members tie.
+TIE_BLOCK_IDS = 1 << 20
+
+
 def league_rank(
-    rows: DataFrame, keys: list[str], score: str = "total_points", tie: str = "manager_id"
+    rows: DataFrame,
+    keys: list[str],
+    score: str = "total_points",
+    tie: str = "manager_id",
+    block_ids: int = TIE_BLOCK_IDS,
 ) -> DataFrame:
     """Adds ``Rank``: 1 + the number of rows in the same ``keys`` group with
     a higher ``score``, or an equal score and a smaller ``tie``.  NULL
-    scores rank after every non-NULL one.  Ranks run 1..n with no gaps."""
-    marked = rows.withColumn("_missing", F.col(score).isNull()).withColumn(
-        "_score", F.coalesce(F.col(score), F.lit(0))
+    scores rank after every non-NULL one.  Ranks run 1..n with no gaps.
+
+    Rows are counted per (group, score, block of ``block_ids`` tie ids).
+    Running sums over those small counts give, for every block, how many
+    rows rank above it: those with a higher score, plus those with the
+    same score in earlier blocks.  Only the numbering inside a block
+    touches member rows, so no window ever sees more than ``block_ids``
+    rows, even when a whole league shares one score.
+    """
+    marked = (
+        rows.withColumn("_missing", F.col(score).isNull())
+        .withColumn("_score", F.coalesce(F.col(score), F.lit(0)))
+        .withColumn("_block", F.floor(F.col(tie) / F.lit(block_ids)))
     )
     bucket = [*keys, "_missing", "_score"]
-    before = Window.partitionBy(*keys).orderBy(F.col("_missing").asc(), F.col("_score").desc()).rowsBetween(
+    block = [*bucket, "_block"]
+    counts = marked.groupBy(*block).agg(F.count(F.lit(1)).alias("_n"))
+    per_score = counts.groupBy(*bucket).agg(F.sum("_n").alias("_n"))
+    higher = Window.partitionBy(*keys).orderBy(F.col("_missing").asc(), F.col("_score").desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = (
-        marked.groupBy(*bucket)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_above", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-        .drop("_n")
+    score_offsets = per_score.select(*bucket, F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_above"))
+    earlier = Window.partitionBy(*bucket).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*block, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")).join(
+        score_offsets, bucket
     )
-    within = Window.partitionBy(*bucket).orderBy(F.col(tie).asc())
+    within = Window.partitionBy(*block).orderBy(F.col(tie).asc())
     return (
-        marked.join(offsets, bucket)
-        .withColumn("Rank", (F.col("_above") + F.row_number().over(within)).cast("bigint"))
-        .drop("_missing", "_score", "_above")
+        marked.join(offsets, block)
+        .withColumn("Rank", (F.col("_above") + F.col("_before") + F.row_number().over(within)).cast("bigint"))
+        .drop("_missing", "_score", "_block", "_above", "_before")
     )
 
 

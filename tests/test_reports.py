@@ -246,3 +246,13 @@ def test_true_max_bonus_option(spark):
     plain = {r.Statistic: r.Value for r in records.summary_stats(season, 8).collect()}
     fixed = {r.Statistic: r.Value for r in records.summary_stats(season, 8, true_max_bonus=True).collect()}
     assert (plain[label], fixed[label]) == (4, 9)
+
+
+def test_rank_with_small_tie_blocks(spark):
+    rnd = random.Random(8)
+    rows = [(1, m * 3 + rnd.randint(0, 2), rnd.choice([None, 5, 5, 5, 7])) for m in range(1, 200)]
+    df = spark.createDataFrame(rows, "league_id bigint, manager_id bigint, total_points bigint")
+    got = standings.league_rank(df, ["league_id"], block_ids=16).select("league_id", "manager_id", "Rank")
+    w = Window.partitionBy("league_id").orderBy(F.col("total_points").desc_nulls_last(), "manager_id")
+    want = df.select("league_id", "manager_id", F.rank().over(w).cast("bigint").alias("Rank"))
+    assert sorted(got.collect()) == sorted(want.collect())
