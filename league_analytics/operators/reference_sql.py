@@ -10,6 +10,7 @@ correlated joins) rather than written for scale.
 from __future__ import annotations
 
 from league_analytics.functions.metrics import METRICS
+from league_analytics.sources.dimensions import INT_STATS
 
 # Common definitions: released gameweeks, current squads, league members,
 # the three season tables.
@@ -376,6 +377,176 @@ WHERE b.n = 1 AND a.n IS NULL
 """
 )
 
+PLAYERS_SQL = _with(
+    """
+SELECT id, first_name, second_name, full_name, team_id, position,
+       (SELECT max(snapshot_seq) FROM bootstrap_payloads
+        WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+          AND json_type(body, '$.elements') = 'ARRAY' AND json_type(body, '$.teams') = 'ARRAY') AS snapshot_seq
+FROM people
+"""
+)
+
+TEAMS_SQL = _with("SELECT team_id, team_name FROM clubs")
+
+_ALL_STATS_TYPE = (
+    '[{"id":"BIGINT","stats":{'
+    + ", ".join(f'"{c}":"BIGINT"' for c in INT_STATS)
+    + ', "in_dreamteam":"BOOLEAN", '
+    + _METRIC_TYPES
+    + "}}]"
+)
+
+PLAYER_STATS_SQL = _with(
+    f"""
+, live_latest AS (
+  SELECT period, arg_max(body, snapshot_seq) AS body, max(snapshot_seq) AS snapshot_seq
+  FROM live_payloads
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.elements') = 'ARRAY'
+  GROUP BY period
+),
+all_elements AS (
+  SELECT period, snapshot_seq, unnest(from_json(json_extract(body, '$.elements'), '{_ALL_STATS_TYPE}')) AS e
+  FROM live_latest
+)
+SELECT e.id AS id, period AS gameweek, {", ".join(f"e.stats.{c} AS {c}" for c in INT_STATS)},
+       e.stats.in_dreamteam AS in_dreamteam, {", ".join(f"e.stats.{m} AS {m}" for m in METRICS)}, snapshot_seq
+FROM all_elements
+"""
+)
+
+PICKS_SQL = _with(
+    """
+, all_current AS (
+  SELECT manager_id, period, snapshot_seq,
+         unnest(from_json(json_extract(body, '$.picks'),
+                '[{"element":"BIGINT","position":"BIGINT","multiplier":"BIGINT","is_captain":"BOOLEAN","is_vice_captain":"BOOLEAN"}]')) AS p
+  FROM current_squads
+)
+SELECT manager_id, period, p.element AS element, p.position AS slot, p.multiplier AS multiplier,
+       p.is_captain AS is_captain, p.is_vice_captain AS is_vice_captain, snapshot_seq
+FROM all_current
+"""
+)
+
+MANAGER_HISTORY_SQL = _with(
+    """
+SELECT manager_id, period,
+       json_extract_string(body, '$.active_chip') AS chip,
+       """
+    + ",\n       ".join(
+        f"TRY_CAST(json_extract_string(body, '$.entry_history.{f}') AS BIGINT) AS {f}"
+        for f in ("event", "points", "total_points", "bank", "value", "event_transfers",
+                  "event_transfers_cost", "points_on_bench", "banked_transfers")
+    )
+    + """,
+       snapshot_seq, fetched_at
+FROM current_squads
+"""
+)
+
+FIXTURES_SQL = _with(
+    """
+, latest_polls AS (
+  SELECT period, arg_max(body, snapshot_seq) AS body, max(snapshot_seq) AS snapshot_seq
+  FROM fixture_payloads WHERE json_valid(body) AND json_type(body) = 'ARRAY' GROUP BY period
+),
+matches AS (
+  SELECT period, snapshot_seq,
+         from_json(body, '[{"id":"BIGINT","team_h":"BIGINT","team_a":"BIGINT","kickoff_time":"VARCHAR","started":"BOOLEAN","finished":"BOOLEAN"}]') AS m
+  FROM latest_polls
+)
+SELECT period, x.id AS match_id, x.team_h AS team_h, x.team_a AS team_a,
+       CAST(TRY_CAST(x.kickoff_time AS TIMESTAMPTZ) AS TIMESTAMP) AS kickoff_time,
+       x.started AS started, x.finished AS finished, snapshot_seq
+FROM matches, unnest(CASE WHEN len(m) = 0 THEN [NULL] ELSE m END) AS u(x)
+"""
+)
+
+GAMEWEEK_COMPLETED_SQL = _with(
+    """
+SELECT c.period, c.completed, p.snapshot_seq
+FROM completed c JOIN (
+  SELECT period, max(snapshot_seq) AS snapshot_seq FROM fixture_payloads
+  WHERE json_valid(body) AND json_type(body) = 'ARRAY' GROUP BY period
+) p USING (period)
+"""
+)
+
+PLAYERS_IN_SQL = _with(
+    """
+, lineup AS (
+  SELECT manager_id, gameweek, id, count(*) AS n, any_value(full_name) AS full_name, any_value(total_points) AS pts
+  FROM mg WHERE multiplier > 0 AND gameweek IS NOT NULL GROUP BY manager_id, gameweek, id
+)
+SELECT a.manager_id, a.gameweek AS period, count(*) AS arrivals, CAST(sum(a.pts) AS BIGINT) AS points_in,
+       string_agg(a.full_name, ', ' ORDER BY a.full_name) AS players_in
+FROM lineup a
+LEFT JOIN lineup b ON b.manager_id = a.manager_id AND b.id = a.id AND b.gameweek = a.gameweek - 1
+WHERE a.n = 1 AND b.n IS NULL AND a.gameweek >= 2 AND a.gameweek IN (SELECT period FROM released)
+GROUP BY a.manager_id, a.gameweek
+"""
+)
+
+PLAYERS_OUT_SQL = _with(
+    """
+, lineup AS (
+  SELECT manager_id, gameweek, id, count(*) AS n, any_value(full_name) AS full_name
+  FROM mg WHERE multiplier > 0 AND gameweek IS NOT NULL GROUP BY manager_id, gameweek, id
+),
+scored AS (SELECT gameweek, id, sum(total_points) AS pts FROM pg GROUP BY gameweek, id)
+SELECT b.manager_id, b.gameweek + 1 AS period, count(*) AS departures, CAST(sum(s.pts) AS BIGINT) AS points_out,
+       string_agg(b.full_name, ', ' ORDER BY b.full_name) AS players_out
+FROM lineup b
+LEFT JOIN lineup a ON a.manager_id = b.manager_id AND a.id = b.id AND a.gameweek = b.gameweek + 1
+LEFT JOIN scored s ON s.id = b.id AND s.gameweek = b.gameweek + 1
+WHERE b.n = 1 AND a.n IS NULL AND b.gameweek + 1 IN (SELECT period FROM released)
+GROUP BY b.manager_id, b.gameweek + 1
+"""
+)
+
+CHIP_SHARE_BY_CHIP_SQL = _with(
+    """
+, x AS (
+  SELECT m.league_id, p.event AS g, p.chip FROM members m JOIN perf p USING (manager_id)
+  WHERE p.event IN (SELECT period FROM released)
+),
+shares AS (
+  SELECT league_id, g, coalesce(chip, 'None') AS chip,
+         CASE WHEN chip IS NOT NULL THEN 1.0 / count(chip) OVER (PARTITION BY league_id, g) ELSE 0.0 END AS counter
+  FROM x
+)
+SELECT league_id, g AS "Gameweek", chip AS "Chip", sum(counter) AS share, count(*) AS managers
+FROM shares GROUP BY league_id, g, chip
+"""
+)
+
+PLAYER_SNAPSHOTS_SQL = _with(
+    """
+, snaps AS (
+  SELECT snapshot_seq, any_value(body) AS body, any_value(fetched_at) AS fetched_at
+  FROM bootstrap_payloads
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.elements') = 'ARRAY' AND json_type(body, '$.teams') = 'ARRAY'
+  GROUP BY snapshot_seq
+),
+snap_people AS (
+  SELECT snapshot_seq, fetched_at, unnest(from_json(json_extract(body, '$.elements'),
+    '[{"id":"BIGINT","first_name":"VARCHAR","second_name":"VARCHAR","team":"BIGINT","element_type":"BIGINT"}]')) AS p
+  FROM snaps
+),
+snap_clubs AS (
+  SELECT snapshot_seq, t.id AS team_id, min(t.name) AS team_name
+  FROM (SELECT snapshot_seq, unnest(from_json(json_extract(body, '$.teams'), '[{"id":"BIGINT","name":"VARCHAR"}]')) AS t FROM snaps)
+  GROUP BY ALL
+)
+SELECT s.snapshot_seq, p.id AS id, p.first_name AS first_name, p.second_name AS second_name,
+       p.first_name || ' ' || p.second_name AS full_name, p.team AS team_id, c.team_name,
+       p.element_type AS position, s.fetched_at
+FROM snap_people s LEFT JOIN snap_clubs c ON c.snapshot_seq = s.snapshot_seq AND c.team_id = s.p.team
+"""
+)
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "ready_gameweeks": READY_GAMEWEEKS_SQL,
@@ -395,4 +566,15 @@ REFERENCE_SQL = {
     "captain_picks": CAPTAIN_PICKS_SQL,
     "best_team_totals": BEST_TEAM_TOTALS_SQL,
     "lineup_diff": LINEUP_DIFF_SQL,
+    "players": PLAYERS_SQL,
+    "teams": TEAMS_SQL,
+    "player_stats": PLAYER_STATS_SQL,
+    "picks": PICKS_SQL,
+    "manager_history": MANAGER_HISTORY_SQL,
+    "fixtures": FIXTURES_SQL,
+    "gameweek_completed": GAMEWEEK_COMPLETED_SQL,
+    "players_in": PLAYERS_IN_SQL,
+    "players_out": PLAYERS_OUT_SQL,
+    "chip_share_by_chip": CHIP_SHARE_BY_CHIP_SQL,
+    "player_snapshots": PLAYER_SNAPSHOTS_SQL,
 }
