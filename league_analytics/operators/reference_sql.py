@@ -547,6 +547,90 @@ FROM snap_people s LEFT JOIN snap_clubs c ON c.snapshot_seq = s.snapshot_seq AND
 """
 )
 
+BEST_ELEVEN_SQL = _with(
+    """
+, squad AS (SELECT * FROM mg WHERE gameweek IS NOT NULL),
+by_pos AS (
+  SELECT *, row_number() OVER (PARTITION BY manager_id, period, position
+              ORDER BY total_points DESC NULLS LAST, multiplier DESC NULLS LAST, id ASC NULLS LAST) AS rp,
+         CASE position WHEN 1 THEN 1 WHEN 2 THEN 3 WHEN 3 THEN 2 WHEN 4 THEN 1 END AS quota
+  FROM squad
+),
+quota AS (SELECT *, coalesce(rp <= quota, false) AS in_quota FROM by_pos),
+flex AS (
+  SELECT *, row_number() OVER (PARTITION BY manager_id, period, (position IN (2, 3, 4) AND NOT in_quota)
+              ORDER BY total_points DESC NULLS LAST, multiplier DESC NULLS LAST, id ASC NULLS LAST) AS rf
+  FROM quota
+),
+chosen AS (
+  SELECT *, CASE WHEN in_quota THEN 'quota'
+                 WHEN position IN (2, 3, 4) AND NOT in_quota AND rf <= 4 THEN 'flex' END AS selected_as
+  FROM flex
+),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY manager_id, period
+              ORDER BY total_points DESC NULLS LAST, multiplier DESC NULLS LAST, id ASC NULLS LAST) AS rs
+  FROM chosen WHERE selected_as IS NOT NULL
+)
+SELECT manager_id, period, id, position, total_points, multiplier, selected_as, rs = 1 AS is_best_captain
+FROM ordered
+"""
+)
+
+PARSE_METRICS_SQL = _with(
+    f"""
+, live_latest AS (
+  SELECT period, arg_max(body, snapshot_seq) AS body
+  FROM live_payloads
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.elements') = 'ARRAY'
+  GROUP BY period
+),
+texts AS (
+  SELECT period, e.id AS id, unnest([{", ".join(f"'{m}'" for m in METRICS)}]) AS metric,
+         unnest([{", ".join(f"e.stats.{m}" for m in METRICS)}]) AS text
+  FROM (SELECT period, unnest(from_json(json_extract(body, '$.elements'), '{_ELEMENT_TYPE}')) AS e FROM live_latest)
+),
+trimmed AS (SELECT *, regexp_replace(text, '^\\s+|\\s+$', '', 'g') AS t FROM texts)
+SELECT period, id, metric, text,
+       CASE WHEN regexp_matches(t, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN CAST(t AS DOUBLE) END AS value,
+       CASE WHEN t IS NULL OR t = '' THEN 'empty'
+            WHEN regexp_matches(t, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN 'ok'
+            ELSE 'invalid' END AS status
+FROM trimmed
+"""
+)
+
+VALIDATE_PAYLOADS_SQL = """
+WITH checked AS (
+  SELECT 'squad_payloads' AS source, request_id, league_id, manager_id, period, CAST(NULL AS BIGINT) AS page,
+         snapshot_seq, body,
+         CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' AND json_exists(body, '$.active_chip')
+           AND json_type(body, '$.entry_history') = 'OBJECT' AND json_type(body, '$.picks') = 'ARRAY' END AS ok
+  FROM squad_payloads
+  UNION ALL
+  SELECT 'league_pages', NULL, league_id, NULL, NULL, page, snapshot_seq, body,
+         CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' AND json_type(body, '$.standings.results') = 'ARRAY' END
+  FROM league_pages
+  UNION ALL
+  SELECT 'live_payloads', NULL, NULL, NULL, period, NULL, snapshot_seq, body,
+         CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' AND json_type(body, '$.elements') = 'ARRAY' END
+  FROM live_payloads
+  UNION ALL
+  SELECT 'bootstrap_payloads', NULL, NULL, NULL, NULL, NULL, snapshot_seq, body,
+         CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT'
+           AND json_type(body, '$.elements') = 'ARRAY' AND json_type(body, '$.teams') = 'ARRAY' END
+  FROM bootstrap_payloads
+  UNION ALL
+  SELECT 'fixture_payloads', NULL, NULL, NULL, period, NULL, snapshot_seq, body,
+         CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' END
+  FROM fixture_payloads
+)
+SELECT source, CAST(request_id AS BIGINT) AS request_id, CAST(league_id AS BIGINT) AS league_id,
+       CAST(manager_id AS BIGINT) AS manager_id, CAST(period AS BIGINT) AS period, page, snapshot_seq,
+       CASE WHEN json_valid(body) THEN 'wrong_shape' ELSE 'not_json' END AS reason
+FROM checked WHERE NOT coalesce(ok, false)
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "ready_gameweeks": READY_GAMEWEEKS_SQL,
@@ -577,4 +661,7 @@ REFERENCE_SQL = {
     "players_out": PLAYERS_OUT_SQL,
     "chip_share_by_chip": CHIP_SHARE_BY_CHIP_SQL,
     "player_snapshots": PLAYER_SNAPSHOTS_SQL,
+    "best_eleven": BEST_ELEVEN_SQL,
+    "parse_metrics": PARSE_METRICS_SQL,
+    "validate_payloads": VALIDATE_PAYLOADS_SQL,
 }

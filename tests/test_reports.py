@@ -256,3 +256,19 @@ def test_rank_with_small_tie_blocks(spark):
     w = Window.partitionBy("league_id").orderBy(F.col("total_points").desc_nulls_last(), "manager_id")
     want = df.select("league_id", "manager_id", F.rank().over(w).cast("bigint").alias("Rank"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_approx_percentiles_are_members_within_rank_tolerance(spark):
+    rnd = random.Random(6)
+    members = [(1 + m % 3, m) for m in range(1, 900)]
+    perf = [(m, None, 5, 1, rnd.choice([None, *range(300)]), 0, 0, 5) for m in range(1, 900)]
+    season = fake_season(spark, [1, 2, 3, 4, 5], members=members, perf=perf)
+    got = standings.approx_rank_percentiles(season).collect()
+    assert {r.league_id for r in got} == {1, 2, 3}
+    for r in got:
+        values = sorted(p[4] for p in perf if p[4] is not None and (1 + p[0] % 3) == r.league_id)
+        n = len(values)
+        assert r.members == n
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
