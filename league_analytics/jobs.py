@@ -41,50 +41,62 @@ def _season(spark: SparkSession, data_dir: str) -> Season:
 
 
 def league_members_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members of every league, deduplicated across pages and crawls."""
     return D.league_members(Landed.read(spark, data_dir).pages)
 
 
 def players_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player dimension from the latest valid player list."""
     return D.players(Landed.read(spark, data_dir).bootstrap)
 
 
 def teams_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Club dimension from the latest valid player list."""
     return D.teams(Landed.read(spark, data_dir).bootstrap)
 
 
 def player_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player attributes as listed in every landed snapshot."""
     return D.player_snapshots(Landed.read(spark, data_dir).bootstrap)
 
 
 def player_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest statistics of every player in every landed gameweek, metric texts as written."""
     return D.player_stats(Landed.read(spark, data_dir).live)
 
 
 def fixtures_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest match list of every gameweek, one row per match."""
     return D.fixtures(Landed.read(spark, data_dir).fixtures)
 
 
 def current_squads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which landing is current for each manager and gameweek."""
     return S.current_squads(Landed.read(spark, data_dir).squads)
 
 
 def picks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pick of every current squad, in every landed gameweek."""
     return S.picks(Landed.read(spark, data_dir).squads)
 
 
 def manager_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gameweek history and chip of every current squad."""
     return S.manager_history(Landed.read(spark, data_dir).squads)
 
 
 def validate_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows whose bodies are not the expected JSON, with a reason."""
     return validate_payloads(Landed.read(spark, data_dir))
 
 
 def parse_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every metric text of the current statistics parses."""
     return payload_fields.parse_metrics(Landed.read(spark, data_dir))
 
 
 def extra_payload_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undeclared keys of history and statistics objects, with their JSON types."""
     return payload_fields.extra_payload_fields(Landed.read(spark, data_dir))
 
 
@@ -92,10 +104,12 @@ def extra_payload_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gameweek_completed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each gameweek's matches have all finished."""
     return release.gameweek_completed(Landed.read(spark, data_dir).fixtures)
 
 
 def ready_gameweeks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gameweeks that may be processed, in order from gameweek 1."""
     return release.ready_gameweeks(Landed.read(spark, data_dir).fixtures)
 
 
@@ -103,18 +117,22 @@ def ready_gameweeks_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_gameweek_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed statistics of every player in every released gameweek."""
     return _season(spark, data_dir).player_gameweek
 
 
 def manager_gameweek_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pick of every released gameweek with statistics and weighted points."""
     return _season(spark, data_dir).manager_gameweek
 
 
 def manager_gameweek_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per manager and released gameweek: score, chip, totals and costs."""
     return _season(spark, data_dir).performance
 
 
 def captain_picks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every captain pick (multiplier above 1) of the released gameweeks."""
     mg = _season(spark, data_dir).manager_gameweek
     return mg.where("multiplier > 1").select(
         "manager_id", "period", "id", "full_name", "multiplier", "total_points", "actual_points"
@@ -125,118 +143,147 @@ def captain_picks_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manager_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """League tables at the last released gameweek."""
     return standings.manager_rank(_season(spark, data_dir))
 
 
 def manager_rank_season_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """League tables at every released gameweek."""
     return standings.manager_rank_season(_season(spark, data_dir))
 
 
 def approx_rank_percentiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate season-total percentiles of every league and gameweek."""
     return standings.approx_rank_percentiles(_season(spark, data_dir))
 
 
 def chip_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chips played at the last released gameweek and their shares per league."""
     return chips.chip_usage(_season(spark, data_dir))
 
 
 def chip_usage_season_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chip report at every released gameweek."""
     return chips.chip_usage_season(_season(spark, data_dir))
 
 
 def chip_player_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members and chip players of every league and gameweek."""
     return chips.chip_player_count(_season(spark, data_dir))
 
 
 def chip_share_by_chip_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each chip's share of the chips played, per league and gameweek."""
     return chips.chip_share_by_chip(_season(spark, data_dir))
 
 
 def transfers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lineup changes at the last released gameweek, per league member."""
     return lineup.transfers(_season(spark, data_dir))
 
 
 def transfers_season_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lineup changes at every released gameweek."""
     return lineup.transfers_season(_season(spark, data_dir))
 
 
 def lineup_diff_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players entering or leaving each scoring lineup, per gameweek."""
     return lineup.lineup_diff(_season(spark, data_dir))
 
 
 def players_in_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals into each scoring lineup: names and points."""
     return lineup.players_in(_season(spark, data_dir))
 
 
 def players_out_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures from each scoring lineup: names and what they went on to score."""
     return lineup.players_out(_season(spark, data_dir))
 
 
 def points_on_bench_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best eleven and captain in hindsight against the actual score, at the last released gameweek."""
     return best_lineup.points_on_bench(_season(spark, data_dir))
 
 
 def points_on_bench_season_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best-in-hindsight report at every released gameweek."""
     return best_lineup.points_on_bench_season(_season(spark, data_dir))
 
 
 def best_eleven_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hindsight-best legal eleven of every squad."""
     return best_lineup.best_eleven(_season(spark, data_dir))
 
 
 def best_team_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best eleven's score with the original and with the best captain."""
     return best_lineup.best_team_totals(_season(spark, data_dir))
 
 
 def summary_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten season-to-date league records at the last released gameweek."""
     return records.summary_stats(_season(spark, data_dir))
 
 
 def summary_stats_season_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """League records as they stood at every released gameweek."""
     return records.summary_stats_season(_season(spark, data_dir))
 
 
 def fewest_gameweek_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """League record: lowest single-gameweek score, skipping the excluded gameweek."""
     return records.record(_season(spark, data_dir), records.FEWEST_GAMEWEEK_POINTS.name)
 
 
 def most_gameweek_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """League record: highest single-gameweek score."""
     return records.record(_season(spark, data_dir), records.MOST_GAMEWEEK_POINTS.name)
 
 
 def fewest_captain_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """League record: lowest season total of weighted captain points."""
     return records.record(_season(spark, data_dir), records.FEWEST_CAPTAIN_POINTS.name)
 
 
 def most_captain_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """League record: highest season total of weighted captain points."""
     return records.record(_season(spark, data_dir), records.MOST_CAPTAIN_POINTS.name)
 
 
 def most_dreamteam_picks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """League record: most picks of team-of-the-week players."""
     return records.record(_season(spark, data_dir), records.MOST_DREAMTEAM_PICKS.name)
 
 
 def bonus_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """League record labelled greatest bonus total (the highest manager id's total)."""
     return records.record(_season(spark, data_dir), records.BONUS_POINTS.name)
 
 
 def most_yellow_cards_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """League record: most yellow cards collected by one squad's picks."""
     return records.record(_season(spark, data_dir), records.MOST_YELLOW_CARDS.name)
 
 
 def most_bench_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """League record: most points left on the bench over the season."""
     return records.record(_season(spark, data_dir), records.MOST_BENCH_POINTS.name)
 
 
 def highest_transfer_cost_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """League record: most points paid for transfers."""
     return records.record(_season(spark, data_dir), records.HIGHEST_TRANSFER_COST.name)
 
 
 def most_captaincies_of_player_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """League record: most captaincies of the named player."""
     return records.record(_season(spark, data_dir), records.MOST_CAPTAINCIES_OF_PLAYER.name)
 
 
 def player_ownership_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many league members own, start and captain each player."""
     return ownership.player_ownership(_season(spark, data_dir))
 
 
@@ -244,10 +291,12 @@ def player_ownership_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_paths_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Squad requests to fetch: each member once per released gameweek."""
     return coverage.request_paths(_season(spark, data_dir))
 
 
 def missing_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """League members with no valid squad for a released gameweek."""
     return coverage.missing_payloads(_season(spark, data_dir))
 
 
