@@ -2,7 +2,8 @@
 
 The release stream drives a ``foreachBatch`` sink.  For the gameweeks
 released in a micro-batch it decodes only those gameweeks' bodies, writes
-their partitions of the three tables, computes the five reports over the
+their partitions of the three tables (and the gameweeks' rejected squad
+and statistics rows to a quarantine folder), computes the five reports over the
 stored season tables (replacing exactly those report partitions), then
 writes a small log of what it wrote under the batch id.  Each release
 costs one gameweek of decoding, not a season.  Spark commits the stream position only after
@@ -23,6 +24,7 @@ from league_analytics.plans import backfill as B
 from league_analytics.plans.reports import DEFAULT_REPORTS
 from league_analytics.plans.season import StoredSeason
 from league_analytics.sources.landed import Landed, stream_landed
+from league_analytics.sources.validate import rejects
 from league_analytics.streaming.release import release_stream
 
 LOG_SCHEMA = "dataset string, period bigint, row_count bigint, batch_id bigint"
@@ -48,6 +50,10 @@ def refresh_batch(spark: SparkSession, data_dir: str, root: str, releases: DataF
     periods = sorted(int(r.period) for r in rows)
     landed = Landed.read(spark, data_dir)
     written = B.write_tables_fresh(landed, root, periods)
+    for source, df in (("squad_payloads", landed.squads), ("live_payloads", landed.live)):
+        rejects(df.where(F.col("period").isin(periods)), source).write.mode("overwrite").parquet(
+            os.path.join(root, "quarantine", source, f"batch_id={batch_id}")
+        )
     # Releases are consecutive from gameweek 1, so everything up to the
     # newest release is released.
     stored = StoredSeason(landed, B.tables_root(root), list(range(1, periods[-1] + 1)), persist=True)
