@@ -105,12 +105,19 @@ def team_totals(flagged: DataFrame) -> DataFrame:
     )
 
 
-def best_team_totals(season: Season) -> DataFrame:
-    return team_totals(select_best_eleven(season.manager_gameweek, season.released))
+def best_team_totals(
+    season: Season, quota: dict[int, int] = POSITION_QUOTA, flex_places: int = FLEX_PLACES
+) -> DataFrame:
+    return team_totals(select_best_eleven(season.manager_gameweek, season.released, quota, flex_places))
 
 
-def _points_on_bench(season: Season, gameweeks: list[int]) -> DataFrame:
-    totals = team_totals(select_best_eleven(season.manager_gameweek, gameweeks))
+def _points_on_bench(
+    season: Season,
+    gameweeks: list[int],
+    quota: dict[int, int] = POSITION_QUOTA,
+    flex_places: int = FLEX_PLACES,
+) -> DataFrame:
+    totals = team_totals(select_best_eleven(season.manager_gameweek, gameweeks, quota, flex_places))
     perf = season.performance.where(F.col("event").isin(gameweeks)).select(
         "manager_id", F.col("event").alias("period"), "points", "points_on_bench"
     )
@@ -132,10 +139,17 @@ def _points_on_bench(season: Season, gameweeks: list[int]) -> DataFrame:
     )
 
 
-def points_on_bench(season: Season, g: int | None = None) -> DataFrame:
+def points_on_bench(
+    season: Season,
+    g: int | None = None,
+    quota: dict[int, int] = POSITION_QUOTA,
+    flex_places: int = FLEX_PLACES,
+) -> DataFrame:
     """Best eleven and best captain in hindsight against the actual score
-    at ``g``, for every league member, highest actual score first."""
-    out = _points_on_bench(season, [season.default_gameweek(g)])
+    at ``g``, for every league member, highest actual score first.  The
+    formation rules (players per position, extra outfield places) are
+    parameters."""
+    out = _points_on_bench(season, [season.default_gameweek(g)], quota, flex_places)
     return out.orderBy(F.col("original_total").desc(), F.col("manager_id").asc())
 
 

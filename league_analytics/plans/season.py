@@ -23,13 +23,28 @@ from league_analytics.plans.storage import read_season
 from league_analytics.sources import dimensions as D
 from league_analytics.sources.landed import Landed
 from league_analytics.sources.squads import current_squad_rows
+from league_analytics.sources.validate import rejects
 
 
 class Season:
-    def __init__(self, landed: Landed, released: list[int] | None = None, persist: bool = False):
+    """``on_error`` decides what invalid squad landings in released
+    gameweeks do: ``"quarantine"`` (the default) leaves them out of the
+    tables, to be written to a quarantine table; ``"raise"`` fails the job
+    when there is any."""
+
+    def __init__(
+        self,
+        landed: Landed,
+        released: list[int] | None = None,
+        persist: bool = False,
+        on_error: str = "quarantine",
+    ):
+        if on_error not in ("quarantine", "raise"):
+            raise ValueError("on_error must be 'quarantine' or 'raise'")
         self.landed = landed
         self._released = released
         self._persist = persist
+        self.on_error = on_error
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, persist: bool = False) -> "Season":
@@ -59,6 +74,14 @@ class Season:
     @cached_property
     def current_squads(self) -> DataFrame:
         """Decoded current squads of released gameweeks."""
+        if self.on_error == "raise":
+            bad = rejects(self.landed.squads.where(F.col("period").isin(self.released)), "squad_payloads")
+            first = bad.first()
+            if first is not None:
+                raise ValueError(
+                    f"invalid squad landing (request {first.request_id}, manager {first.manager_id}, "
+                    f"gameweek {first.period}): {first.reason}"
+                )
         return self._keep(current_squad_rows(self.landed.squads, self.released))
 
     @cached_property

@@ -1,8 +1,10 @@
+import pytest
 from pyspark.sql import functions as F
 
-from builders import at, bootstrap_body, landed, live_body, page_body, squad_body, stats
+from builders import at, bootstrap_body, finished_polls, landed, live_body, page_body, squad_body, stats
 from league_analytics.functions.metrics import metric_status, metric_value
 from league_analytics.operators.payload_fields import extra_payload_fields
+from league_analytics.plans.season import Season
 from league_analytics.sources import dimensions as D
 from league_analytics.sources import squads as S
 from league_analytics.sources.validate import validate_payloads
@@ -108,3 +110,14 @@ def test_extra_payload_fields(spark):
         ("entry_history", "banked_transfers", "number"): (1, 12),
         ("stats", "minutes", "number"): (1, 3),
     }
+
+
+def test_strict_season_fails_on_invalid_squads(spark):
+    rows = [
+        (1, 10, 100, 1, 1, at(1), 200, squad_body(None, HISTORY, [(5, 1)])),
+        (2, 10, 101, 1, 1, at(1), 503, '"The game is being updated."'),
+    ]
+    ls = landed(spark, squads=rows, fixtures=finished_polls([1]))
+    assert Season(ls).performance.count() == 1
+    with pytest.raises(ValueError, match="wrong_shape"):
+        Season(ls, on_error="raise").performance.count()
