@@ -4,7 +4,8 @@ Three streams upsert into Parquet tables without any external table
 format:
 
 * squads: one gameweek-history row per (manager, gameweek), the landing
-  with the highest (snapshot_seq, request_id) wins;
+  with the highest (snapshot_seq, request_id) wins; stored in slices of
+  gameweek and manager bucket;
 * live statistics: one set of player rows per gameweek, replaced as a
   whole by a body with a higher snapshot_seq;
 * league members: one row per (league, manager), names replaced only by a
@@ -35,10 +36,16 @@ from league_analytics.sources.landed import stream_landed
 from league_analytics.sources.squads import HISTORY_FIELDS, with_validity
 from league_analytics.sources.validate import rejects
 
+# The keyed squad table is stored in slices of one gameweek and one of a
+# number of manager buckets (slice = gameweek * 100 + bucket, so at most
+# 100 buckets), and a micro-batch rewrites only the slices its managers
+# fall in.  More buckets make small batches cheaper and bulk loads write
+# more folders; size them so a slice holds a few million rows.
+SQUAD_BUCKETS = 4
 SQUAD_TABLE = (
     "manager_id bigint, chip string, "
     + ", ".join(f"{f} bigint" for f in HISTORY_FIELDS)
-    + ", snapshot_seq bigint, fetched_at timestamp, request_id bigint, period bigint"
+    + ", snapshot_seq bigint, fetched_at timestamp, request_id bigint, period bigint, slice bigint"
 )
 HISTORY_COLUMNS = ("manager_id", "period", "chip", *HISTORY_FIELDS, "snapshot_seq", "fetched_at")
 
@@ -109,7 +116,7 @@ def _run(stream: DataFrame, fn, checkpoint: str) -> None:
 # ------------------------------------------------------------------ squads
 
 
-def merge_squads(batch: DataFrame, root: str, batch_id: int) -> None:
+def merge_squads(batch: DataFrame, root: str, batch_id: int, buckets: int = SQUAD_BUCKETS) -> None:
     _quarantine(batch, "squad_payloads", root, batch_id)
     rows = with_validity(batch).where("valid").select(
         "manager_id",
@@ -120,12 +127,20 @@ def merge_squads(batch: DataFrame, root: str, batch_id: int) -> None:
         "fetched_at",
         "request_id",
     ).select("*", *[F.col(f"h.{f}").alias(f) for f in HISTORY_FIELDS]).drop("h")
-    merge_latest(rows, root, "squads", SQUAD_TABLE, ["manager_id", "period"], ["snapshot_seq", "request_id"], "period")
+    rows = rows.withColumn(
+        "slice", F.col("period") * 100 + F.pmod(F.xxhash64("manager_id"), F.lit(buckets))
+    )
+    merge_latest(rows, root, "squads", SQUAD_TABLE, ["manager_id", "period"], ["snapshot_seq", "request_id"], "slice")
 
 
-def run_squad_upsert_stream(spark: SparkSession, data_dir: str, root: str, checkpoint: str) -> None:
+def run_squad_upsert_stream(
+    spark: SparkSession, data_dir: str, root: str, checkpoint: str, buckets: int = SQUAD_BUCKETS
+) -> None:
+    """``buckets`` (at most 100) must stay the same for a given table."""
+    if not 1 <= buckets <= 100:
+        raise ValueError("buckets must be between 1 and 100")
     stream = stream_landed(spark, data_dir, "squad_payloads")
-    _run(stream, lambda df, batch_id: merge_squads(df, root, batch_id), checkpoint)
+    _run(stream, lambda df, batch_id: merge_squads(df, root, batch_id, buckets), checkpoint)
 
 
 def read_squads(spark: SparkSession, root: str) -> DataFrame:
