@@ -157,7 +157,7 @@ READY_GAMEWEEKS_SQL = _with("SELECT period FROM released")
 CURRENT_SQUADS_SQL = _with(
     """
 , landings AS (SELECT manager_id, period, count(*) AS landings FROM squad_payloads GROUP BY ALL)
-SELECT c.manager_id, c.period, c.request_id, c.snapshot_seq, c.fetched_at, l.landings
+SELECT c.manager_id, c.period, c.request_id, c.snapshot_seq, timezone('UTC', c.fetched_at) AS fetched_at, l.landings
 FROM current_squads c JOIN landings l USING (manager_id, period)
 """
 )
@@ -440,7 +440,7 @@ SELECT manager_id, period,
                   "event_transfers_cost", "points_on_bench", "banked_transfers")
     )
     + """,
-       snapshot_seq, fetched_at
+       snapshot_seq, timezone('UTC', fetched_at) AS fetched_at
 FROM current_squads
 """
 )
@@ -457,7 +457,7 @@ matches AS (
   FROM latest_polls
 )
 SELECT period, x.id AS match_id, x.team_h AS team_h, x.team_a AS team_a,
-       CAST(TRY_CAST(x.kickoff_time AS TIMESTAMPTZ) AS TIMESTAMP) AS kickoff_time,
+       timezone('UTC', TRY_CAST(x.kickoff_time AS TIMESTAMPTZ)) AS kickoff_time,
        x.started AS started, x.finished AS finished, snapshot_seq
 FROM matches, unnest(CASE WHEN len(m) = 0 THEN [NULL] ELSE m END) AS u(x)
 """
@@ -542,7 +542,7 @@ snap_clubs AS (
 )
 SELECT s.snapshot_seq, p.id AS id, p.first_name AS first_name, p.second_name AS second_name,
        p.first_name || ' ' || p.second_name AS full_name, p.team AS team_id, c.team_name,
-       p.element_type AS position, s.fetched_at
+       p.element_type AS position, timezone('UTC', s.fetched_at) AS fetched_at
 FROM snap_people s LEFT JOIN snap_clubs c ON c.snapshot_seq = s.snapshot_seq AND c.team_id = s.p.team
 """
 )
