@@ -121,3 +121,10 @@ def test_strict_season_fails_on_invalid_squads(spark):
     assert Season(ls).performance.count() == 1
     with pytest.raises(ValueError, match="wrong_shape"):
         Season(ls, on_error="raise").performance.count()
+
+
+def test_extra_fields_report_every_json_type(spark):
+    history = dict(HISTORY, note="x", flag=True, extra={"a": 1}, list=[1, 2], ratio=1.5)
+    squads = [(1, 10, 100, 1, 1, at(1), 200, squad_body(None, history, []))]
+    got = {(r.field, r.json_type) for r in extra_payload_fields(landed(spark, squads=squads)).collect()}
+    assert got == {("note", "string"), ("flag", "boolean"), ("extra", "object"), ("list", "array"), ("ratio", "number")}
