@@ -26,13 +26,16 @@ SALT_BUCKETS = 32
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
 
-    The frame is persisted so the counting job's work is reused by the
-    join that follows.
+    The frame is persisted (unless it already is) so the counting job's
+    work is reused by the join that follows.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    level = df.storageLevel
+    cached = level.useMemory or level.useDisk
+    kept = df if cached else df.persist(StorageLevel.MEMORY_AND_DISK)
     if kept.count() <= max_rows:
         return F.broadcast(kept)
-    kept.unpersist()
+    if not cached:
+        kept.unpersist()
     return df
 
 
