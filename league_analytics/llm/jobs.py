@@ -12,11 +12,14 @@ from league_analytics.llm import (
     byte_bpe,
     decontamination,
     near_duplicates,
+    personal_data,
+    quality,
     redaction,
     secret_scan,
     token_counts,
     url_filters,
     vector_search,
+    word_language,
 )
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -101,3 +104,33 @@ def secret_scan_job(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document, by kind and place."""
     found = secret_scan.secrets(_read(spark, folder, "documents"))
     return found.select("doc_id", *_counted("findings", ["assign", "access", "hex"]))
+
+
+def _in_fold(folds: int, fold: int) -> Column:
+    """Whether a document belongs to one of several equal folds."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def word_language_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The main language of every document, learned from three quarters of
+    those whose language is known."""
+    docs, held_out = _read(spark, folder, "documents"), _in_fold(4, 2)
+    return word_language.languages(docs, docs.where(~held_out)).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "shares")
+
+
+# Score from which a document is worth keeping.
+QUALITY_FROM = 0.3
+
+
+def quality_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned from four fifths of the
+    labels."""
+    held_out = _in_fold(5, 0)
+    scored = quality.quality_scores(_read(spark, folder, "documents"), _read(spark, folder, "labels").where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= QUALITY_FROM).cast("int").alias("predicted"))
+
+
+def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document, by kind and place."""
+    found = personal_data.personal_data(_read(spark, folder, "documents"))
+    return found.select("doc_id", *_counted("findings", ["email", "ip", "card", "phone"]))

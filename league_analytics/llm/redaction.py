@@ -11,19 +11,21 @@ from pyspark.sql import functions as F
 
 
 class Kind(NamedTuple):
-    """A kind of span: what it looks like, and which finds to drop."""
+    """A kind of span and the function that finds where its spans start and
+    stop: the leftmost ones, which do not overlap."""
 
     name: str
-    pattern: re.Pattern
-    holds: Callable[[re.Match], bool] = lambda found: True
+    find: Callable[[str], Iterator[tuple[int, int]]]
 
 
-def spans_of(kinds: list[Kind], text: str) -> Iterator[dict]:
-    """The leftmost spans of each kind, which do not overlap within it."""
-    for kind in kinds:
-        for found in kind.pattern.finditer(text):
-            if kind.holds(found):
-                yield {"kind": kind.name, "start": found.start(), "stop": found.end()}
+def pattern(expression: str, holds: Callable[[re.Match], bool] = lambda found: True, flags: int = 0) -> Callable[[str], Iterator[tuple[int, int]]]:
+    """Finds the matches of a regular expression that hold."""
+    compiled = re.compile(expression, flags)
+    return lambda text: (found.span() for found in compiled.finditer(text) if holds(found))
+
+
+def spans_of(kinds: list[Kind], text: str) -> list[dict]:
+    return [{"kind": kind.name, "start": start, "stop": stop} for kind in kinds for start, stop in kind.find(text)]
 
 
 SPANS = "array<struct<kind: string, start: int, stop: int>>"

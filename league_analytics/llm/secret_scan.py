@@ -14,11 +14,11 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from league_analytics.llm.batches import by_bytes, texts
-from league_analytics.llm.redaction import SPANS, Kind, ordered, spans_of
+from league_analytics.llm.redaction import SPANS, Kind, ordered, pattern, spans_of
 from league_analytics.llm.stored import held_if_small, stored
 from league_analytics.operators.joins import salted_join
 from league_analytics.plans.workspace import fresh_dir
@@ -27,18 +27,19 @@ _ASSIGNED = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?(
 
 # Every rule with its version, which must rise when the rule changes.
 RULES = [
-    (Kind("assign", re.compile(_ASSIGNED, re.ASCII | re.IGNORECASE), lambda found: len(found[2]) >= 6), 1),
-    (Kind("access", re.compile(r"AKIA[A-Z0-9]+"), lambda found: len(found[0]) >= 20), 1),
-    (Kind("hex", re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")), 1),
-    (Kind("private", re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]+-----END [A-Z ]*PRIVATE KEY-----")), 1),
-    (Kind("web_token", re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}")), 1),
+    (Kind("assign", pattern(_ASSIGNED, lambda found: len(found[2]) >= 6, re.ASCII | re.IGNORECASE)), 1),
+    (Kind("access", pattern(r"AKIA[A-Z0-9]+", lambda found: len(found[0]) >= 20)), 1),
+    (Kind("hex", pattern(r"(?<![0-9a-f])[0-9a-f]{24,}")), 1),
+    (Kind("private_key", pattern(r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----[^-]+-----END [A-Z ]{0,40}PRIVATE KEY-----")), 1),
+    (Kind("web_token", pattern(r"(?<![\w-])eyJ[\w-]{8,}\.[\w-]{8,}\.[\w-]{8,}", flags=re.ASCII)), 1),
 ]
 KINDS = [kind.name for kind, _ in RULES]
 
 
 def secrets(versions: DataFrame, ledger: str | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key`` and ``findings`` (kind, start and stop in code points, in
-    order) of every row of ``versions``; a key may have many versions.
+    """``key``, ``blob`` (the digest of the content) and ``findings`` (kind,
+    start and stop in code points, in order) of every row of ``versions``;
+    a key may have many versions.
 
     ``ledger`` is a folder that later runs pass again, one run at a time;
     without it the run starts a ledger of its own.  A null text counts as
@@ -46,7 +47,7 @@ def secrets(versions: DataFrame, ledger: str | None = None, key: str = "doc_id",
     """
     spark = versions.sparkSession
     rows = versions.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
-    rows = rows.withColumn("blob", F.unhex(F.sha2(F.col("text").cast("binary"), 256))).withColumn("row", F.xxhash64("key", "blob"))
+    rows = rows.withColumn("blob", blob_of(F.col("text"))).withColumn("row", F.xxhash64("key", "blob"))
     paths = stored(rows.select("key", "blob", "row"), "paths")
 
     seen = _read(spark, ledger) if ledger else None
@@ -64,6 +65,11 @@ def secrets(versions: DataFrame, ledger: str | None = None, key: str = "doc_id",
     return _at_all_paths(paths, _read(spark, ledger)).withColumnRenamed("key", key)
 
 
+def blob_of(text: Column) -> Column:
+    """The digest by which the ledger knows a content."""
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256))
+
+
 _LEDGER = f"blob binary, rules array<string>, findings {SPANS}"
 
 
@@ -91,7 +97,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for text, missing in zip(texts(part), part.column("missing").to_pylist(), strict=True):
                 run = [at for at in range(len(RULES)) if missing >> at & 1]
                 rules.append([names[at] for at in run])
-                findings.append(list(spans_of([RULES[at][0] for at in run], text)))
+                findings.append(spans_of([RULES[at][0] for at in run], text))
             yield pa.RecordBatch.from_arrays(
                 [part.column("blob"), pa.array(rules, pa.list_(pa.string())), pa.array(findings, spans)], ["blob", "rules", "findings"]
             )
@@ -104,4 +110,4 @@ def _at_all_paths(paths: DataFrame, ledger: DataFrame) -> DataFrame:
     found = ledger.where(F.size("findings") > 0).select("blob", present.alias("findings"))
     found = found.groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_list("findings"))).alias("findings"))
     joined = salted_join(paths, found, ["blob"], F.col("row"), "left")
-    return joined.select("key", ordered(F.coalesce("findings", F.array().cast(SPANS)), KINDS).alias("findings"))
+    return joined.select("key", "blob", ordered(F.coalesce("findings", F.array().cast(SPANS)), KINDS).alias("findings"))
