@@ -23,11 +23,13 @@ from league_analytics.llm.batches import by_bytes, texts
 from league_analytics.llm.samples import sample_by_label
 
 # Texts of each language that the model learns from, and stretches of each.
-SAMPLE_PER_LANGUAGE, STRETCHES_PER_TEXT = 500, 4
+SAMPLE_PER_LANGUAGE, STRETCHES_PER_TEXT = 400, 3
 STRETCH = 32
 # Hashed features of words.
 FEATURES = 1 << 16
 ROUNDS = 25
+# UTF-8 bytes of text whose features lie in memory together.
+SLICE_BYTES = 1 << 20
 
 UNDETERMINED = "und"
 
@@ -95,42 +97,39 @@ class Model(NamedTuple):
         alone never show a switch.
         """
         languages = sorted({language for _, language in labelled})
-        found = word_features([text for text, _ in labelled])
         random = np.random.default_rng(5)
-        starts = np.concatenate([[0], np.cumsum(found.words)])
-        rows, truth = [], []
-        for at, (_, language) in enumerate(labelled):
-            for _ in range(min(STRETCHES_PER_TEXT, -(-int(found.words[at]) // STRETCH))):
-                first = starts[at] + random.integers(0, max(1, found.words[at] - STRETCH + 1))
-                rows.append(np.arange(first, min(first + STRETCH, starts[at + 1])))
-                truth.append(np.full(len(rows[-1]), languages.index(language)))
-        if not rows:
+        stretches = []
+        for text, language in labelled:
+            words = text.encode().translate(_TO_WORDS).split()
+            for _ in range(min(STRETCHES_PER_TEXT, -(-len(words) // STRETCH))):
+                first = random.integers(0, max(1, len(words) - STRETCH + 1))
+                stretches.append([(word, languages.index(language)) for word in words[first : first + STRETCH]])
+        if not stretches:
             return None
-        mixed = random.permutation(len(rows))
-        for one, other in zip(mixed[: len(rows) // 4], mixed[len(rows) // 4 : len(rows) // 2], strict=False):
-            rows[one], rows[other] = (np.concatenate([rows[a][: len(rows[a]) // 2], rows[b][len(rows[b]) // 2 :]]) for a, b in ((one, other), (other, one)))
-            truth[one], truth[other] = (np.concatenate([truth[a][: len(truth[a]) // 2], truth[b][len(truth[b]) // 2 :]]) for a, b in ((one, other), (other, one)))
-
-        words, right = np.concatenate(rows), np.concatenate(truth)
-        ends = np.append(found.starts[1:], len(found.codes))
-        sizes = (ends - found.starts)[words]
-        codes = found.codes[np.repeat(found.starts[words] - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes) + np.arange(sizes.sum())]
-        firsts, owner = np.concatenate([[0], np.cumsum(sizes)[:-1]]), np.repeat(np.arange(len(words)), sizes)
-        lengths = np.array([len(row) for row in rows])
+        random.shuffle(stretches)
+        half = len(stretches) // 2
+        for at in range(0, half - 1, 2):
+            one, other = stretches[at : at + 2]
+            stretches[at : at + 2] = one[: len(one) // 2] + other[len(other) // 2 :], other[: len(other) // 2] + one[len(one) // 2 :]
+        stretches = [stretch for stretch in stretches if stretch]
+
+        codes, firsts, lengths = word_features([b" ".join(word for word, _ in stretch).decode() for stretch in stretches])
+        right = np.array([language for stretch in stretches for _, language in stretch])
+        owner = np.repeat(np.arange(len(right)), np.diff(firsts, append=len(codes)))
         model = cls(languages, np.zeros((FEATURES, len(languages)), np.float32), np.zeros((len(languages), len(languages))))
         wanted = np.eye(len(languages))[right]
-        switches = np.ones(len(words) - 1, bool)
+        switches = np.ones(len(right) - 1, bool)
         switches[np.cumsum(lengths)[:-1] - 1] = False
         seen = np.zeros_like(model.transitions)
         np.add.at(seen, (right[:-1][switches], right[1:][switches]), 1)
         squares, turns = np.full(model.weights.shape, 1e-3), np.full(seen.shape, 1e-3)
         for _ in range(ROUNDS):
             chances, pairs = model.marginals(np.add.reduceat(model.weights[codes], firsts), lengths)
-            missed = (wanted - chances)[owner]
-            slope = np.stack([np.bincount(codes, missed[:, one], FEATURES) for one in range(len(languages))], axis=1) / len(words) - 1e-6 * model.weights
-            squares += slope**2 * len(words)
-            model.weights[:] += 0.5 * slope * len(words) ** 0.5 / np.sqrt(squares)
-            slope = (seen - pairs) / len(words)
+            missed = wanted - chances
+            slope = np.stack([np.bincount(codes, one[owner], FEATURES) for one in missed.T], axis=1) / len(right) - 1e-6 * model.weights
+            squares += slope**2 * len(right)
+            model.weights[:] += 0.5 * slope * len(right) ** 0.5 / np.sqrt(squares)
+            slope = (seen - pairs) / len(right)
             turns += slope**2
             model.transitions[:] += 0.3 * slope / np.sqrt(turns)
         return model
@@ -202,7 +201,7 @@ def languages(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", text: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in by_bytes(batch, "text"):
+            for part in by_bytes(batch, "text", SLICE_BYTES):
                 read = texts(part)
                 shares = model.shares(read) if model else np.zeros((len(read), 1))
                 named = np.array([bool(model) and any(map(str.isalpha, text)) for text in read], bool)
