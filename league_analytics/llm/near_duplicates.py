@@ -10,8 +10,8 @@ Equal coordinates in a band bring documents together as candidates, and a
 link counts only when the full shingle sets confirm it.  Groups of any
 size are linked without listing all their pairs: documents with one
 shingle set are one text from the start, each bucket is first compared
-with one of its members, and then only members that this left unconnected
-are compared with the rest.
+with its most central member, and only members that this left unconnected
+are then compared with the others, in blocks.
 """
 
 from __future__ import annotations
@@ -20,12 +20,14 @@ import functools
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from league_analytics.llm.batches import by_bytes, texts
+from league_analytics.llm.blocks import in_blocks
 from league_analytics.llm.components import connected_components
 from league_analytics.llm.shingles import shingle_set
 from league_analytics.llm.stored import held_if_small, stored
@@ -37,6 +39,8 @@ BANDS, BAND_ROWS = 48, 6
 COORDINATES = BANDS * BAND_ROWS
 # Places on the ring; a power of two.
 RING = 1 << 20
+# Members of a bucket that meet others in one task.
+BLOCK_ROWS = 2_048
 # Shingles whose windows are reduced at once.
 _BLOCK = 1024
 
@@ -88,35 +92,66 @@ def _components(classes: DataFrame, rows: DataFrame, shingle_words: int, percent
         banded.groupBy("bucket").agg(F.min("key").alias("first"), F.max("key").alias("last"), F.count("*").alias("members")).where("members > 1"),
         "buckets",
     )
-    crowded = stored(banded.join(buckets.where("members > 2").select("bucket", "first"), "bucket"), "crowded")
+    crowded = stored(banded.join(buckets.where("members > 2").select("bucket", "members"), "bucket"), "crowded")
+
+    # The member that shares most buckets with others is the likeliest to be
+    # the text that the others were copied from.
+    central = crowded.join(crowded.groupBy("key").agg(F.sum("members").alias("met")), "key")
+    hubs = central.groupBy("bucket").agg(F.max_by("key", F.struct("met", -F.col("key"))).alias("hub"))
+    crowded = stored(crowded.join(hubs, "bucket").select("bucket", "key", "hub"), "crowded")
 
     star = buckets.where("members = 2").select(F.col("first").alias("a"), F.col("last").alias("b"))
-    star = star.union(crowded.where("key != first").select(F.col("first").alias("a"), F.col("key").alias("b"))).distinct()
+    star = star.union(crowded.where("key != hub").select(F.least("hub", "key").alias("a"), F.greatest("hub", "key").alias("b"))).distinct()
     star = star.join(_renamed(about, "a"), "a").join(_renamed(about, "b"), "b").where(_may_link(percent)).select("a", "b")
     links = _confirmed(star, rows, shingle_words, percent)
     found = connected_components(links)
 
     # Buckets whose members are not all connected yet.
     placed = crowded.join(found.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    main = placed.groupBy("bucket").agg(F.min_by("component", "key").alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = stored(
-        placed.where("key != first").join(main.where("low != high").select("bucket", "main"), "bucket").join(about, "key"), "unconnected"
-    )
-    apart = _renamed(placed.where("component != main"), "a", "key", "n_shingles", "bits", "component")
-    others = _renamed(placed, "b", "key", "n_shingles", "bits", "component", "main")
-    rest = apart.join(others, "bucket").where(
-        (F.col("a_component") != F.col("b_component")) & ((F.col("b_component") == F.col("b_main")) | (F.col("a") < F.col("b"))) & _may_link(percent)
+    split = placed.groupBy("bucket").agg(
+        F.max(F.when(F.col("key") == F.col("hub"), F.col("component"))).alias("main"), F.min("component").alias("low"), F.max("component").alias("high")
     )
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = _confirmed(rest, rows, shingle_words, percent)
+    placed = stored(placed.join(split.where("low != high"), "bucket").select("bucket", "key", "component", "main"), "unconnected")
+    more = _links_within(placed, rows, shingle_words, percent)
     return found if more.isEmpty() else connected_components(links.union(more))
 
 
-def _renamed(frame: DataFrame, end: str, *columns: str) -> DataFrame:
+def _links_within(placed: DataFrame, rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links between the members of a bucket that are outside its main
+    component and all other members, one for each component they reach."""
+    keys = stored(placed.select("key").distinct(), "placed")
+    placed = placed.join(rows.join(held_if_small(keys), "key", "left_semi"), "key")
+    apart, others = placed.where("component != main").drop("main"), placed.drop("main")
+    together = ["bucket", "left_block", "right_block"]
+    apart, others = in_blocks(apart, others, "bucket", "key", BLOCK_ROWS)
+
+    def compare(apart: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        links = []
+        sets = [shingle_set(text, shingle_words) for text in others["text"]]
+        sizes = np.array([len(one) for one in sets])
+        if len(apart) and len(others):
+            # The members that hold each shingle, listed by shingle.
+            listed = np.concatenate(sets)
+            order = np.argsort(listed, kind="stable")
+            listed, holders = listed[order], np.repeat(np.arange(len(sets)), sizes)[order]
+            keys, components = others["key"].to_numpy(), others["component"].to_numpy()
+            for key, component, text in zip(apart["key"], apart["component"], apart["text"], strict=True):
+                own = shingle_set(text, shingle_words)
+                start, stop = np.searchsorted(listed, own), np.searchsorted(listed, own, side="right")
+                held = np.concatenate([holders[a:b] for a, b in zip(start, stop, strict=True)])
+                shared = np.bincount(held, minlength=len(sets))
+                near = np.flatnonzero((100 * shared >= percent * (sizes + len(own) - shared)) & (components != component))
+                _, at = np.unique(components[near], return_index=True)
+                links += ((min(key, other), max(key, other)) for other in keys[near[at]])
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    found = apart.groupBy(together).cogroup(others.groupBy(together)).applyInPandas(compare, "a long, b long")
+    return stored(found.distinct(), "links_within")
+
+
+def _renamed(frame: DataFrame, end: str) -> DataFrame:
     """Columns of one end of a pair: the key as ``end``, others prefixed."""
-    columns = columns or tuple(frame.columns)
-    other = [F.col(name).alias(end if name == "key" else f"{end}_{name}") for name in columns]
-    return frame.select(*(["bucket"] if "bucket" in frame.columns else []), *other)
+    return frame.select(*(F.col(name).alias(end if name == "key" else f"{end}_{name}") for name in frame.columns))
 
 
 def _may_link(percent: int) -> Column:
