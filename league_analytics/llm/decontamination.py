@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from league_analytics.llm.batches import by_bytes, texts
+from league_analytics.llm.stored import stored
 
 # Consecutive words that make a match.
 WINDOW = 13
@@ -57,11 +58,14 @@ def benchmark_matches(
     Null texts and texts without words have no words and no matches;
     items without words are never found.  Repeated rows stay.
     """
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    rows = docs.select(F.col(key).alias("key"), F.lit(0).cast("long").alias("row"), F.col(text).alias("text"))
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).head()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     schema = f"key {rows.schema['key'].dataType.simpleString()}, row long, n_words long, matches {_MATCHES}"
+    if blocks > 1:
+        # Every block answers for every row; stored numbers tell which is which.
+        rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "numbered")
     answers = []
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
@@ -69,7 +73,6 @@ def benchmark_matches(
         answers.append(rows.mapInArrow(_search(phrases, slop), schema))
     found = answers[0]
     if blocks > 1:
-        # Every block answers for every row; ``row`` tells repeated rows apart.
         for answer in answers[1:]:
             found = found.union(answer)
         found = found.groupBy("key", "row").agg(F.first("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches"))
@@ -181,21 +184,17 @@ def _search(phrases: Phrases, slop: int):
     kind = pa.list_(pa.struct({"item_id": pa.string(), "exact": pa.bool_(), "start": pa.int32(), "stop": pa.int32()}))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for part in by_bytes(batch, "text"):
                 shard = Shard([words(text) for text in texts(part)], phrases.numbers, gap=2 * slop + 1)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("key"),
-                        pa.array(np.arange(row, row + part.num_rows)),
+                        part.column("row"),
                         pa.array(shard.lengths, pa.int64()),
                         pa.array(shard.matches(phrases, slop), kind),
                     ],
                     ["key", "row", "n_words", "matches"],
                 )
-                row += part.num_rows
 
     return run
