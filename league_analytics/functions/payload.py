@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 NOT_JSON = "not_json"
 WRONG_SHAPE = "wrong_shape"
 
+_STRICT = {"allowSingleQuotes": "false"}
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -28,26 +30,33 @@ def _col(c: str | Column) -> Column:
 def decode(body: str | Column, schema: str) -> Column:
     """Body text to a typed value; fields that are absent or of another
     type come back NULL."""
-    return F.from_json(_col(body), schema)
+    return F.from_json(_col(body), schema, _STRICT)
+
+
+def is_one_value(body: str | Column) -> Column:
+    """Whether nothing follows the first JSON value: as the first element
+    of an array, it leaves room for exactly one more."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), _col(body), F.lit(",0]"))) == 2, F.lit(False))
 
 
 def is_object(body: str | Column) -> Column:
-    return F.json_object_keys(_col(body)).isNotNull()
+    return F.json_object_keys(_col(body)).isNotNull() & is_one_value(body)
 
 
 def has_top_key(body: str | Column, key: str) -> Column:
     """True when the body is an object holding ``key`` (even as null)."""
-    return F.coalesce(F.array_contains(F.json_object_keys(_col(body)), key), F.lit(False))
+    return F.coalesce(F.array_contains(F.json_object_keys(_col(body)), key), F.lit(False)) & is_one_value(body)
 
 
 def is_array(body: str | Column) -> Column:
-    return F.json_array_length(_col(body)).isNotNull()
+    return F.from_json(_col(body), "array<string>", _STRICT).isNotNull() & is_one_value(body)
 
 
 def reject_reason(body: str | Column) -> Column:
     """Why a body that failed its shape check was rejected: 'not_json'
     when it does not parse at all, else 'wrong_shape'."""
-    return F.when(F.try_parse_json(_col(body)).isNull(), F.lit(NOT_JSON)).otherwise(F.lit(WRONG_SHAPE))
+    parses = F.try_parse_json(_col(body)).isNotNull() & is_one_value(body)
+    return F.when(~parses, F.lit(NOT_JSON)).otherwise(F.lit(WRONG_SHAPE))
 
 
 # ------------------------------------------------------ VARIANT helpers

@@ -10,9 +10,11 @@ gameweek.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from league_analytics.operators import (
     best_lineup,
+    captaincy,
     chips,
     coverage,
     lineup,
@@ -22,13 +24,13 @@ from league_analytics.operators import (
     release,
     standings,
 )
-from league_analytics.plans import backfill, reports
+from league_analytics.plans import backfill, reports, storage
 from league_analytics.plans.season import Season
 from league_analytics.plans.workspace import fresh_dir
 from league_analytics.sources import dimensions as D
 from league_analytics.sources import squads as S
 from league_analytics.sources.landed import Landed
-from league_analytics.sources.validate import validate_payloads
+from league_analytics.sources.validate import rejects, validate_payloads
 from league_analytics.streaming import refresh, upserts
 from league_analytics.streaming import release as release_streams
 
@@ -37,6 +39,26 @@ def _season(spark: SparkSession, data_dir: str) -> Season:
     return Season.read(spark, data_dir)
 
 
+def _written(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A season table, written by gameweek and read back; squads that could
+    not be read go to a quarantine table with a reason."""
+    season, root = _season(spark, data_dir), fresh_dir(spark, name)
+    table = backfill.season_tables(season)[name]
+    storage.write_periods(table, backfill.tables_root(root), name, season.released, backfill.TABLES[name])
+    if name != "player_gameweek":
+        storage.write_snapshot(rejects(season.landed.squads, "squad_payloads"), f"{root}/quarantine")
+    return storage.read_season(spark, backfill.tables_root(root), name, backfill.TABLES[name]).select(*table.columns)
+
+
+def _published(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A report at the last released gameweek, as published under it."""
+    season, root = _season(spark, data_dir), fresh_dir(spark, name)
+    g = season.default_gameweek(None)
+    report = reports.REPORTS[name].at(season, g)
+    reports.publish_report(report, root, name, g)
+    return reports.read_report(spark, root, name).where(F.col("period") == g).select(*report.columns)
+
+
 # ----------------------------------------------------------------- sources
 
 
@@ -87,12 +109,16 @@ def manager_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed rows whose bodies are not the expected JSON, with a reason."""
-    return validate_payloads(Landed.read(spark, data_dir))
+    path = fresh_dir(spark, "quarantine")
+    storage.write_snapshot(validate_payloads(Landed.read(spark, data_dir)), path)
+    return spark.read.parquet(path)
 
 
 def parse_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every metric text of the current statistics parses."""
-    return payload_fields.parse_metrics(Landed.read(spark, data_dir))
+    parsed = payload_fields.parse_metrics(Landed.read(spark, data_dir))
+    storage.write_snapshot(parsed.where("status = 'invalid'"), fresh_dir(spark, "quarantine"))
+    return parsed
 
 
 def extra_payload_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,17 +144,17 @@ def ready_gameweeks_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_gameweek_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed statistics of every player in every released gameweek."""
-    return _season(spark, data_dir).player_gameweek
+    return _written(spark, data_dir, "player_gameweek")
 
 
 def manager_gameweek_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pick of every released gameweek with statistics and weighted points."""
-    return _season(spark, data_dir).manager_gameweek
+    return _written(spark, data_dir, "manager_gameweek")
 
 
 def manager_gameweek_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per manager and released gameweek: score, chip, totals and costs."""
-    return _season(spark, data_dir).performance
+    return _written(spark, data_dir, "manager_gameweek_performance")
 
 
 def captain_picks_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +170,7 @@ def captain_picks_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manager_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """League tables at the last released gameweek."""
-    return standings.manager_rank(_season(spark, data_dir))
+    return _published(spark, data_dir, "manager_rank")
 
 
 def manager_rank_season_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +185,7 @@ def approx_rank_percentiles_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def chip_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chips played at the last released gameweek and their shares per league."""
-    return chips.chip_usage(_season(spark, data_dir))
+    return _published(spark, data_dir, "chip_usage")
 
 
 def chip_usage_season_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +205,7 @@ def chip_share_by_chip_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lineup changes at the last released gameweek, per league member."""
-    return lineup.transfers(_season(spark, data_dir))
+    return _published(spark, data_dir, "transfers")
 
 
 def transfers_season_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +230,7 @@ def players_out_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def points_on_bench_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best eleven and captain in hindsight against the actual score, at the last released gameweek."""
-    return best_lineup.points_on_bench(_season(spark, data_dir))
+    return _published(spark, data_dir, "points_on_bench")
 
 
 def points_on_bench_season_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,7 +250,7 @@ def best_team_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten season-to-date league records at the last released gameweek."""
-    return records.summary_stats(_season(spark, data_dir))
+    return _published(spark, data_dir, "summary_stats")
 
 
 def summary_stats_season_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,6 +313,24 @@ def player_ownership_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ownership.player_ownership(_season(spark, data_dir))
 
 
+def captain_outcomes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's captain against the best choice of their own squad and
+    the league's favourite."""
+    return captaincy.captain_outcomes(_season(spark, data_dir))
+
+
+def value_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Squad value and bank through the season, ranked within each league."""
+    return standings.value_history(_season(spark, data_dir))
+
+
+def declared_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A report declared as SQL, published at the last released gameweek."""
+    season, root, report = _season(spark, data_dir), fresh_dir(spark, "declared"), reports.DREAMTEAM_PICKS
+    reports.run_reports(season, root, names=[], declared=[report])
+    return storage.read_partition(spark, reports.reports_root(root), report.name, season.last_released, report.schema)
+
+
 # ---------------------------------------------------------------- coverage
 
 

@@ -1,44 +1,21 @@
-"""Join strategies for the two hazards of league data.
+"""Joins whose keys may be heavily skewed.
 
-* Dimension tables (players, clubs, a gameweek's player statistics) come
-  from a fixed number of bodies, so they are broadcast, but only after
-  their row count is checked; beyond the bound the ordinary shuffle join
-  is used.
-* League totals are joined back to member rows keyed by league, and one
-  public league can hold a large share of all members.  Such joins salt
-  the member side over a fixed number of buckets and replicate the
-  (small, per-league) totals once per bucket, so a hot league is spread
-  over many tasks instead of one.
+League totals are joined back to member rows keyed by league, and one
+public league can hold a large share of all members.  Such joins salt the
+member side over a fixed number of buckets and replicate the (small,
+per-league) totals once per bucket, so a hot league is spread over many
+tasks instead of one.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped to every task.
-BROADCAST_MAX_ROWS = 2_000_000
 # Buckets a hot league key is spread over in salted joins.
 SALT_BUCKETS = 32
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
-
-    The frame is persisted (unless it already is) so the counting job's
-    work is reused by the join that follows.
-    """
-    level = df.storageLevel
-    cached = level.useMemory or level.useDisk
-    kept = df if cached else df.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.count() <= max_rows:
-        return F.broadcast(kept)
-    if not cached:
-        kept.unpersist()
-    return df
-
-
 def salted_join(
     big: DataFrame,
     small: DataFrame,

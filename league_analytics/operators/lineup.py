@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from league_analytics.functions.text import sorted_name_list
-from league_analytics.operators.joins import bounded_broadcast
 from league_analytics.plans.season import Season
 
 
@@ -86,9 +85,7 @@ def lineup_diff(season: Season) -> DataFrame:
 
 def _points_then(pg: DataFrame) -> DataFrame:
     """Per gameweek and player, the points in ``pg`` (summed over repeats)."""
-    return bounded_broadcast(
-        pg.groupBy("gameweek", "id").agg(F.sum("total_points").alias("points_then"))
-    ).withColumnRenamed("gameweek", "period")
+    return pg.groupBy(F.col("gameweek").alias("period"), "id").agg(F.sum("total_points").alias("points_then"))
 
 
 def change_summary(changes: DataFrame, pg: DataFrame) -> DataFrame:

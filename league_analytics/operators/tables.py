@@ -8,8 +8,8 @@
   squad.
 
 Squads are the large, growing input; statistics and the player list are
-fixed-size, so the pick table is built with a broadcast hash join against
-a size-checked ``player_gameweek`` and keeps the squads' partitioning.
+fixed-size, so adaptive execution joins them by broadcast once it has seen
+their size, and the pick table keeps the squads' partitioning.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from league_analytics.functions.metrics import METRICS, metric_value
-from league_analytics.operators.joins import bounded_broadcast
 from league_analytics.sources import dimensions as D
 from league_analytics.sources.squads import current_squad_rows
 
@@ -94,8 +93,8 @@ def player_gameweek(live: DataFrame, bootstrap: DataFrame, periods: Iterable[int
     )
     clubs = D.teams_of(snapshot).select("team_id", "team_name")
     return (
-        stats.join(F.broadcast(people), "id", "left")
-        .join(F.broadcast(clubs), "team_id", "left")
+        stats.join(people, "id", "left")
+        .join(clubs, "team_id", "left")
         .select(*PLAYER_GAMEWEEK_COLUMNS, F.col("gameweek").alias("period"))
     )
 
@@ -108,9 +107,8 @@ def manager_gameweek_from(current: DataFrame, pg: DataFrame) -> DataFrame:
         F.col("p.element").alias("id"),
         F.col("p.multiplier").alias("multiplier"),
     )
-    stats = bounded_broadcast(pg)
     other = [c for c in PLAYER_GAMEWEEK_COLUMNS if c != "id"]
-    return picks.join(stats, ["period", "id"], "left").select(
+    return picks.join(pg, ["period", "id"], "left").select(
         "manager_id",
         "id",
         "multiplier",

@@ -1,8 +1,7 @@
 """Writing tables and reports for released gameweeks.
 
-``refresh_gameweeks`` writes the three tables and five reports for a set
-of gameweeks; ``backfill`` also rewrites every later report a change can
-reach (lineup changes look one gameweek back, records accumulate over the
+``write_current`` writes tables and reports for planned gameweeks;
+``backfill`` plans every later report that a change can reach (lineup changes look one gameweek back, records accumulate over the
 season).  Each dataset is written with one job covering all its target
 gameweeks; untouched gameweeks keep their files as they were.
 """
@@ -43,14 +42,17 @@ def write_tables_fresh(landed: Landed, root: str, gameweeks: list[int]) -> list[
         fresh.unpersist()
 
 
-def write_tables(season: Season, root: str, gameweeks: list[int]) -> list[tuple[str, int, int]]:
-    frames = {
+def season_tables(season: Season) -> dict[str, DataFrame]:
+    return {
         "player_gameweek": season.player_gameweek,
         "manager_gameweek": season.manager_gameweek,
         "manager_gameweek_performance": season.performance,
     }
+
+
+def write_tables(season: Season, root: str, gameweeks: list[int]) -> list[tuple[str, int, int]]:
     out = []
-    for name, df in frames.items():
+    for name, df in season_tables(season).items():
         counts = storage.write_periods(df, tables_root(root), name, gameweeks, TABLES[name])
         out += [(name, p, n) for p, n in counts.items()]
     return out
@@ -75,12 +77,28 @@ def write_quarantine(season: Season, root: str) -> None:
     storage.write_snapshot(invalid, os.path.join(root, "quarantine", "metrics"))
 
 
-def refresh_gameweeks(season: Season, root: str, gameweeks: list[int]) -> list[tuple[str, int, int]]:
-    """Tables and the five reports at each of ``gameweeks``."""
-    targets = sorted(set(gameweeks) & set(season.released))
-    out = write_tables(season, root, targets)
-    out += write_reports(season, root, {name: targets for name in reports.DEFAULT_REPORTS})
-    return out
+def write_current(landed: Landed, root: str, released: list[int], plan: dict[str, list[int]]) -> list[tuple[str, int, int]]:
+    """Write the tables and reports of ``plan`` as the landed data stands
+    now.
+
+    Reports look at gameweeks beyond those that are rewritten, and a stored
+    gameweek may be missing or older than a late correction.  So they read
+    the stored tables only when these have all just been written, and else
+    the landed bodies of every released gameweek.
+    """
+    chosen = plan["player_gameweek"]
+    if not chosen:
+        return []
+    if chosen == released:
+        out = write_tables_fresh(landed, root, chosen)
+        season = StoredSeason(landed, tables_root(root), released, persist=True)
+    else:
+        season = Season(landed, released=released, persist=True)
+        out = write_tables(season, root, chosen)
+    try:
+        return out + write_reports(season, root, {name: plan[name] for name in reports.DEFAULT_REPORTS})
+    finally:
+        season.unpersist()
 
 
 def backfill_plan(released: list[int], chosen: list[int] | None) -> dict[str, list[int]]:
@@ -101,19 +119,9 @@ def backfill(season: Season, root: str, gameweeks: list[int] | None = None) -> D
     table and report, and the later reports they affect.  Returns one row
     per rewritten (dataset, period) with the rows now stored.
 
-    Only the chosen gameweeks are decoded from landed bodies.  Reports are
-    then computed over the stored season tables, so gameweeks outside the
-    choice are taken as stored (by an earlier backfill or the incremental
-    refresh); use ``late_corrections`` to find every gameweek that needs
-    rebuilding."""
-    plan = backfill_plan(season.released, gameweeks)
-    out = []
-    table_periods = plan["player_gameweek"]
-    if table_periods:
-        out += write_tables_fresh(season.landed, root, table_periods)
-    stored = StoredSeason(season.landed, tables_root(root), season.released, persist=True)
-    out += write_reports(stored, root, {name: plan[name] for name in reports.DEFAULT_REPORTS})
-    stored.unpersist()
+    Every report equals the one that a full backfill would store; use
+    ``late_corrections`` to find the gameweeks that need rebuilding."""
+    out = write_current(season.landed, root, season.released, backfill_plan(season.released, gameweeks))
     write_quarantine(season, root)
     spark = season.landed.squads.sparkSession
     return spark.createDataFrame(out, RESULT_SCHEMA)

@@ -6,14 +6,14 @@ many-gameweek form (used by backfills, which rewrite several gameweeks in
 one pass).  Published results are stored under
 ``<root>/reports/<name>/period=<g>/``.
 
-Users add their own reports as SQL over the season tables with
-``parameterized_sql``.
+Users add their own reports as SQL over the season tables: a
+``DeclaredReport`` is published like the built-in ones.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,6 +79,45 @@ REPORTS: dict[str, Report] = {
 DEFAULT_REPORTS = tuple(REPORTS)
 
 
+@dataclass(frozen=True)
+class DeclaredReport:
+    """A report that a user declares as SQL.
+
+    ``sql`` names the season tables ``{first}`` and ``{second}`` and may use
+    the parameters ``:gameweek`` and ``:prev_gameweek``; ``tables`` says
+    which season tables they are, ``schema`` what the columns are.
+    """
+
+    name: str
+    sql: str
+    tables: tuple[str, ...]
+    schema: str
+
+    def at(self, season: Season, g: int) -> DataFrame:
+        frames = {"player_gameweek": season.player_gameweek, "manager_gameweek": season.manager_gameweek}
+        frames["manager_gameweek_performance"] = season.performance
+        return parameterized_sql(season.landed.squads.sparkSession, self.sql, g, *(frames[name] for name in self.tables))
+
+
+DREAMTEAM_PICKS = DeclaredReport(
+    "dreamteam_picks",
+    """
+    SELECT p.id, p.full_name, p.total_points,
+           COALESCE(m.managers, 0) AS managers, COALESCE(m.previous_managers, 0) AS previous_managers
+    FROM {first} AS p
+    LEFT JOIN (
+        SELECT id,
+               COUNT(DISTINCT CASE WHEN gameweek = :gameweek THEN manager_id END) AS managers,
+               COUNT(DISTINCT CASE WHEN gameweek = :prev_gameweek THEN manager_id END) AS previous_managers
+        FROM {second} WHERE gameweek IN (:gameweek, :prev_gameweek) GROUP BY id
+    ) AS m ON m.id = p.id
+    WHERE p.gameweek = :gameweek AND p.in_dreamteam
+    """,
+    ("player_gameweek", "manager_gameweek"),
+    "id bigint, full_name string, total_points bigint, managers bigint, previous_managers bigint, period bigint",
+)
+
+
 def reports_root(root: str) -> str:
     return os.path.join(root, "reports")
 
@@ -101,15 +140,21 @@ def read_report(spark: SparkSession, root: str, name: str) -> DataFrame:
     return storage.read_season(spark, reports_root(root), name, REPORTS[name].schema)
 
 
-def run_reports(season: Season, root: str, g: int | None = None, names: list[str] | None = None) -> DataFrame:
-    """Evaluate the declared reports at ``g`` and publish each under ``g``.
-    Returns one row per report with the rows stored."""
+def run_reports(
+    season: Season, root: str, g: int | None = None, names: list[str] | None = None, declared: Sequence[DeclaredReport] = ()
+) -> DataFrame:
+    """Evaluate the built-in reports (or those in ``names``) and the
+    ``declared`` ones at ``g`` and publish each under ``g``.  Returns one
+    row per report with the rows stored."""
     g = season.default_gameweek(g)
-    names = list(names or DEFAULT_REPORTS)
+    names = list(DEFAULT_REPORTS if names is None else names)
     out = []
     for name in names:
         n = publish_report(REPORTS[name].at(season, g), root, name, g)
         out.append((name, g, n))
+    for report in declared:
+        n = storage.write_partition(report.at(season, g), reports_root(root), report.name, g, report.schema)
+        out.append((report.name, g, n))
     spark = season.landed.squads.sparkSession
     return spark.createDataFrame(out, "report string, period bigint, row_count bigint")
 

@@ -94,7 +94,9 @@ def read_season(spark: SparkSession, root: str, name: str, schema: str | StructT
     st = _struct(spark, schema)
     try:
         return spark.read.schema(st).parquet(table_dir(root, name))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], st)
 
 
@@ -108,15 +110,6 @@ def write_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def stored_counts(spark: SparkSession, root: str, name: str, schema: str | StructType, periods: list[int]) -> dict[int, int]:
-    """Rows stored per gameweek, 0 for empty or missing gameweeks."""
-    got = {
-        int(r[PARTITION]): int(r["count"])
-        for r in read_season(spark, root, name, schema).where(F.col(PARTITION).isin(list(periods))).groupBy(PARTITION).count().collect()
-    }
-    return {int(p): got.get(int(p), 0) for p in periods}
-
-
 def publish_tables(spark: SparkSession, root: str, tables: dict[str, str], target_root: str) -> DataFrame:
     """Publish stored season tables as named catalog tables, replacing any
     earlier version whole; returns each table's row and gameweek counts."""

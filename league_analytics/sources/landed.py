@@ -34,7 +34,10 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
-    return os.path.join(data_dir, f"{name}.parquet")
+    """Everything that belongs to a landed table: a Parquet file or folder
+    of its name, and any that loaders add beside it (``<name>-2.parquet``).
+    Batch jobs and streams read the same files."""
+    return os.path.join(data_dir, f"{name}*.parquet")
 
 
 def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,12 +61,12 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def stream_landed(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """One landed table as a file stream: new files dropped into the
-    folder under the same name pattern arrive as new micro-batches."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """One landed table as a file stream: files that are added to it
+    arrive as new micro-batches."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    return reader.parquet(table_path(data_dir, name))
 
 
 @dataclass(frozen=True)

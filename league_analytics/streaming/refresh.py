@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from league_analytics.plans import backfill as B
 from league_analytics.plans.reports import DEFAULT_REPORTS
-from league_analytics.plans.season import StoredSeason
 from league_analytics.sources.landed import Landed, stream_landed
 from league_analytics.sources.validate import rejects
 from league_analytics.streaming.release import release_stream
@@ -41,24 +40,21 @@ def _releases_dir(root: str) -> str:
 def refresh_batch(spark: SparkSession, data_dir: str, root: str, releases: DataFrame, batch_id: int) -> None:
     """Write tables and reports for the gameweeks released in one batch.
 
-    Only the new gameweeks' bodies are decoded; the reports then read the
-    stored season tables, which by now hold every released gameweek.
+    Their reports cover the season so far as its data stands now, late
+    corrections to earlier gameweeks included.
     """
     rows = releases.select("period", "release_order").collect()
     if not rows:
         return
     periods = sorted(int(r.period) for r in rows)
     landed = Landed.read(spark, data_dir)
-    written = B.write_tables_fresh(landed, root, periods)
     for source, df in (("squad_payloads", landed.squads), ("live_payloads", landed.live)):
         rejects(df.where(F.col("period").isin(periods)), source).write.mode("overwrite").parquet(
             os.path.join(root, "quarantine", source, f"batch_id={batch_id}")
         )
     # Releases are consecutive from gameweek 1, so everything up to the
     # newest release is released.
-    stored = StoredSeason(landed, B.tables_root(root), list(range(1, periods[-1] + 1)), persist=True)
-    written += B.write_reports(stored, root, {name: periods for name in DEFAULT_REPORTS})
-    stored.unpersist()
+    written = B.write_current(landed, root, list(range(1, periods[-1] + 1)), {name: periods for name in (*B.TABLES, *DEFAULT_REPORTS)})
     spark.createDataFrame(rows, "period long, release_order long").write.mode("overwrite").parquet(
         os.path.join(_releases_dir(root), f"batch_id={batch_id}")
     )
