@@ -16,6 +16,12 @@ def squad_request_path(manager_id: Column, period: Column) -> Column:
     return F.format_string("entry/%d/event/%d/picks/", manager_id, period)
 
 
+def standings_path(league_id: Column, page: Column) -> Column:
+    """Relative path of one page of a league's standings."""
+    first = F.format_string("leagues-classic/%d/standings/", league_id)
+    return F.when(page > 1, F.concat(first, F.lit("?page_standings="), page.cast("string"))).otherwise(first)
+
+
 def sorted_name_list(names: Column) -> Column:
     """Join an array of names with ', ' in code-point order, skipping
     NULLs; NULL when no name is left."""

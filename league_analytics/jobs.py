@@ -24,11 +24,12 @@ from league_analytics.operators import (
     release,
     standings,
 )
-from league_analytics.plans import backfill, reports, storage
+from league_analytics.plans import backfill, collect, reports, storage
 from league_analytics.plans.season import Season
 from league_analytics.plans.workspace import fresh_dir
 from league_analytics.sources import dimensions as D
 from league_analytics.sources import squads as S
+from league_analytics.sources.fetch import Service, land_payloads, recorded_service
 from league_analytics.sources.landed import Landed
 from league_analytics.sources.validate import rejects, validate_payloads
 from league_analytics.streaming import refresh, upserts
@@ -344,6 +345,33 @@ def missing_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.missing_payloads(_season(spark, data_dir))
 
 
+def stale_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Squads to fetch again, as their score disagrees with the statistics."""
+    return coverage.stale_scores(_season(spark, data_dir))
+
+
+# The fetching jobs take answers from the recording ``service_responses`` in
+# the same folder, so they need no network.
+
+
+def _recorded(spark: SparkSession, data_dir: str) -> Service:
+    schema = "response_id bigint, path string, http_status int, body string"
+    return recorded_service(spark.read.schema(schema).parquet(f"{data_dir}/service_responses.parquet"))
+
+
+def fetch_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Squads of all members in the first gameweek that is not released yet."""
+    landed = Landed.read(spark, data_dir)
+    gameweek = Season(landed, released=[len(release.released_periods(landed.fixtures)) + 1])
+    return land_payloads(_recorded(spark, data_dir)(coverage.request_paths(gameweek)), fresh_dir(spark, "fetched"))
+
+
+def collect_gameweek_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request of one weekly run, with its answer as landed."""
+    work = fresh_dir(spark, "collect")
+    return collect.collect_gameweek(Landed.read(spark, data_dir), _recorded(spark, data_dir), work, f"{work}/landed")
+
+
 # ------------------------------------------------- storage, runs, streams
 # These jobs write under a fresh folder below the session's checkpoint
 # root and return what they stored.

@@ -6,6 +6,8 @@
   gameweek.
 * ``late_corrections``: released gameweeks whose current data landed after
   a given time, i.e. what a backfill must recompute.
+* ``stale_scores``: squads whose landed score disagrees with the current
+  statistics, with the requests that fetch them again.
 
 Gameweek lists are generated with ``explode`` over the short list of
 released gameweeks (a season has a few dozen), never with a cross join.
@@ -97,3 +99,16 @@ def late_corrections(season: Season, since: dt.datetime) -> DataFrame:
         )
         .where(F.col("live_changed") | (F.col("squads_changed") > 0))
     )
+
+
+def stale_scores(season: Season) -> DataFrame:
+    """Squads of released gameweeks that report another score than their
+    picks add up to, as happens after provisional fetches and corrections."""
+    computed = season.manager_gameweek.groupBy("manager_id", "period").agg(F.sum("actual_points").alias("computed_points"))
+    return (
+        season.performance.select("manager_id", "period", F.col("points").alias("reported_points"))
+        .join(computed, ["manager_id", "period"], "left")
+        .withColumn("computed_points", F.coalesce("computed_points", F.lit(0)))
+        .where(~F.col("reported_points").eqNullSafe(F.col("computed_points")))
+        .withColumn("path", squad_request_path(F.col("manager_id"), F.col("period")))
+    )

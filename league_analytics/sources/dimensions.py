@@ -253,10 +253,14 @@ def pages_parsed(pages: DataFrame) -> DataFrame:
 
 def listings(pages: DataFrame) -> DataFrame:
     """Every member listing on every valid standings page."""
+    return listings_of(pages_parsed(pages))
+
+
+def listings_of(parsed: DataFrame) -> DataFrame:
+    """Decoded standings pages to one row per member listing."""
     r = F.col("r")
     return (
-        pages_parsed(pages)
-        .where("valid")
+        parsed.where("valid")
         .select(
             "league_id",
             "page",
@@ -285,15 +289,15 @@ def member_listings_best(rows: DataFrame) -> DataFrame:
         (-F.unix_micros("fetched_at")).alias("earlier"),
         (-F.col("page")).alias("lower_page"),
     )
-    names = F.struct("entry_name", "player_name", "snapshot_seq")
+    listing = F.struct("entry_name", "player_name", "snapshot_seq", "fetched_at", "page")
     return (
         rows.groupBy("league_id", "manager_id")
-        .agg(F.max_by(names, order).alias("n"))
-        .select("league_id", "manager_id", "n.entry_name", "n.player_name", "n.snapshot_seq")
+        .agg(F.max_by(listing, order).alias("n"))
+        .select("league_id", "manager_id", "n.*")
     )
 
 
 def league_members(pages: DataFrame) -> DataFrame:
     """One row per league member over all pages and crawls, with the
     names from the member's latest crawl."""
-    return member_listings_best(listings(pages)).drop("snapshot_seq")
+    return member_listings_best(listings(pages)).drop("snapshot_seq", "fetched_at", "page")

@@ -8,6 +8,10 @@ landing time, and should be landed (written) before anything parses them:
 Spark may retry a task, and a landed table makes the fetch happen once.
 
 A transport is any picklable callable ``path -> (status, body)``.
+
+A service answers a whole DataFrame of requests: ``live_service`` over a
+transport, ``recorded_service`` from a table of recorded answers, for jobs
+that must run without a network.
 """
 
 from __future__ import annotations
@@ -18,9 +22,14 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 Transport = Callable[[str], tuple[int | None, str | None]]
+Service = Callable[[DataFrame], DataFrame]
+
+# What the service answers to a path that it does not know.
+NOT_FOUND = (404, '{"detail":"Not found."}')
 
 
 class HttpTransport:
@@ -53,12 +62,12 @@ def _fetcher(transport: Transport):
                     status, body, error = None, None, f"{type(e).__name__}: {e}"
                 statuses.append(status)
                 bodies.append(body)
-                times.append(pd.Timestamp.now(tz="UTC").tz_localize(None))
+                times.append(pd.Timestamp.now(tz="UTC"))
                 errors.append(error)
             out = batch.copy()
             out["http_status"] = pd.array(statuses, dtype="Int32")
             out["body"] = bodies
-            out["fetched_at"] = pd.to_datetime(times)
+            out["fetched_at"] = pd.to_datetime(times, utc=True)
             out["error"] = errors
             yield out
 
@@ -80,6 +89,31 @@ def fetch_payloads(requests: DataFrame, transport: Transport, partitions: int =
     return requests.repartition(partitions).mapInPandas(_fetcher(transport), schema)
 
 
-def land_payloads(responses: DataFrame, path: str) -> None:
-    """Write fetched responses once, so later steps read stored bodies."""
-    responses.write.mode("append").parquet(path)
+def live_service(transport: Transport, partitions: int = 8) -> Service:
+    """Answers requests by calling ``transport``."""
+    return lambda requests: fetch_payloads(requests, transport, partitions)
+
+
+def recorded_service(recording: DataFrame) -> Service:
+    """Answers requests from ``recording`` (``path``, ``http_status``,
+    ``body``), in which an answer may be recorded more than once."""
+    answers = recording.select("path", "http_status", "body").dropDuplicates(["path"])
+    status, body = NOT_FOUND
+
+    def answer(requests: DataFrame) -> DataFrame:
+        return requests.join(answers, "path", "left").select(
+            *[requests[c] for c in requests.columns],
+            F.coalesce("http_status", F.lit(status)).alias("http_status"),
+            F.when(F.col("http_status").isNull(), body).otherwise(F.col("body")).alias("body"),
+            F.current_timestamp().alias("fetched_at"),
+            F.lit(None).cast("string").alias("error"),
+        )
+
+    return answer
+
+
+def land_payloads(responses: DataFrame, path: str) -> DataFrame:
+    """Write fetched responses once, so that later steps read stored bodies;
+    returns them as stored."""
+    responses.write.parquet(path)
+    return responses.sparkSession.read.schema(responses.schema).parquet(path)

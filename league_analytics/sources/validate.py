@@ -38,10 +38,15 @@ DECODERS = {
 
 def rejects(df: DataFrame, source: str) -> DataFrame:
     """Rows of one landed table that fail its shape check, with a reason."""
-    checked = DECODERS[source](df).where(~F.col("valid")).withColumn("reason", P.reject_reason("body"))
+    return rejects_of(DECODERS[source](df), source)
+
+
+def rejects_of(parsed: DataFrame, source: str) -> DataFrame:
+    """The same for rows that have been decoded already."""
+    checked = parsed.where(~F.col("valid")).withColumn("reason", P.reject_reason("body"))
 
     def key(name: str):
-        return F.col(name) if name in df.columns else F.lit(None).cast("bigint")
+        return F.col(name) if name in parsed.columns else F.lit(None).cast("bigint")
 
     return checked.select(
         F.lit(source).alias("source"),

@@ -1,111 +1,79 @@
 """Keyed tables kept current by streams of landed payloads.
 
-Three streams upsert into Parquet tables without any external table
-format:
-
-* squads: one gameweek-history row per (manager, gameweek), the landing
-  with the highest (snapshot_seq, request_id) wins; stored in slices of
-  gameweek and manager bucket;
-* live statistics: one set of player rows per gameweek, replaced as a
-  whole by a body with a higher snapshot_seq;
-* league members: one row per (league, manager), names replaced only by a
-  listing from a later crawl.
-
-Each micro-batch merges into the partitions it touches: stored rows of
-those partitions and the batch's rows are reduced to the winner per key
-(stored rows win ties, so replays and repeats change nothing), the result
-is checkpointed, which cuts its lineage from the files about to be
-replaced, and only those partitions are rewritten.  Invalid bodies go to
-a quarantine folder named after the batch id, overwritten on replay.
-Spark commits the batch only after the function returns, so a crash
-leaves at worst a batch that is merged again, with the same result.
+* squads: one gameweek-history row per (manager, gameweek), from the landing
+  with the highest (snapshot_seq, request_id);
+* live statistics: the player rows of each gameweek's body with the highest
+  snapshot_seq;
+* league members: one row per (league, manager), named as in the latest
+  crawl.
+
+Each micro-batch is decoded once and stores the latest row of every key it
+holds in a folder of its own; readers take the latest row per key over all
+folders.  So a small batch writes little, no stored row is ever rewritten,
+and a batch that is replayed after a crash only replaces its own folder.
+Which row is the latest depends on the rows alone, so replays, repeats and
+late files change nothing that they should not.  Invalid bodies go to a
+quarantine folder of the batch.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from league_analytics.plans import storage
-from league_analytics.plans.workspace import checkpoint_root
 from league_analytics.sources import dimensions as D
 from league_analytics.sources.landed import stream_landed
 from league_analytics.sources.squads import HISTORY_FIELDS, with_validity
-from league_analytics.sources.validate import rejects
-
-# The keyed squad table is stored in slices of one gameweek and one of a
-# number of manager buckets (slice = gameweek * 100 + bucket, so at most
-# 100 buckets), and a micro-batch rewrites only the slices its managers
-# fall in.  More buckets make small batches cheaper and bulk loads write
-# more folders; size them so a slice holds a few million rows.
-SQUAD_BUCKETS = 4
+from league_analytics.sources.validate import rejects, rejects_of
+
+# Landed files that one micro-batch reads at most; a backlog takes several.
+FILES_PER_BATCH = 1000
+
+HISTORY_COLUMNS = ("manager_id", "period", "chip", *HISTORY_FIELDS, "snapshot_seq", "fetched_at")
 SQUAD_TABLE = (
-    "manager_id bigint, chip string, "
+    "manager_id bigint, period bigint, chip string, "
     + ", ".join(f"{f} bigint" for f in HISTORY_FIELDS)
-    + ", snapshot_seq bigint, fetched_at timestamp, request_id bigint, period bigint, slice bigint"
-)
-HISTORY_COLUMNS = ("manager_id", "period", "chip", *HISTORY_FIELDS, "snapshot_seq", "fetched_at")
-
-STATS_TABLE = (
-    "id bigint, "
-    + ", ".join(f"{c} bigint" for c in D.INT_STATS)
-    + ", in_dreamteam boolean, "
-    + ", ".join(f"{m} string" for m in D.METRICS)
-    + ", snapshot_seq bigint, gameweek bigint"
+    + ", snapshot_seq bigint, fetched_at timestamp, request_id bigint"
 )
+LIVE_TABLE = f"period bigint, snapshot_seq bigint, fetched_at timestamp, elements {D.ELEMENTS_TYPE}"
 STATS_COLUMNS = ("id", "gameweek", *D.INT_STATS, "in_dreamteam", *D.METRICS, "snapshot_seq")
-VERSIONS_TABLE = "snapshot_seq bigint, period bigint"
+MEMBERS_TABLE = (
+    "league_id bigint, manager_id bigint, entry_name string, player_name string, "
+    "snapshot_seq bigint, fetched_at timestamp, page bigint"
+)
 
-MEMBER_BUCKETS = 16
-MEMBERS_TABLE = "league_id bigint, manager_id bigint, entry_name string, player_name string, snapshot_seq bigint, bucket bigint"
 
+def _latest(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Per key, the row with the greatest ``order``."""
+    return df.groupBy(*keys).agg(F.max_by(F.struct(*df.columns), F.struct(*order)).alias("r")).select("r.*")
 
-def _struct(spark: SparkSession, schema: str) -> StructType:
-    return spark.createDataFrame([], schema).schema
 
+def _store(rows: DataFrame, root: str, name: str, schema: str, batch: str) -> None:
+    storage.write_snapshot(storage.conform(rows, schema), os.path.join(root, name, f"batch={batch}"))
 
-def merge_latest(
-    rows: DataFrame,
-    root: str,
-    name: str,
-    schema: str,
-    keys: list[str],
-    order: list[str],
-    partition: str,
-) -> None:
-    """Upsert ``rows`` into table ``name``: per key, the row with the
-    greatest ``order`` wins; on a tie the stored row stays."""
-    spark = rows.sparkSession
-    checkpoint_root(spark)
-    fresh = storage.conform(rows, schema)
-    touched = sorted(int(r[0]) for r in fresh.select(partition).distinct().collect())
-    if not touched:
-        return
-    cols = [f.name for f in _struct(spark, schema).fields]
-    stored = storage.read_season(spark, root, name, schema).where(F.col(partition).isin(touched))
-    merged = (
-        stored.withColumn("_stored", F.lit(1))
-        .unionByName(fresh.withColumn("_stored", F.lit(0)))
-        .groupBy(*keys)
-        .agg(F.max_by(F.struct(*cols), F.struct(*order, "_stored")).alias("r"))
-        .select("r.*")
-        .checkpoint()
-    )
-    storage.write_periods(merged, root, name, touched, schema, partition)
 
+def _stored(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    return storage.read_season(spark, root, name, schema).drop("batch")
 
-def _quarantine(df: DataFrame, source: str, root: str, batch_id: int) -> None:
-    rejects(df, source).write.mode("overwrite").parquet(
-        os.path.join(root, "quarantine", source, f"batch_id={batch_id}")
-    )
 
+def _quarantine(rejected: DataFrame, source: str, root: str, batch: str) -> None:
+    storage.write_snapshot(rejected, os.path.join(root, "quarantine", source, f"batch={batch}"))
 
-def _run(stream: DataFrame, fn, checkpoint: str) -> None:
+
+def _run(
+    spark: SparkSession, data_dir: str, source: str, merge: Callable[[DataFrame, str, str], None], root: str, checkpoint: str
+) -> None:
+    """Merge every landing since the last run.  Batches are named after the
+    checkpoint too, as each checkpoint counts its batches from zero."""
+    run = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
     query = (
-        stream.writeStream.foreachBatch(fn)
+        stream_landed(spark, data_dir, source, FILES_PER_BATCH)
+        .writeStream.foreachBatch(lambda df, batch_id: merge(df, root, f"{run}-{batch_id}"))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -116,88 +84,70 @@ def _run(stream: DataFrame, fn, checkpoint: str) -> None:
 # ------------------------------------------------------------------ squads
 
 
-def merge_squads(batch: DataFrame, root: str, batch_id: int, buckets: int = SQUAD_BUCKETS) -> None:
-    _quarantine(batch, "squad_payloads", root, batch_id)
-    rows = with_validity(batch).where("valid").select(
-        "manager_id",
-        "period",
-        F.col("doc.active_chip").alias("chip"),
-        F.col("doc.entry_history").alias("h"),
-        "snapshot_seq",
-        "fetched_at",
-        "request_id",
-    ).select("*", *[F.col(f"h.{f}").alias(f) for f in HISTORY_FIELDS]).drop("h")
-    rows = rows.withColumn(
-        "slice", F.col("period") * 100 + F.pmod(F.xxhash64("manager_id"), F.lit(buckets))
-    )
-    merge_latest(rows, root, "squads", SQUAD_TABLE, ["manager_id", "period"], ["snapshot_seq", "request_id"], "slice")
+def merge_squads(landed: DataFrame, root: str, batch: str) -> None:
+    # Only the bodies of rejected rows are needed after decoding.
+    parsed = with_validity(landed).withColumn("body", F.when(~F.col("valid"), F.col("body"))).persist()
+    try:
+        _quarantine(rejects_of(parsed, "squad_payloads"), "squad_payloads", root, batch)
+        rows = parsed.where("valid").select(
+            "manager_id",
+            "period",
+            F.col("doc.active_chip").alias("chip"),
+            *[F.col(f"doc.entry_history.{f}").alias(f) for f in HISTORY_FIELDS],
+            "snapshot_seq",
+            "fetched_at",
+            "request_id",
+        )
+        _store(_latest(rows, ["manager_id", "period"], ["snapshot_seq", "request_id"]), root, "squads", SQUAD_TABLE, batch)
+    finally:
+        parsed.unpersist()
 
 
-def run_squad_upsert_stream(
-    spark: SparkSession, data_dir: str, root: str, checkpoint: str, buckets: int = SQUAD_BUCKETS
-) -> None:
-    """``buckets`` (at most 100) must stay the same for a given table."""
-    if not 1 <= buckets <= 100:
-        raise ValueError("buckets must be between 1 and 100")
-    stream = stream_landed(spark, data_dir, "squad_payloads")
-    _run(stream, lambda df, batch_id: merge_squads(df, root, batch_id, buckets), checkpoint)
+def run_squad_upsert_stream(spark: SparkSession, data_dir: str, root: str, checkpoint: str) -> None:
+    _run(spark, data_dir, "squad_payloads", merge_squads, root, checkpoint)
 
 
 def read_squads(spark: SparkSession, root: str) -> DataFrame:
     """The keyed squad table, as gameweek-history rows."""
-    return storage.read_season(spark, root, "squads", SQUAD_TABLE).select(*HISTORY_COLUMNS)
+    stored = _stored(spark, root, "squads", SQUAD_TABLE)
+    return _latest(stored, ["manager_id", "period"], ["snapshot_seq", "request_id"]).select(*HISTORY_COLUMNS)
 
 
 # -------------------------------------------------------------- live stats
 
 
-def merge_live(batch: DataFrame, root: str, batch_id: int) -> None:
-    _quarantine(batch, "live_payloads", root, batch_id)
-    spark = batch.sparkSession
-    current = D.current_live(batch).checkpoint()
-    offered = {int(r.period): int(r.snapshot_seq) for r in current.select("period", "snapshot_seq").collect()}
-    if not offered:
-        return
-    held = {
-        int(r.period): int(r.snapshot_seq)
-        for r in storage.read_season(spark, root, "live_versions", VERSIONS_TABLE)
-        .where(F.col("period").isin(list(offered)))
-        .collect()
-    }
-    newer = sorted(p for p, s in offered.items() if p not in held or s > held[p])
-    if not newer:
-        return
-    rows = D.stats_rows(current.where(F.col("period").isin(newer)))
-    storage.write_periods(rows, root, "live_stats", newer, STATS_TABLE, partition="gameweek")
-    versions = current.where(F.col("period").isin(newer)).select("snapshot_seq", "period")
-    storage.write_periods(versions, root, "live_versions", newer, VERSIONS_TABLE)
+def merge_live(landed: DataFrame, root: str, batch: str) -> None:
+    _quarantine(rejects(landed, "live_payloads"), "live_payloads", root, batch)
+    _store(D.current_live(landed), root, "live_stats", LIVE_TABLE, batch)
 
 
 def run_live_stats_upsert_stream(spark: SparkSession, data_dir: str, root: str, checkpoint: str) -> None:
-    stream = stream_landed(spark, data_dir, "live_payloads")
-    _run(stream, lambda df, batch_id: merge_live(df, root, batch_id), checkpoint)
+    _run(spark, data_dir, "live_payloads", merge_live, root, checkpoint)
 
 
 def read_live_stats(spark: SparkSession, root: str) -> DataFrame:
-    return storage.read_season(spark, root, "live_stats", STATS_TABLE).select(*STATS_COLUMNS)
+    """The current statistics row of every player and gameweek."""
+    current = _latest(_stored(spark, root, "live_stats", LIVE_TABLE), ["period"], ["snapshot_seq"])
+    return D.stats_rows(current).select(*STATS_COLUMNS)
 
 
 # ----------------------------------------------------------------- members
 
 
-def merge_members(batch: DataFrame, root: str, batch_id: int) -> None:
-    _quarantine(batch, "league_pages", root, batch_id)
-    best = D.member_listings_best(D.listings(batch))
-    rows = best.withColumn("bucket", F.pmod(F.xxhash64("manager_id"), F.lit(MEMBER_BUCKETS)))
-    merge_latest(rows, root, "members", MEMBERS_TABLE, ["league_id", "manager_id"], ["snapshot_seq"], "bucket")
+def merge_members(landed: DataFrame, root: str, batch: str) -> None:
+    parsed = D.pages_parsed(landed).withColumn("body", F.when(~F.col("valid"), F.col("body"))).persist()
+    try:
+        _quarantine(rejects_of(parsed, "league_pages"), "league_pages", root, batch)
+        _store(D.member_listings_best(D.listings_of(parsed)), root, "members", MEMBERS_TABLE, batch)
+    finally:
+        parsed.unpersist()
 
 
 def run_league_members_stream(spark: SparkSession, data_dir: str, root: str, checkpoint: str) -> None:
-    stream = stream_landed(spark, data_dir, "league_pages")
-    _run(stream, lambda df, batch_id: merge_members(df, root, batch_id), checkpoint)
+    _run(spark, data_dir, "league_pages", merge_members, root, checkpoint)
 
 
 def read_members(spark: SparkSession, root: str) -> DataFrame:
-    return storage.read_season(spark, root, "members", MEMBERS_TABLE).select(
-        "league_id", "manager_id", "entry_name", "player_name"
-    )
+    """The member list of every league."""
+    stored = _stored(spark, root, "members", MEMBERS_TABLE)
+    return D.member_listings_best(stored).select("league_id", "manager_id", "entry_name", "player_name")

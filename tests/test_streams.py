@@ -76,6 +76,19 @@ def test_squad_upserts_equal_batch_history(spark, tmp_path):
     assert [r.points for r in got.where("manager_id = 100").collect()] == [2]
 
 
+def test_interrupted_batch_loses_no_stored_squad(spark, tmp_path):
+    root = str(tmp_path / "t")
+    first = [(1, 10, 100, 1, 1, at(1), 200, squad_body(None, dict(HISTORY, points=1), [(5, 1)]))]
+    second = [(2, 10, 101, 1, 1, at(2), 200, squad_body(None, dict(HISTORY, points=2), [(5, 1)]))]
+    upserts.merge_squads(frame(spark, "squad_payloads", first), root, "a-0")
+    # The second batch stops before it has stored anything, then runs twice.
+    os.makedirs(os.path.join(root, "squads", "batch=a-1", "_temporary"))
+    assert [r.points for r in upserts.read_squads(spark, root).collect()] == [1]
+    for _ in range(2):
+        upserts.merge_squads(frame(spark, "squad_payloads", second), root, "a-1")
+    assert sorted(r.points for r in upserts.read_squads(spark, root).collect()) == [1, 2]
+
+
 def test_live_upserts_keep_the_highest_snapshot(spark, tmp_path):
     folder, root, ck = str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "ck")
     _land(spark, folder, "live_payloads", 1, [(1, 2, at(1), live_body({1: stats(5), 2: stats(3)}))])
