@@ -15,7 +15,7 @@ from league_analytics.plans.season import Season
 
 
 def _chip_rows(season: Season, gameweeks: list[int]) -> DataFrame:
-    perf = season.performance.where(F.col("event").isin(gameweeks))
+    perf = season.histories.where(F.col("event").isin(gameweeks))
     return season.members.select("league_id", "manager_id").join(perf, "manager_id").select(
         "league_id", "manager_id", F.col("event").alias("Gameweek"), F.col("points").alias("Points"), "chip"
     )
@@ -48,7 +48,7 @@ def chip_usage_season(season: Season, gameweeks: list[int] | None = None) -> Dat
 
 def chip_player_count(season: Season) -> DataFrame:
     """Members and chip players of every league at every released gameweek."""
-    perf = season.performance.where(F.col("event").isin(season.released))
+    perf = season.histories.where(F.col("event").isin(season.released))
     return (
         season.members.select("league_id", "manager_id")
         .join(perf, "manager_id")

@@ -72,7 +72,7 @@ def league_rank(
 
 
 def _member_perf(season: Season, event_filter: Column) -> DataFrame:
-    perf = season.performance.where(event_filter)
+    perf = season.histories.where(event_filter)
     return season.members.select("league_id", "manager_id").join(perf, "manager_id")
 
 
@@ -99,7 +99,7 @@ def manager_rank_season(season: Season, gameweeks: list[int] | None = None) -> D
 def value_history(season: Season) -> DataFrame:
     """Squad value and bank of every league member in each released
     gameweek, with the member's place in the league's value ranking."""
-    rows = season.members.select("league_id", "manager_id").join(season.performance.select("manager_id", "period", "value", "bank"), "manager_id")
+    rows = season.members.select("league_id", "manager_id").join(season.histories.select("manager_id", "period", "value", "bank"), "manager_id")
     return league_rank(rows, ["league_id", "period"], score="value").select(
         "league_id", "manager_id", "period", "value", "bank", F.col("Rank").alias("value_rank")
     )

@@ -104,6 +104,14 @@ class Season:
     def performance(self) -> DataFrame:
         return tables.performance_from(self.current_squads)
 
+    @cached_property
+    def histories(self) -> DataFrame:
+        """The performance table for reports that read no picks, which then
+        are not shuffled.  Others share the squads with the pick table."""
+        if self._persist or self.on_error == "raise":
+            return self.performance
+        return tables.performance_from(current_squad_rows(self.landed.squads, self.released, with_picks=False))
+
     def unpersist(self) -> None:
         """Drop whatever this season cached."""
         for name in ("current_squads", "members", "player_gameweek"):
@@ -136,3 +144,7 @@ class StoredSeason(Season):
     @cached_property
     def performance(self) -> DataFrame:
         return self._stored("manager_gameweek_performance", tables.PERFORMANCE_SCHEMA)
+
+    @property
+    def histories(self) -> DataFrame:
+        return self.performance

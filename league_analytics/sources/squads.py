@@ -62,10 +62,11 @@ def _in_periods(df: DataFrame, periods: Iterable[int] | None) -> DataFrame:
     return df.where(F.col("period").isin([int(p) for p in periods]))
 
 
-def current_squad_rows(squads: DataFrame, periods: Iterable[int] | None = None) -> DataFrame:
+def current_squad_rows(squads: DataFrame, periods: Iterable[int] | None = None, with_picks: bool = True) -> DataFrame:
     """One row per (manager_id, period) with at least one valid landing:
     the chosen landing's keys, its decoded chip, history and picks, and
-    ``landings``, the number of rows landed for the pair."""
+    ``landings``, the number of rows landed for the pair.  The picks are
+    most of a squad; ``with_picks=False`` keeps them out of the shuffle."""
     # The request keys are never null; saying so up front keeps every
     # consumer's plan of this aggregate identical, so a query that reads
     # it twice (picks and history) shares one shuffle instead of decoding
@@ -79,7 +80,7 @@ def current_squad_rows(squads: DataFrame, periods: Iterable[int] | None = None)
         F.col("league_id"),
         F.col("doc.active_chip").alias("chip"),
         F.col("doc.entry_history").alias("history"),
-        F.col("doc.picks").alias("picks"),
+        *([F.col("doc.picks").alias("picks")] if with_picks else []),
     )
     order = F.when(F.col("valid"), F.struct("snapshot_seq", "request_id"))
     return (
