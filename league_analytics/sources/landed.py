@@ -32,6 +32,10 @@ SCHEMAS = {
     "fixture_payloads": FIXTURE_PAYLOADS,
 }
 
+# Partitions from which a scan is left as it is: 8 GB at Spark's default
+# partition size.
+SMALL_SCAN = 64
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Everything that belongs to a landed table: a Parquet file or folder
@@ -50,12 +54,12 @@ def spread(df: DataFrame) -> DataFrame:
     partitions than that.
 
     Decoding bodies is the costly step, and a table stored in a few large
-    row groups would otherwise decode in a few tasks.  A season stored in
-    many files already scans in at least that many tasks and is left
-    alone, so at scale this adds no shuffle.
+    row groups would otherwise decode in a few tasks.  Only scans of fewer
+    than ``SMALL_SCAN`` partitions are spread, however many cores there
+    are, so the bodies of a large table are never shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < min(cores, SMALL_SCAN):
         return df.repartition(cores)
     return df
 
