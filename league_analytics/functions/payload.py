@@ -1,20 +1,18 @@
 """Column expressions that decode landed JSON bodies.
 
-Bodies are decoded with ``from_json`` against a declared schema: one
-streaming pass that skips every field the tables do not read.  Shape
-checks use the equally cheap ``json_object_keys`` (keys of a top-level
-object, NULL for anything else) and ``json_array_length`` (NULL unless a
-top-level array).  Only rows that fail are parsed a second time, to tell
-text that is not JSON from JSON of the wrong shape.  Everything runs in
-the JVM inside generated code.
-
-VARIANT (``try_parse_json``) is used where the JSON type of a value
-matters, as in schema discovery.
+A body is decoded with ``from_json`` against a declared schema in one
+streaming pass, which skips every field the tables do not read and also
+tells whether the text is exactly one JSON object.  Only rows that fail are
+parsed a second time, to tell text that is not JSON from JSON of the wrong
+shape.  Everything runs in the JVM inside generated code.
+
+VARIANT is used where the JSON type of a value matters, as in schema
+discovery, or whether a key is there although its value is null.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NOT_JSON = "not_json"
@@ -29,23 +27,38 @@ def _col(c: str | Column) -> Column:
 
 def decode(body: str | Column, schema: str) -> Column:
     """Body text to a typed value; fields that are absent or of another
-    type come back NULL."""
+    type come back NULL.  What follows the first JSON value is ignored."""
     return F.from_json(_col(body), schema, _STRICT)
 
 
-def is_one_value(body: str | Column) -> Column:
-    """Whether nothing follows the first JSON value: as the first element
-    of an array, it leaves room for exactly one more."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), _col(body), F.lit(",0]"))) == 2, F.lit(False))
+def with_object(df: DataFrame, fields: str, body: str = "body", name: str = "doc") -> DataFrame:
+    """Adds ``name``, the body decoded to a struct of ``fields``; NULL
+    unless the whole text is one JSON object.
+
+    The body is parsed as the first element of an array that ends with a
+    mark made from the body's hash.  Text after the object would move the
+    mark or stand in its place.
+    """
+    mark = F.xxhash64(body)
+    text = F.concat(F.lit("["), F.col(body), F.lit(',{"_mark":'), mark.cast("string"), F.lit("}]"))
+    parts = F.from_json(text, f"array<struct<{fields}, _mark:bigint>>", _STRICT)
+    whole = (F.size("_parts") == 2) & (F.get("_parts", F.lit(1))["_mark"] == mark)
+    return df.withColumn("_parts", parts).withColumn(name, F.when(whole, F.get("_parts", F.lit(0)))).drop("_parts")
 
 
-def is_object(body: str | Column) -> Column:
-    return F.json_object_keys(_col(body)).isNotNull() & is_one_value(body)
+def is_one_value(body: str | Column) -> Column:
+    """Whether nothing follows the first JSON value.
+
+    Text that closes the array around the body early fixes its length,
+    which then cannot grow with the elements put after the body."""
+    length = lambda after: F.json_array_length(F.concat(F.lit("["), _col(body), F.lit(after + "]")))
+    return F.coalesce((length(",0") == 2) & (length(",0,0") == 3), F.lit(False))
 
 
-def has_top_key(body: str | Column, key: str) -> Column:
-    """True when the body is an object holding ``key`` (even as null)."""
-    return F.coalesce(F.array_contains(F.json_object_keys(_col(body)), key), F.lit(False)) & is_one_value(body)
+def has_keys(value: str | Column, *keys: str) -> Column:
+    """True when the text is an object holding all ``keys`` (even as null)."""
+    found = F.json_object_keys(_col(value))
+    return F.coalesce(F.size(F.array_intersect(found, F.array(*map(F.lit, keys)))) == len(keys), F.lit(False))
 
 
 def is_array(body: str | Column) -> Column:

@@ -23,15 +23,16 @@ from league_analytics.operators import (
     records,
     release,
     standings,
+    tables,
 )
-from league_analytics.plans import backfill, collect, reports, storage
+from league_analytics.plans import backfill, collect, reports, storage, weekly
 from league_analytics.plans.season import Season
 from league_analytics.plans.workspace import fresh_dir
 from league_analytics.sources import dimensions as D
 from league_analytics.sources import squads as S
 from league_analytics.sources.fetch import Service, land_payloads, recorded_service
 from league_analytics.sources.landed import Landed
-from league_analytics.sources.validate import rejects, validate_payloads
+from league_analytics.sources.validate import REJECT_COLUMNS, rejects, validate_payloads
 from league_analytics.streaming import refresh, upserts
 from league_analytics.streaming import release as release_streams
 
@@ -57,7 +58,7 @@ def _published(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     g = season.default_gameweek(None)
     report = reports.REPORTS[name].at(season, g)
     reports.publish_report(report, root, name, g)
-    return reports.read_report(spark, root, name).where(F.col("period") == g).select(*report.columns)
+    return reports.read_report_at(spark, root, name, g).select(*report.columns)
 
 
 # ----------------------------------------------------------------- sources
@@ -112,7 +113,7 @@ def validate_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed rows whose bodies are not the expected JSON, with a reason."""
     path = fresh_dir(spark, "quarantine")
     storage.write_snapshot(validate_payloads(Landed.read(spark, data_dir)), path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select(*REJECT_COLUMNS)
 
 
 def parse_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,6 +159,12 @@ def manager_gameweek_performance_job(spark: SparkSession, data_dir: str) -> Data
     return _written(spark, data_dir, "manager_gameweek_performance")
 
 
+def player_gameweek_as_of_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's score with the name, club and position of its time."""
+    season = _season(spark, data_dir)
+    return tables.player_gameweek_as_of(season.landed.live, season.landed.bootstrap, season.released)
+
+
 def captain_picks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every captain pick (multiplier above 1) of the released gameweeks."""
     mg = _season(spark, data_dir).manager_gameweek
@@ -372,6 +379,13 @@ def collect_gameweek_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return collect.collect_gameweek(Landed.read(spark, data_dir), _recorded(spark, data_dir), work, f"{work}/landed")
 
 
+def weekly_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect and publish the first gameweek that is not released."""
+    work = fresh_dir(spark, "weekly")
+    declared = [reports.DREAMTEAM_PICKS]
+    return weekly.weekly_run(spark, [data_dir], _recorded(spark, data_dir), work, f"{work}/season", declared)
+
+
 # ------------------------------------------------- storage, runs, streams
 # These jobs write under a fresh folder below the session's checkpoint
 # root and return what they stored.
@@ -380,7 +394,11 @@ def collect_gameweek_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the five reports at the last released gameweek."""
     root = fresh_dir(spark, "reports")
-    return reports.run_reports(Season.read(spark, data_dir, persist=True), root)
+    season = Season.read(spark, data_dir, persist=True)
+    try:
+        return reports.run_reports(season, root)
+    finally:
+        season.unpersist()
 
 
 def backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -440,3 +458,12 @@ def parameterized_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
     season = _season(spark, data_dir)
     g = season.default_gameweek(None)
     return reports.parameterized_sql(spark, GAMEWEEK_MOVERS_SQL, g, season.performance)
+
+
+def rank_movers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's move in the league table since the previous gameweek,
+    by SQL that calls the rank report at both gameweeks."""
+    season = _season(spark, data_dir)
+    reports.register_report_functions(season)
+    g = season.default_gameweek(None)
+    return spark.sql(reports.RANK_MOVERS_SQL, args={"gameweek": g, "prev_gameweek": g - 1})

@@ -246,6 +246,47 @@ def _running(per_event: DataFrame, event: str, released: list[int], sums: list[s
     return running.where(F.col(event) <= last).withColumn("Gameweek", F.explode(valid)).drop(event, "_next")
 
 
+# One row per manager and gameweek for each side, as it stood after it.
+TOTALS_SCHEMA = "manager_id bigint, " + ", ".join(f"{c} bigint" for c in (*PERF_AGGS, *PICK_AGGS)) + ", period bigint"
+
+
+def season_totals(
+    performance: DataFrame,
+    picks: DataFrame,
+    gameweeks: list[int],
+    before: DataFrame | None = None,
+    excluded: int = EXCLUDED_GAMEWEEK,
+    player: str = NAMED_PLAYER,
+) -> DataFrame:
+    """Running totals of every manager after each of ``gameweeks``, which
+    follow one another.
+
+    ``before`` holds the totals after the gameweek before the first; then
+    only rows from the first gameweek on are read.
+    """
+    first = min(gameweeks)
+    perf_rows, pick_rows = performance.where(F.col("event").isNotNull()), picks.where(F.col("gameweek").isNotNull())
+    if before is not None:
+        perf_rows, pick_rows = perf_rows.where(F.col("event") >= first), pick_rows.where(F.col("gameweek") >= first)
+    perf_event = perf_rows.groupBy("manager_id", "event").agg(*_perf_aggs(excluded))
+    pick_event = pick_rows.groupBy("manager_id", F.col("gameweek").alias("event")).agg(*_pick_aggs(player))
+    if before is not None:
+        at = F.lit(first - 1).cast("bigint").alias("event")
+        perf_event = perf_event.unionByName(before.where("n_perf is not null").select("manager_id", at, *PERF_AGGS))
+        pick_event = pick_event.unionByName(before.where("n_mg is not null").select("manager_id", at, *PICK_AGGS))
+    perf_side = _running(perf_event, "event", gameweeks, ["n_low", "n_perf", "bench", "cost"], ["low"], ["high"])
+    pick_side = _running(pick_event, "event", gameweeks, list(PICK_AGGS), [], [])
+    return _union_sides(perf_side, pick_side).where(F.col("Gameweek") >= first)
+
+
+def summary_of_totals(members: DataFrame, totals: DataFrame, player: str = NAMED_PLAYER) -> DataFrame:
+    """League records as they stood at every ``Gameweek`` of ``totals``."""
+    per_member = members.select("league_id", "manager_id").join(totals, "manager_id")
+    return _stack(per_member, ["league_id", "Gameweek"], [r.name for r in RECORDS], player).select(
+        "league_id", "Gameweek", "Statistic", "Value"
+    )
+
+
 def summary_stats_season(
     season: Season,
     gameweeks: list[int] | None = None,
@@ -257,32 +298,7 @@ def summary_stats_season(
     released = season.released
     if not released:
         return season.members.sparkSession.createDataFrame([], "league_id bigint, Gameweek bigint, Statistic string, Value bigint")
-    kept = F.col("event") != excluded
-    perf_event = (
-        season.performance.where(F.col("event").isNotNull())
-        .groupBy("manager_id", "event")
-        .agg(
-            F.count_if(kept).alias("n_low"),
-            F.min(F.when(kept, F.col("points"))).alias("low"),
-            F.count(F.lit(1)).alias("n_perf"),
-            F.max("points").alias("high"),
-            F.sum("points_on_bench").alias("bench"),
-            F.sum("event_transfers_cost").alias("cost"),
-        )
-    )
-    perf_side = _running(perf_event, "event", released, ["n_low", "n_perf", "bench", "cost"], ["low"], ["high"])
-    pick_event = (
-        season.manager_gameweek.where(F.col("gameweek").isNotNull())
-        .groupBy("manager_id", "gameweek")
-        .agg(*_pick_aggs(player))
-    )
-    pick_side = _running(pick_event, "gameweek", released, list(PICK_AGGS), [], [])
-    per_member = season.members.select("league_id", "manager_id").join(
-        _union_sides(perf_side, pick_side), "manager_id"
-    )
+    totals = season_totals(season.performance, season.manager_gameweek, released, None, excluded, player)
     if gameweeks is not None:
-        per_member = per_member.where(F.col("Gameweek").isin(list(gameweeks)))
-    names = [r.name for r in RECORDS]
-    return _stack(per_member, ["league_id", "Gameweek"], names, player).select(
-        "league_id", "Gameweek", "Statistic", "Value"
-    )
+        totals = totals.where(F.col("Gameweek").isin(list(gameweeks)))
+    return summary_of_totals(season.members, totals, player)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from league_analytics.functions.metrics import METRICS, metric_value
+from league_analytics.operators.joins import as_of_join
 from league_analytics.sources import dimensions as D
 from league_analytics.sources.squads import current_squad_rows
 
@@ -107,6 +108,12 @@ def manager_gameweek_from(current: DataFrame, pg: DataFrame) -> DataFrame:
         F.col("p.element").alias("id"),
         F.col("p.multiplier").alias("multiplier"),
     )
+    return with_statistics(picks, pg)
+
+
+def with_statistics(picks: DataFrame, pg: DataFrame) -> DataFrame:
+    """The pick table from ``manager_id``, ``period``, ``id`` and
+    ``multiplier`` of every pick and the players' statistics."""
     other = [c for c in PLAYER_GAMEWEEK_COLUMNS if c != "id"]
     return picks.join(pg, ["period", "id"], "left").select(
         "manager_id",
@@ -137,3 +144,21 @@ def manager_gameweek(
 
 def manager_gameweek_performance(squads: DataFrame, periods: Iterable[int]) -> DataFrame:
     return performance_from(current_squad_rows(squads, periods))
+
+
+def player_gameweek_as_of(live: DataFrame, bootstrap: DataFrame, periods: Iterable[int] | None) -> DataFrame:
+    """Every player's score in the given gameweeks, with the name, club and
+    position that the player list gave when the gameweek's statistics first
+    landed.  Later lists and corrections never change a gameweek's
+    attributes; they are NULL for players whom that list lacks."""
+    chosen = _periods(live, periods)
+    times = D.live_parsed(chosen).where("valid").groupBy("period").agg(F.min("fetched_at").alias("fetched_at"))
+    lists = D.bootstrap_snapshots(bootstrap).select("fetched_at", "snapshot_seq")
+    valid_list = as_of_join(times, lists, "fetched_at", "snapshot_seq").select(F.col("period").alias("gameweek"), "snapshot_seq")
+    people = D.player_snapshots(bootstrap).select("snapshot_seq", "id", "full_name", "team_id", "team_name", "position")
+    scores = D.stats_rows(D.current_live(chosen)).select("id", "gameweek", "total_points")
+    return (
+        scores.join(valid_list, "gameweek")
+        .join(people, ["snapshot_seq", "id"], "left")
+        .select("id", "gameweek", "total_points", "full_name", "team_id", "team_name", "position", "snapshot_seq")
+    )

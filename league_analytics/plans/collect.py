@@ -41,11 +41,18 @@ def _requests(df: DataFrame, source: str, path) -> DataFrame:
     return conform(keyed.withColumns({c: F.lit(None) for c in missing}), REQUEST_SCHEMA)
 
 
+def match_requests(landed: Landed, g: int) -> DataFrame:
+    """The request for the matches of a gameweek."""
+    seq = _next_seq(landed.fixtures.where(F.col("period") == g))
+    return landed.fixtures.sparkSession.createDataFrame(
+        [(f"fixtures/?event={g}", "fixture_payloads", None, None, None, g, seq)], REQUEST_SCHEMA
+    )
+
+
 def gameweek_requests(landed: Landed, g: int) -> DataFrame:
-    """Requests for the matches, players and statistics of a gameweek."""
+    """Requests for the player list and the statistics of a gameweek."""
     at_g = F.col("period") == g
     rows = [
-        (f"fixtures/?event={g}", "fixture_payloads", None, None, None, g, _next_seq(landed.fixtures.where(at_g))),
         ("bootstrap-static/", "bootstrap_payloads", None, None, None, None, _next_seq(landed.bootstrap)),
         (f"event/{g}/live/", "live_payloads", None, None, None, g, _next_seq(landed.live.where(at_g))),
     ]
@@ -99,6 +106,19 @@ def land_answers(answers: DataFrame, landed: Landed, landed_dir: str) -> None:
         rows.write.parquet(os.path.join(landed_dir, f"{source}-{run}.parquet"))
 
 
+def next_gameweek(landed: Landed) -> int:
+    """The first gameweek that is not released."""
+    return len(released_periods(landed.fixtures)) + 1  # released gameweeks count from 1 without a gap
+
+
+def poll_matches(landed: Landed, service: Service, work_dir: str, landed_dir: str, g: int) -> DataFrame:
+    """Requests only the matches of a gameweek and lands the answer below
+    ``landed_dir``; returns it."""
+    found = land_payloads(service(match_requests(landed, g)), os.path.join(work_dir, "matches"))
+    land_answers(found, landed, landed_dir)
+    return found.select(*ANSWER_COLUMNS)
+
+
 def collect_gameweek(landed: Landed, service: Service, work_dir: str, landed_dir: str, g: int | None = None) -> DataFrame:
     """Make every request that gameweek ``g`` needs (by default the first
     one that is not released) and land the answers below ``landed_dir``.
@@ -106,8 +126,13 @@ def collect_gameweek(landed: Landed, service: Service, work_dir: str, landed_dir
     Answers are stored below ``work_dir``, a new folder, as they come.
     Returns one row per request, errors included.
     """
-    if g is None:
-        g = len(released_periods(landed.fixtures)) + 1  # released gameweeks count from 1 without a gap
+    g = next_gameweek(landed) if g is None else g
+    matches = poll_matches(landed, service, work_dir, landed_dir, g)
+    return matches.unionByName(collect_results(landed, service, work_dir, landed_dir, g))
+
+
+def collect_results(landed: Landed, service: Service, work_dir: str, landed_dir: str, g: int) -> DataFrame:
+    """Every request that a finished gameweek needs beside its matches."""
     pages = page_requests(landed)
     steps = [land_payloads(service(gameweek_requests(landed, g).unionByName(pages)), os.path.join(work_dir, "step-0"))]
     while True:

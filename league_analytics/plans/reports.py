@@ -30,6 +30,8 @@ class Report:
     at: Callable[[Season, int], DataFrame]
     over: Callable[[Season, list[int]], DataFrame]
     schema: str
+    # Columns that order the rows, with a minus for descending ones.
+    order: tuple[str, ...] = ()
 
 
 def _summary_over(season: Season, gameweeks: list[int]) -> DataFrame:
@@ -51,6 +53,7 @@ REPORTS: dict[str, Report] = {
             chips.chip_usage_season,
             "league_id bigint, manager_id bigint, Gameweek bigint, Points bigint, Chip string, "
             "counter double, period bigint",
+            ("league_id", "manager_id"),
         ),
         Report(
             "transfers",
@@ -67,6 +70,7 @@ REPORTS: dict[str, Report] = {
             "league_id bigint, manager_id bigint, original_total bigint, best_team_total bigint, "
             "best_team_total_with_captain bigint, points_on_bench bigint, "
             "unutilised_bench_points bigint, Gameweek bigint, period bigint",
+            ("-original_total", "manager_id"),
         ),
         Report(
             "summary_stats",
@@ -85,7 +89,9 @@ class DeclaredReport:
 
     ``sql`` names the season tables ``{first}`` and ``{second}`` and may use
     the parameters ``:gameweek`` and ``:prev_gameweek``; ``tables`` says
-    which season tables they are, ``schema`` what the columns are.
+    which season tables they are, ``schema`` what the columns are.  At a
+    gameweek the tables hold the season up to it, so that later gameweeks
+    never change a report.
     """
 
     name: str
@@ -96,7 +102,8 @@ class DeclaredReport:
     def at(self, season: Season, g: int) -> DataFrame:
         frames = {"player_gameweek": season.player_gameweek, "manager_gameweek": season.manager_gameweek}
         frames["manager_gameweek_performance"] = season.performance
-        return parameterized_sql(season.landed.squads.sparkSession, self.sql, g, *(frames[name] for name in self.tables))
+        upto = [frames[name].where(F.col("period") <= g) for name in self.tables]
+        return parameterized_sql(season.landed.squads.sparkSession, self.sql, g, *upto)
 
 
 DREAMTEAM_PICKS = DeclaredReport(
@@ -140,6 +147,14 @@ def read_report(spark: SparkSession, root: str, name: str) -> DataFrame:
     return storage.read_season(spark, reports_root(root), name, REPORTS[name].schema)
 
 
+def read_report_at(spark: SparkSession, root: str, name: str, g: int) -> DataFrame:
+    """One gameweek's stored report, in the order that the report declares;
+    files don't keep an order between them."""
+    rows = storage.read_partition(spark, reports_root(root), name, g, REPORTS[name].schema).drop("period")
+    order = REPORTS[name].order
+    return rows.orderBy(*(c.lstrip("-") for c in order), ascending=[not c.startswith("-") for c in order]) if order else rows
+
+
 def run_reports(
     season: Season, root: str, g: int | None = None, names: list[str] | None = None, declared: Sequence[DeclaredReport] = ()
 ) -> DataFrame:
@@ -177,3 +192,29 @@ def parameterized_sql(
         frames["second"] = second
     args = {"gameweek": int(gameweek), "prev_gameweek": int(gameweek) - 1}
     return spark.sql(sql, args=args, **frames)
+
+
+def register_report_functions(season: Season) -> None:
+    """Lets SQL in this session call every built-in report as a table
+    function of a gameweek, such as ``manager_rank(12)``, as often as a
+    statement needs.  The gameweek reaches the scan like any other filter.
+    """
+    spark = season.landed.squads.sparkSession
+    for name, report in REPORTS.items():
+        rows = report.over(season, season.released)
+        rows.createOrReplaceTempView(f"{name}_by_gameweek")
+        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema)
+        spark.sql(
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(at_gameweek BIGINT) RETURNS TABLE ({columns}) "
+            f"RETURN SELECT * FROM {name}_by_gameweek AS r WHERE r.Gameweek = at_gameweek"
+        )
+
+
+# Each member's move in the league table since the gameweek before.
+RANK_MOVERS_SQL = """
+SELECT now.league_id, now.manager_id, now.Gameweek AS period, now.Rank AS rank,
+       before.Rank AS previous_rank, before.Rank - now.Rank AS places_gained
+FROM manager_rank(:gameweek) AS now
+LEFT JOIN manager_rank(:prev_gameweek) AS before
+  ON before.league_id = now.league_id AND before.manager_id = now.manager_id
+"""

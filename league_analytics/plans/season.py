@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from league_analytics.operators import release, tables
-from league_analytics.plans.storage import read_season
+from league_analytics.plans.storage import Version, current, read_version
 from league_analytics.sources import dimensions as D
 from league_analytics.sources.landed import Landed
 from league_analytics.sources.squads import current_squad_rows
@@ -119,31 +119,50 @@ class Season:
                 self.__dict__[name].unpersist()
 
 
+MEMBERS_TABLE = "league_members"
+MEMBERS_SCHEMA = "league_id bigint, manager_id bigint, entry_name string, player_name string, period bigint"
+
+
 class StoredSeason(Season):
-    """A season whose three tables are read back from their stored
-    gameweek partitions (Parquet, declared schemas) instead of being
-    decoded from landed bodies.  Reports over it read only the columns and
-    gameweeks they use."""
+    """A season whose tables are read back from their stored gameweeks
+    (Parquet, declared schemas) instead of being decoded from landed bodies.
+    Reports over it read only the columns and gameweeks they use.
+
+    ``view`` names the version of each table to read, by default the latest;
+    league members are stored only in a season that has a version of them."""
 
-    def __init__(self, landed: Landed, tables_root: str, released: list[int], persist: bool = False):
+    def __init__(
+        self, landed: Landed, tables_root: str, released: list[int], persist: bool = False, view: dict[str, Version] | None = None
+    ):
         super().__init__(landed, released=released, persist=persist)
         self.tables_root = tables_root
+        self.view = view or {}
 
     def _stored(self, name: str, schema: str) -> DataFrame:
         spark = self.landed.squads.sparkSession
-        return read_season(spark, self.tables_root, name, schema).where(F.col("period").isin(self.released))
+        version = self.view[name] if name in self.view else current(spark, self.tables_root, name)
+        return read_version(spark, self.tables_root, name, schema, version)
+
+    def _released_rows(self, name: str, schema: str) -> DataFrame:
+        return self._stored(name, schema).where(F.col("period").isin(self.released))
+
+    @cached_property
+    def members(self) -> DataFrame:
+        if MEMBERS_TABLE in self.view:
+            return self._stored(MEMBERS_TABLE, MEMBERS_SCHEMA).drop("period")
+        return self._keep(D.league_members(self.landed.pages))
 
     @cached_property
     def player_gameweek(self) -> DataFrame:
-        return self._stored("player_gameweek", tables.PLAYER_GAMEWEEK_SCHEMA)
+        return self._released_rows("player_gameweek", tables.PLAYER_GAMEWEEK_SCHEMA)
 
     @cached_property
     def manager_gameweek(self) -> DataFrame:
-        return self._stored("manager_gameweek", tables.MANAGER_GAMEWEEK_SCHEMA)
+        return self._released_rows("manager_gameweek", tables.MANAGER_GAMEWEEK_SCHEMA)
 
     @cached_property
     def performance(self) -> DataFrame:
-        return self._stored("manager_gameweek_performance", tables.PERFORMANCE_SCHEMA)
+        return self._released_rows("manager_gameweek_performance", tables.PERFORMANCE_SCHEMA)
 
     @property
     def histories(self) -> DataFrame:

@@ -66,16 +66,13 @@ def _latest_valid(df: DataFrame, keys: list[str], valid, payload) -> DataFrame:
 # ---------------------------------------------------------------- players
 
 
-BOOTSTRAP_TYPE = f"struct<elements:{PLAYER_TYPE}, teams:{TEAM_TYPE}>"
+BOOTSTRAP_FIELDS = f"elements:{PLAYER_TYPE}, teams:{TEAM_TYPE}"
 
 
 def bootstrap_parsed(bootstrap: DataFrame) -> DataFrame:
     """Adds ``doc`` and ``valid``: an object with elements and teams arrays."""
     doc = F.col("doc")
-    return bootstrap.withColumn("doc", P.decode("body", BOOTSTRAP_TYPE)).withColumn(
-        "valid",
-        F.coalesce(P.is_object("body") & doc.elements.isNotNull() & doc.teams.isNotNull(), F.lit(False)),
-    )
+    return P.with_object(bootstrap, BOOTSTRAP_FIELDS).withColumn("valid", doc.elements.isNotNull() & doc.teams.isNotNull())
 
 
 def _bootstrap_payload():
@@ -158,14 +155,12 @@ def player_snapshots(bootstrap: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------- live
 
 
-LIVE_TYPE = f"struct<elements:{ELEMENTS_TYPE}>"
+LIVE_FIELDS = f"elements:{ELEMENTS_TYPE}"
 
 
 def live_parsed(live: DataFrame) -> DataFrame:
     """Adds ``doc`` and ``valid``: an object with an elements array."""
-    return live.withColumn("doc", P.decode("body", LIVE_TYPE)).withColumn(
-        "valid", F.coalesce(P.is_object("body") & F.col("doc.elements").isNotNull(), F.lit(False))
-    )
+    return P.with_object(live, LIVE_FIELDS).withColumn("valid", F.col("doc.elements").isNotNull())
 
 
 def current_live(live: DataFrame) -> DataFrame:
@@ -239,16 +234,13 @@ def fixtures(fixture_payloads: DataFrame) -> DataFrame:
 # -------------------------------------------------------------- standings
 
 
-PAGE_TYPE = f"struct<standings:struct<results:{RESULTS_TYPE}>>"
+PAGE_FIELDS = f"standings:struct<results:{RESULTS_TYPE}>"
 
 
 def pages_parsed(pages: DataFrame) -> DataFrame:
     """Adds ``doc`` and ``valid``: an object whose standings.results is an
     array."""
-    return pages.withColumn("doc", P.decode("body", PAGE_TYPE)).withColumn(
-        "valid",
-        F.coalesce(P.is_object("body") & F.col("doc.standings.results").isNotNull(), F.lit(False)),
-    )
+    return P.with_object(pages, PAGE_FIELDS).withColumn("valid", F.col("doc.standings.results").isNotNull())
 
 
 def listings(pages: DataFrame) -> DataFrame:

@@ -44,9 +44,10 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}*.parquet")
 
 
-def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One landed table, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_landed(spark: SparkSession, name: str, *data_dirs: str) -> DataFrame:
+    """One landed table, read with its declared schema; its rows may lie in
+    several folders."""
+    return spark.read.schema(SCHEMAS[name]).parquet(*(table_path(data_dir, name) for data_dir in data_dirs))
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -84,11 +85,11 @@ class Landed:
     fixtures: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "Landed":
+    def read(cls, spark: SparkSession, *data_dirs: str) -> "Landed":
         return cls(
-            squads=spread(read_landed(spark, data_dir, "squad_payloads")),
-            pages=spread(read_landed(spark, data_dir, "league_pages")),
-            live=spread(read_landed(spark, data_dir, "live_payloads")),
-            bootstrap=read_landed(spark, data_dir, "bootstrap_payloads"),
-            fixtures=read_landed(spark, data_dir, "fixture_payloads"),
+            squads=spread(read_landed(spark, "squad_payloads", *data_dirs)),
+            pages=spread(read_landed(spark, "league_pages", *data_dirs)),
+            live=spread(read_landed(spark, "live_payloads", *data_dirs)),
+            bootstrap=read_landed(spark, "bootstrap_payloads", *data_dirs),
+            fixtures=read_landed(spark, "fixture_payloads", *data_dirs),
         )

@@ -37,22 +37,47 @@ PICKS_TYPE = (
 )
 
 
-SQUAD_TYPE = f"struct<active_chip:string, entry_history:{HISTORY_TYPE}, picks:{PICKS_TYPE}>"
+# The chip is a VARIANT: a null is told from a missing key.
+SQUAD_FIELDS = f"active_chip:variant, entry_history:{HISTORY_TYPE}, picks:{PICKS_TYPE}"
+PICK_KEYS = ("element", "multiplier")
 
 
-def squad_valid(body: str, doc: str) -> Column:
-    """Object with ``active_chip`` (null allowed), an ``entry_history``
-    object and a ``picks`` array."""
-    d = F.col(doc)
-    return (
-        P.has_top_key(body, "active_chip") & d["entry_history"].isNotNull() & d["picks"].isNotNull()
-    )
+def _pick_texts() -> Column:
+    return F.from_json(F.get_json_object("body", "$.picks"), "array<string>")
+
+
+def picks_hold_keys() -> Column:
+    """Whether every pick is an object with the required keys.  Only squads
+    in which one of their values is NULL need a look at the text."""
+    filled = F.forall("doc.picks", lambda p: F.coalesce(p.element.isNotNull() & p.multiplier.isNotNull(), F.lit(False)))
+    return F.when(filled, True).otherwise(F.forall(_pick_texts(), lambda text: P.has_keys(text, *PICK_KEYS)))
 
 
 def with_validity(squads: DataFrame) -> DataFrame:
-    """Adds ``doc`` (the decoded body) and ``valid``."""
-    return squads.withColumn("doc", P.decode("body", SQUAD_TYPE)).withColumn(
-        "valid", F.coalesce(squad_valid("body", "doc"), F.lit(False))
+    """Adds ``doc``, the decoded body, and ``valid``: an object with
+    ``active_chip`` (null allowed), an ``entry_history`` object and an array
+    ``picks`` of objects that hold an element and a multiplier."""
+    parsed = P.with_object(squads, SQUAD_FIELDS)
+    doc = F.col("doc")
+    valid = doc["active_chip"].isNotNull() & doc["entry_history"].isNotNull() & doc["picks"].isNotNull() & picks_hold_keys()
+    return parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
+
+
+def chip() -> Column:
+    """The chip of a decoded body, as text."""
+    return F.try_variant_get("doc.active_chip", "$", "string")
+
+
+def squad_fault() -> Column:
+    """The first part of an invalid squad that has the wrong shape."""
+    doc = F.col("doc")
+    bad_pick = F.array_position(F.transform(_pick_texts(), lambda text: P.has_keys(text, *PICK_KEYS)), False)
+    return (
+        F.when(doc.isNull(), "$")
+        .when(doc["active_chip"].isNull(), "$.active_chip")
+        .when(doc["entry_history"].isNull(), "$.entry_history")
+        .when(bad_pick > 0, F.concat(F.lit("$.picks["), (bad_pick - 1).cast("string"), F.lit("]")))
+        .otherwise("$.picks")
     )
 
 
@@ -78,7 +103,7 @@ def current_squad_rows(squads: DataFrame, periods: Iterable[int] | None = None,
         F.col("snapshot_seq"),
         F.col("fetched_at"),
         F.col("league_id"),
-        F.col("doc.active_chip").alias("chip"),
+        chip().alias("chip"),
         F.col("doc.entry_history").alias("history"),
         *([F.col("doc.picks").alias("picks")] if with_picks else []),
     )

@@ -1,19 +1,20 @@
 """Quarantine of landed rows whose bodies are not the expected JSON.
 
 Rejects keep their request keys so a gap can be traced back to a fetch;
-valid rows are not touched.  Every check is a column expression, so
-validation is a filter over the scan with no shuffle.
+valid rows are not touched.  ``fault`` names the part of the body that has
+the wrong shape.  Every check is a column expression, so validation is a
+filter over the scan with no shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from league_analytics.functions import payload as P
 from league_analytics.sources import dimensions as D
 from league_analytics.sources.landed import Landed
-from league_analytics.sources.squads import with_validity
+from league_analytics.sources.squads import squad_fault, with_validity
 
 REJECT_COLUMNS = (
     "source",
@@ -26,6 +27,13 @@ REJECT_COLUMNS = (
     "reason",
 )
 
+
+def _first_missing(*paths: str) -> Column:
+    """The first of some paths into ``doc`` that decoded to nothing."""
+    steps = [F.when(F.col(f"doc.{path}").isNull(), f"$.{path}") for path in paths]
+    return F.when(F.col("doc").isNull(), "$").otherwise(F.coalesce(*steps))
+
+
 # Each landed table's decoder; it adds ``doc`` and ``valid``.
 DECODERS = {
     "squad_payloads": with_validity,
@@ -34,6 +42,13 @@ DECODERS = {
     "bootstrap_payloads": D.bootstrap_parsed,
     "fixture_payloads": D.fixtures_parsed,
 }
+FAULTS = {
+    "squad_payloads": squad_fault,
+    "league_pages": lambda: _first_missing("standings", "standings.results"),
+    "live_payloads": lambda: _first_missing("elements"),
+    "bootstrap_payloads": lambda: _first_missing("elements", "teams"),
+    "fixture_payloads": lambda: F.lit("$"),
+}
 
 
 def rejects(df: DataFrame, source: str) -> DataFrame:
@@ -57,6 +72,7 @@ def rejects_of(parsed: DataFrame, source: str) -> DataFrame:
         key("page").alias("page"),
         F.col("snapshot_seq"),
         F.col("reason"),
+        F.when(F.col("reason") == P.WRONG_SHAPE, FAULTS[source]()).alias("fault"),
     )
 
 

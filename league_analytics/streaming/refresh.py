@@ -1,72 +1,57 @@
 """Incremental refresh: build each released gameweek as it is released.
 
-The release stream drives a ``foreachBatch`` sink.  For the gameweeks
-released in a micro-batch it decodes only those gameweeks' bodies, writes
-their partitions of the three tables (and the gameweeks' rejected squad
-and statistics rows to a quarantine folder), computes the five reports over the
-stored season tables (replacing exactly those report partitions), then
-writes a small log of what it wrote under the batch id.  Each release
-costs one gameweek of decoding, not a season.  Spark commits the stream position only after
-the function returns, and every write replaces what a replay of the same
-batch would write, so a crash at any point is repaired by simply running
+The release stream drives a ``foreachBatch`` sink.  Each micro-batch brings
+the stored season up to date with the newly released gameweeks: only squads
+of these and of corrected gameweeks are decoded, and every built-in and
+declared report that they reach is written.  Rejected squad and statistics
+rows of the new gameweeks go to a quarantine folder.  Spark commits the
+stream position only after the function returns, and a replay finds the
+season up to date, so a crash at any point is repaired by simply running
 the stream again.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from league_analytics.plans import backfill as B
-from league_analytics.plans.reports import DEFAULT_REPORTS
+from league_analytics.plans import backfill, reports, storage, upkeep
+from league_analytics.plans.reports import DeclaredReport
 from league_analytics.sources.landed import Landed, stream_landed
 from league_analytics.sources.validate import rejects
 from league_analytics.streaming.release import release_stream
 
-LOG_SCHEMA = "dataset string, period bigint, row_count bigint, batch_id bigint"
 
-
-def _log_dir(root: str) -> str:
-    return os.path.join(root, "refresh_log")
-
-
-def _releases_dir(root: str) -> str:
-    return os.path.join(root, "releases")
-
-
-def refresh_batch(spark: SparkSession, data_dir: str, root: str, releases: DataFrame, batch_id: int) -> None:
+def refresh_batch(
+    spark: SparkSession, data_dir: str, root: str, releases: DataFrame, batch_id: int, declared: Sequence[DeclaredReport] = ()
+) -> None:
     """Write tables and reports for the gameweeks released in one batch.
 
     Their reports cover the season so far as its data stands now, late
     corrections to earlier gameweeks included.
     """
-    rows = releases.select("period", "release_order").collect()
-    if not rows:
+    periods = sorted(int(row.period) for row in releases.select("period").collect())
+    if not periods:
         return
-    periods = sorted(int(r.period) for r in rows)
     landed = Landed.read(spark, data_dir)
     for source, df in (("squad_payloads", landed.squads), ("live_payloads", landed.live)):
-        rejects(df.where(F.col("period").isin(periods)), source).write.mode("overwrite").parquet(
-            os.path.join(root, "quarantine", source, f"batch_id={batch_id}")
-        )
+        rejected = rejects(df.where(F.col("period").isin(periods)), source)
+        storage.write_snapshot(rejected, os.path.join(root, "quarantine", source, f"batch_id={batch_id}"))
     # Releases are consecutive from gameweek 1, so everything up to the
     # newest release is released.
-    written = B.write_current(landed, root, list(range(1, periods[-1] + 1)), {name: periods for name in (*B.TABLES, *DEFAULT_REPORTS)})
-    spark.createDataFrame(rows, "period long, release_order long").write.mode("overwrite").parquet(
-        os.path.join(_releases_dir(root), f"batch_id={batch_id}")
-    )
-    log = spark.createDataFrame([(d, p, n) for d, p, n in written], "dataset string, period bigint, row_count bigint")
-    log.write.mode("overwrite").parquet(os.path.join(_log_dir(root), f"batch_id={batch_id}"))
+    upkeep.update_season(landed, root, range(1, periods[-1] + 1), declared)
 
 
-def run_incremental_refresh(spark: SparkSession, data_dir: str, root: str, checkpoint: str) -> None:
+def run_incremental_refresh(
+    spark: SparkSession, data_dir: str, root: str, checkpoint: str, declared: Sequence[DeclaredReport] = ()
+) -> None:
     """Process every poll landed so far (``availableNow``) and stop."""
     releases = release_stream(stream_landed(spark, data_dir, "fixture_payloads"))
     query = (
-        releases.writeStream.foreachBatch(lambda df, batch_id: refresh_batch(spark, data_dir, root, df, batch_id))
+        releases.writeStream.foreachBatch(lambda df, batch_id: refresh_batch(spark, data_dir, root, df, batch_id, declared))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -74,15 +59,9 @@ def run_incremental_refresh(spark: SparkSession, data_dir: str, root: str, check
     query.awaitTermination()
 
 
-def refresh_log(spark: SparkSession, root: str) -> DataFrame:
-    """What the refresh wrote: the latest row count per (dataset, period)."""
-    try:
-        log = spark.read.schema(LOG_SCHEMA).parquet(_log_dir(root))
-    except AnalysisException:
-        return spark.createDataFrame([], "dataset string, period bigint, row_count bigint")
-    latest = Window.partitionBy("dataset", "period").orderBy(F.col("batch_id").desc())
-    return (
-        log.withColumn("_n", F.row_number().over(latest))
-        .where("_n = 1")
-        .select("dataset", "period", "row_count")
-    )
+def refresh_log(spark: SparkSession, root: str, declared: Sequence[DeclaredReport] = ()) -> DataFrame:
+    """What is stored: the row count of every dataset and gameweek."""
+    found = [(backfill.tables_root(root), name) for name in backfill.TABLES]
+    found += [(reports.reports_root(root), name) for name in (*reports.DEFAULT_REPORTS, *(report.name for report in declared))]
+    rows = [(name, g, entry.rows) for folder, name in found for g, entry in storage.current(spark, folder, name).items()]
+    return spark.createDataFrame(rows, "dataset string, period bigint, row_count bigint")

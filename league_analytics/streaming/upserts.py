@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from league_analytics.plans import storage
 from league_analytics.sources import dimensions as D
 from league_analytics.sources.landed import stream_landed
-from league_analytics.sources.squads import HISTORY_FIELDS, with_validity
+from league_analytics.sources.squads import HISTORY_FIELDS, chip, with_validity
 from league_analytics.sources.validate import rejects, rejects_of
 
 # Landed files that one micro-batch reads at most; a backlog takes several.
@@ -58,7 +58,7 @@ def _store(rows: DataFrame, root: str, name: str, schema: str, batch: str) -> No
 
 
 def _stored(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
-    return storage.read_season(spark, root, name, schema).drop("batch")
+    return storage.read_folder(spark, os.path.join(root, name), schema).drop("batch")
 
 
 def _quarantine(rejected: DataFrame, source: str, root: str, batch: str) -> None:
@@ -92,7 +92,7 @@ def merge_squads(landed: DataFrame, root: str, batch: str) -> None:
         rows = parsed.where("valid").select(
             "manager_id",
             "period",
-            F.col("doc.active_chip").alias("chip"),
+            chip().alias("chip"),
             *[F.col(f"doc.entry_history.{f}").alias(f) for f in HISTORY_FIELDS],
             "snapshot_seq",
             "fetched_at",

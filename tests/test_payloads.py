@@ -128,3 +128,28 @@ def test_extra_fields_report_every_json_type(spark):
     squads = [(1, 10, 100, 1, 1, at(1), 200, squad_body(None, history, []))]
     got = {(r.field, r.json_type) for r in extra_payload_fields(landed(spark, squads=squads)).collect()}
     assert got == {("note", "string"), ("flag", "boolean"), ("extra", "object"), ("list", "array"), ("ratio", "number")}
+
+
+def test_squads_have_the_declared_shape_and_nothing_after_it(spark):
+    # Made-up bodies: a valid squad, and what must not pass for one.
+    good = '{"active_chip": null, "entry_history": {"event": 1}, "picks": [{"element": 1, "multiplier": null}]}'
+    pick = '{"element": 1, "multiplier": null}'
+    cases = [
+        (good, None, None),
+        (good + " \n", None, None),
+        (good.replace(f"[{pick}]", "[]"), None, None),
+        (good.replace(pick, pick + ", {}"), "wrong_shape", "$.picks[1]"),
+        (good.replace(pick, "null"), "wrong_shape", "$.picks[0]"),
+        (good.replace(pick, "7"), "wrong_shape", "$.picks[0]"),
+        (good.replace(', "multiplier": null', ""), "wrong_shape", "$.picks[0]"),
+        (good.replace(f"[{pick}]", "{}"), "wrong_shape", "$.picks"),
+        (good.replace('"active_chip": null, ', ""), "wrong_shape", "$.active_chip"),
+        (good.replace('{"event": 1}', "[]"), "wrong_shape", "$.entry_history"),
+        ("[1]", "wrong_shape", "$"),
+        *((good + after, "not_json", None) for after in (",1]", ",1,2]", ',{"a": 1}]', "]", "}", " x", ',{"_mark":1}]')),
+        (good[:-1], "not_json", None),
+        ("", "not_json", None),
+    ]
+    rows = [(at, 1, 2, 3, 1, None, 200, body) for at, (body, _, _) in enumerate(cases)]
+    found = {row.request_id: (row.reason, row.fault) for row in validate_payloads(landed(spark, squads=rows)).collect()}
+    assert [found.get(at, (None, None)) for at in range(len(cases))] == [case[1:] for case in cases]

@@ -81,9 +81,15 @@ def test_published_tables(spark, tmp_path):
     season = _season(spark)
     root = str(tmp_path / "stored")
     storage.write_periods(season.performance, root, "manager_gameweek_performance", [1, 2], tables.PERFORMANCE_SCHEMA)
-    out = storage.publish_tables(spark, root, {"manager_gameweek_performance": tables.PERFORMANCE_SCHEMA}, str(tmp_path / "pub"))
+    out = storage.publish_tables(spark, root, {"manager_gameweek_performance": tables.PERFORMANCE_SCHEMA})
     assert [tuple(r) for r in out.collect()] == [("manager_gameweek_performance", 2, 2)]
-    assert spark.table("manager_gameweek_performance").count() == 2
+    published = spark.table("manager_gameweek_performance")
+    assert sorted(published.collect()) == sorted(storage.read_season(spark, root, "manager_gameweek_performance", tables.PERFORMANCE_SCHEMA).collect())
+    # A filter reads only the folders of its gameweek.
+    assert len(published.where("period = 2").inputFiles()) < len(published.inputFiles())
+    storage.write_periods(season.performance.limit(0), root, "manager_gameweek_performance", [2], tables.PERFORMANCE_SCHEMA)
+    again = storage.publish_tables(spark, root, {"manager_gameweek_performance": tables.PERFORMANCE_SCHEMA})
+    assert [tuple(r) for r in again.collect()] == [("manager_gameweek_performance", 1, 1)]
 
 
 def test_validation_covers_every_source(spark):
@@ -131,7 +137,7 @@ def test_reports_do_not_depend_on_partitioning(spark):
     perf = [(m, rnd.choice([None, "wildcard", "bboost"]), 3, rnd.randint(0, 90), rnd.choice([None, *range(40)]), 1, 0, 0, 0, 0, None, 3) for m in range(1, 320)]
     season = Season(landed(spark), released=[1, 2, 3])
     season.__dict__["members"] = spark.createDataFrame(members, "league_id bigint, manager_id bigint")
-    season.__dict__["performance"] = spark.createDataFrame(perf, tables.PERFORMANCE_SCHEMA)
+    season.__dict__["performance"] = season.__dict__["histories"] = spark.createDataFrame(perf, tables.PERFORMANCE_SCHEMA)
     results = []
     for partitions in ("3", "11"):
         spark.conf.set("spark.sql.shuffle.partitions", partitions)

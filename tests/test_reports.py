@@ -23,7 +23,7 @@ def fake_season(spark, released, members=None, perf=None, mg=None, pg=None):
     if members is not None:
         season.__dict__["members"] = spark.createDataFrame(members, "league_id bigint, manager_id bigint")
     if perf is not None:
-        season.__dict__["performance"] = spark.createDataFrame(perf, PERF)
+        season.__dict__["performance"] = season.__dict__["histories"] = spark.createDataFrame(perf, PERF)
     if mg is not None:
         season.__dict__["manager_gameweek"] = spark.createDataFrame(mg, MG)
     if pg is not None:

@@ -26,7 +26,9 @@ def test_rewrites_replace_only_their_gameweek(spark, tmp_path):
     rows = [(m, None, g, 10 * g, 0, 0, 0, 0, 0, 0, None, g) for m in (1, 2) for g in (1, 2, 3)]
     counts = storage.write_periods(_perf(spark, rows), root, NAME, [1, 2, 3], PERFORMANCE_SCHEMA)
     assert counts == {1: 2, 2: 2, 3: 2}
-    untouched = _files(os.path.join(root, NAME, "period=1"))
+    first = storage.current(spark, root, NAME)
+    untouched = _files(os.path.join(root, NAME, f"run={first[1].run}", "period=1"))
+    assert untouched
 
     # An empty result clears its gameweek; writing g=2 twice leaves one copy.
     assert storage.write_partition(_perf(spark, []), root, NAME, 3, PERFORMANCE_SCHEMA) == 0
@@ -35,10 +37,35 @@ def test_rewrites_replace_only_their_gameweek(spark, tmp_path):
 
     back = storage.read_season(spark, root, NAME, PERFORMANCE_SCHEMA)
     assert sorted((r.manager_id, r.period) for r in back.collect()) == [(1, 1), (1, 2), (2, 1), (2, 2)]
-    assert _files(os.path.join(root, NAME, "period=1")) == untouched
+    last = storage.current(spark, root, NAME)
+    assert last[1] == first[1] and _files(os.path.join(root, NAME, f"run={first[1].run}", "period=1")) == untouched
     assert dict(back.dtypes)["chip"] == "string"
 
 
+def test_a_stopped_writer_leaves_the_old_gameweek(spark, tmp_path):
+    root, row = str(tmp_path), (1, None, 1, 5, 5, 0, 0, 0, 0, 0, None, 1)
+    storage.write_periods(_perf(spark, [row]), root, NAME, [1], PERFORMANCE_SCHEMA)
+    begun = storage.read_season(spark, root, NAME, PERFORMANCE_SCHEMA)
+    newer = [(m, *row[1:]) for m in (2, 3)]
+    staged = storage.stage(_perf(spark, newer), root, NAME, [1], PERFORMANCE_SCHEMA)  # and stops here
+    assert [r.manager_id for r in storage.read_season(spark, root, NAME, PERFORMANCE_SCHEMA).collect()] == [1]
+    changes = storage.changed_rows(begun, storage.read_version(spark, root, NAME, PERFORMANCE_SCHEMA, staged))
+    assert [tuple(r) for r in changes.collect()] == [(1, 1, 2)]
+    storage.commit(spark, root, NAME, staged)
+    assert sorted(r.manager_id for r in storage.read_season(spark, root, NAME, PERFORMANCE_SCHEMA).collect()) == [2, 3]
+    assert [r.manager_id for r in begun.collect()] == [1]  # a reader that has begun keeps its files
+    assert len(storage.superseded(spark, root, NAME)) == 1
+
+
+def test_commits_of_two_writers_both_count(spark, tmp_path):
+    root = str(tmp_path)
+    row = lambda g: (1, None, g, 5, 5, 0, 0, 0, 0, 0, None, g)
+    staged = [storage.stage(_perf(spark, [row(g)]), root, NAME, [g], PERFORMANCE_SCHEMA) for g in (1, 2)]
+    for one in staged:
+        storage.commit(spark, root, NAME, one)
+    assert sorted(r.period for r in storage.read_season(spark, root, NAME, PERFORMANCE_SCHEMA).collect()) == [1, 2]
+
+
 def test_reading_what_was_never_written(spark, tmp_path):
     assert storage.read_season(spark, str(tmp_path), NAME, PERFORMANCE_SCHEMA).count() == 0
     rows = [(1, None, 1, 5, 5, 0, 0, 0, 0, 0, None, 1)]
