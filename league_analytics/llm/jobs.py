@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from league_analytics.llm import (
     byte_bpe,
     decontamination,
+    importance_resampling,
+    language_model,
+    lexical_search,
     near_duplicates,
     personal_data,
     quality,
@@ -134,3 +137,20 @@ def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of every document, by kind and place."""
     found = personal_data.personal_data(_read(spark, folder, "documents"))
     return found.select("doc_id", *_counted("findings", ["email", "ip", "card", "phone"]))
+
+
+def importance_resampling_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark."""
+    return importance_resampling.resample(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
+def lexical_search_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return lexical_search.ranked_search(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
+def language_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is, learned from six sevenths of them."""
+    held_out = _in_fold(7, 2)
+    scored = language_model.text_scores(_read(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
