@@ -4,7 +4,8 @@ Rules decide the addresses that they cover.  For the others, the addresses
 of each host are sorted into a tree of path templates, level by level: a
 path segment stays a branch of its own only if it is frequent and its share
 of blocked addresses differs from that of its siblings; all other segments
-become the wildcard ``*``.  A template is rejected when the addresses in it
+become the wildcard ``*``.  The tree ends where no branch mixes blocked with
+other addresses.  A template is rejected when the addresses in it
 that rules decide are almost all blocked.
 """
 
@@ -18,11 +19,10 @@ from pyspark.sql import functions as F
 from league_analytics.llm.stored import stored
 from league_analytics.operators.joins import salted_join
 
-# Path segments that a template tells apart; the rest of a path is ignored.
-DEPTH = 3
-# Addresses that a branch needs, and by how many standard errors its share
-# of blocked addresses must differ from that of all branches beside it.
-BRANCH_ROWS, BRANCH_ERRORS = 20, 3.0
+# Addresses that a branch needs, and the least likelihood ratio statistic by
+# which its share of blocked addresses differs from that of all branches
+# beside it (9 is as rare as three standard errors).
+BRANCH_ROWS, BRANCH_DIFFERENCE = 20, 9.0
 # Purity starts at one half, held by this many imagined addresses, and
 # rejects a template from here on.
 PRIOR_ROWS, REJECTED_FROM = 10, 0.9
@@ -91,21 +91,35 @@ def _fits(rule: Rule) -> Column:
 
 
 def _with_templates(pages: DataFrame) -> DataFrame:
-    """``pages`` with the template of each path in its host's tree."""
-    pages = pages.withColumn("template", F.lit(""))
-    for level in range(DEPTH):
-        segments = F.split(F.ltrim("path", F.lit("/")), "/")
+    """``pages`` with the template of each path in its host's tree.
+
+    Each level takes a few jobs; there are as many as some host has branches
+    of ``BRANCH_ROWS`` addresses or more in which blocked ones are mixed with
+    others."""
+    segments = F.split(F.ltrim("path", F.lit("/")), "/")
+    pages, level = pages.withColumn("template", F.lit("")), 0
+    while True:
         pages = stored(pages.withColumn("segment", F.get(segments, F.lit(level))), "templates")
         inner = pages.where("segment != ''")
         counts = [F.count("*").alias("n"), F.count_if(F.col("ruled") == "block").alias("blocked")]
-        branches = inner.groupBy("host", "template", "segment").agg(*counts).where(F.col("n") >= BRANCH_ROWS)
         together = inner.groupBy("host", "template").agg(*(one.alias(f"all_{name}") for one, name in zip(counts, ("n", "blocked"))))
-        beside = salted_join(branches, together, ["host", "template"], F.col("segment"))
-        share = F.col("all_blocked") / F.col("all_n")
-        error = F.sqrt(F.greatest(share * (1 - share), F.lit(1e-9)) / F.col("n"))
-        differs = F.abs(F.col("blocked") / F.col("n") - share) >= BRANCH_ERRORS * error
-        own = beside.where(differs).select("host", "template", "segment", F.lit(True).alias("own"))
+        mixed = stored(together.where((F.col("all_n") >= BRANCH_ROWS) & F.col("all_blocked").between(1, F.col("all_n") - 1)), "mixed")
+        if mixed.isEmpty():
+            # What is left of the paths needs no telling apart.
+            return pages.withColumn("template", F.concat("template", F.when(F.col("segment") != "", F.lit("/*")).otherwise(F.lit("")))).drop("segment")
+        branches = inner.groupBy("host", "template", "segment").agg(*counts).where(F.col("n") >= BRANCH_ROWS)
+        beside = salted_join(branches, mixed, ["host", "template"], F.col("segment"))
+        own = beside.where(_difference() >= BRANCH_DIFFERENCE).select("host", "template", "segment", F.lit(True).alias("own"))
         pages = salted_join(pages, own, ["host", "template", "segment"], F.col("key"), "left")
         step = F.when(F.col("segment") != "", F.concat(F.lit("/"), F.when(F.col("own"), F.col("segment")).otherwise("*")))
         pages = pages.withColumn("template", F.concat("template", F.coalesce(step, F.lit("")))).drop("segment", "own")
-    return stored(pages, "templates")
+        level += 1
+
+
+def _difference() -> Column:
+    """How much likelier the blocked addresses of a branch and of all others
+    beside it are with two shares than with one."""
+    n, blocked, all_n, all_blocked = map(F.col, ("n", "blocked", "all_n", "all_blocked"))
+    terms = lambda *counts: sum(F.when(count > 0, count * F.ln(count)).otherwise(0.0) for count in counts)
+    cells = terms(blocked, n - blocked, all_blocked - blocked, all_n - n - all_blocked + blocked)
+    return 2 * (cells - terms(n, all_n - n) - terms(all_blocked, all_n - all_blocked) + terms(all_n))
