@@ -18,6 +18,8 @@ from league_analytics.llm.byte_alphabet import token_bytes
 
 # Characters of a long text that are encoded in one call.
 PIECE_CHARS = 1 << 16
+# Characters beyond which a piece counts as one without a safe cut.
+UNCUT_CHARS = 2 * PIECE_CHARS
 # Every pattern that splits text for byte-level BPE starts a new word where
 # white space follows a letter or digit, so a cut there changes no token.
 _SAFE_CUT = re.compile(r"(?<=[A-Za-z0-9])(?=[ \n])")
@@ -74,8 +76,11 @@ def _counter(kind: str, content: bytes) -> Callable[[list[str]], list[int]]:
         model = sentencepiece.SentencePieceProcessor(model_proto=content)
         return lambda batch: [len(ids) for ids in model.encode(batch, num_threads=1)]
     if _is_plain_byte_bpe(spec := json.loads(content)):
-        return _byte_bpe_counter(spec)
+        return _byte_bpe_counter(spec, content)
+    return _library_counter(content)
 
+
+def _library_counter(content: bytes) -> Callable[[list[str]], list[int]]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
     from tokenizers import Tokenizer
 
@@ -99,19 +104,26 @@ def _is_plain_byte_bpe(spec: dict) -> bool:
     )
 
 
-def _byte_bpe_counter(spec: dict) -> Callable[[list[str]], list[int]]:
+def _byte_bpe_counter(spec: dict, content: bytes) -> Callable[[list[str]], list[int]]:
     """Counts with tiktoken, which gives the same tokens from the same
-    vocabulary in about a third of the time."""
+    vocabulary in about a third of the time.  It cannot take very long runs
+    of white space; pieces that have no safe cut, as these, are left to the
+    tokenizers library."""
     import tiktoken
 
     special = {token["content"]: token["id"] for token in spec["added_tokens"]}
     ranks = {token_bytes(token): rank for token, rank in spec["model"]["vocab"].items() if token not in special}
+    library = functools.cache(lambda: _library_counter(content))
     encoding = tiktoken.Encoding("counts", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     def lengths(batch: list[str]) -> list[int]:
         parts = [(row, piece) for row, text in enumerate(batch) for piece in pieces(text)]
-        found = encoding.encode_batch([piece for _, piece in parts], num_threads=1, allowed_special="all")
         counts = [0] * len(batch)
+        if uncut := [part for part in parts if len(part[1]) > UNCUT_CHARS]:
+            for (row, _), length in zip(uncut, library()([piece for _, piece in uncut]), strict=True):
+                counts[row] += length
+            parts = [part for part in parts if len(part[1]) <= UNCUT_CHARS]
+        found = encoding.encode_batch([piece for _, piece in parts], num_threads=1, allowed_special="all")
         for (row, _), ids in zip(parts, found, strict=True):
             counts[row] += len(ids)
         return counts

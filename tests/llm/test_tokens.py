@@ -52,3 +52,14 @@ def test_pieces_make_up_the_text():
 def test_empty_table(spark, tokenizer_file):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert token_counts(docs, tokenizer_file).count() == byte_bpe.encode(docs, tokenizer_file).count() == 0
+
+
+def test_counts_of_long_runs_equal_those_of_the_library(spark, tokenizer_file):
+    from tokenizers import Tokenizer
+
+    texts = [" " * 1_000_000, "a \n" + "\n" * 700_000 + "b c", "x" * 300_000, "one " * 100_000 + " " * 500_000 + "end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    library = Tokenizer.from_file(tokenizer_file)
+    library.no_truncation()
+    found = {row.doc_id: row.n_tokens for row in token_counts(docs, tokenizer_file).collect()}
+    assert found == {at: len(library.encode(text, add_special_tokens=False)) for at, text in enumerate(texts)}
