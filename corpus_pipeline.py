@@ -1,11 +1,17 @@
 """From raw documents to token shards, stage by stage.
 
 Each stage works on all documents that the one before it kept, and all but
-the last return the columns of the ``documents`` table.
+the last return the columns of the ``documents`` table, whatever further
+columns it has.  Rows are told apart by a number of their own: those without
+a ``doc_id``, or that repeat one, are judged like any other.  A null or empty
+text is never poor by itself, a copy, contaminated or secret.  An empty table
+stays empty.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,32 +19,46 @@ from league_analytics.llm import byte_bpe, decontamination, near_duplicates, qua
 from league_analytics.llm.jobs import QUALITY_FROM, tokenizer_file
 from league_analytics.llm.stored import held_if_small, stored
 
+# Spans of secrets, and documents with any, that every task may hold.
+HELD_SPANS = 1_000_000
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out documents that resemble those labelled as poor."""
-    scored = quality.quality_scores(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return _without(docs, scored.where(F.col("score") < QUALITY_FROM))
+    rows = Rows.of(docs)
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
+    labels = labels.join(rows.numbered.select("doc_id", rows.number), "doc_id").select(F.col(rows.number).alias("doc_id"), "quality")
+    return rows.without(quality.quality_scores(rows.texts(), labels).where(F.col("score") < QUALITY_FROM))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves one document of each group of near-duplicates."""
-    return _without(docs, near_duplicates.near_duplicates(docs).where("not kept"))
+    rows = Rows.of(docs)
+    return rows.without(near_duplicates.near_duplicates(rows.texts()).where("not kept"))
 
 
 def keep_unseen(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out documents that give benchmark items away."""
-    found = decontamination.benchmark_matches(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return _without(docs, decontamination.contamination(found).where("contaminated"))
+    rows = Rows.of(docs)
+    found = decontamination.benchmark_matches(rows.texts(), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return rows.without(decontamination.contamination(found).where("contaminated"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Puts a mark in place of every secret."""
-    found = secret_scan.secrets(docs).where(F.size("findings") > 0).select("blob", "findings").dropDuplicates(["blob"])
-    found = held_if_small(stored(found, "redacted"), max_rows=500_000)
-    joined = docs.join(found, secret_scan.blob_of(docs["text"]) == found["blob"], "left")
-    clean = redaction.without(F.col("text"), F.col("findings"), "[secret]")
+    rows = Rows.of(docs)
+    spans = _unused(docs, "spans")
+    found = secret_scan.secrets(rows.texts()).where(F.size("findings") > 0)
+    found = stored(found.select(F.col("doc_id").alias(rows.number), F.col("findings").alias(spans)), "redacted")
+    # Bounded by what it holds, not only by its rows.
+    if (found.agg(F.sum(F.size(spans) + 1)).head()[0] or 0) <= HELD_SPANS:
+        found = F.broadcast(found)
+    clean = redaction.without(F.col("text"), F.col(spans), "[secret]")
     changed = {"text": clean, "n_chars": F.length(clean).cast("long")}
-    return joined.select(*(F.when(F.col("findings").isNotNull(), changed.get(name)).otherwise(docs[name]).alias(name) if name in changed else docs[name] for name in docs.columns))
+    joined = rows.numbered.join(found, rows.number, "left")
+    return joined.select(
+        *(F.when(F.col(spans).isNotNull(), changed[name]).otherwise(F.col(name)).alias(name) if name in changed else name for name in docs.columns)
+    )
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,6 +84,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``; rows without an id stay."""
-    return docs.join(held_if_small(stored(dropped.select("doc_id"), "dropped")), "doc_id", "left_anti").select(*docs.columns)
+def _unused(docs: DataFrame, name: str) -> str:
+    """A column name that ``docs`` doesn't have."""
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
+class Rows(NamedTuple):
+    """Documents with a stored number for each row."""
+
+    numbered: DataFrame
+    number: str
+
+    @classmethod
+    def of(cls, docs: DataFrame) -> Rows:
+        number = _unused(docs, "row")
+        return cls(stored(docs.withColumn(number, F.monotonically_increasing_id()), "numbered"), number)
+
+    def texts(self) -> DataFrame:
+        """What operators read, with the number as ``doc_id``."""
+        return self.numbered.select(F.col(self.number).alias("doc_id"), "text")
+
+    def without(self, dropped: DataFrame) -> DataFrame:
+        """The documents but for those whose numbers ``dropped`` holds."""
+        left_out = stored(dropped.select(F.col("doc_id").alias(self.number)), "dropped")
+        return self.numbered.join(held_if_small(left_out), self.number, "left_anti").drop(self.number)

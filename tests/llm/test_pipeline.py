@@ -1,3 +1,5 @@
+import random
+
 import corpus_pipeline
 
 
@@ -16,3 +18,26 @@ def test_stages_keep_clean_documents_and_columns(spark, small_dir):
 
 def stage_result(spark, docs, folder):
     return corpus_pipeline.STAGES[-1][1](spark, docs, folder).where("n_tokens > 0 or ids is not null").count()
+
+
+def test_stages_take_odd_rows_and_further_columns(spark, tmp_path):
+    # Made-up texts; the token stands in for a secret.
+    chosen = random.Random(2)
+    text = lambda: " ".join("".join(chosen.choices("abcdefgh", k=5)) for _ in range(60))
+    copied, passage, secret = text(), text(), text() + ' token = "0123456789abcdef0123456789abcdef"'
+    schema = "doc_id long, text string, n_chars long, findings string, row int, blob string"
+    texts = [(1, copied), (None, copied), (1, copied), (None, passage), (7, secret), (7, text()), (8, None), (9, ""), (10, "word " * 50_000)]
+    docs = spark.createDataFrame([(key, one, len(one or ""), "kept", at, None) for at, (key, one) in enumerate(texts)], schema)
+    folder = str(tmp_path)
+    spark.createDataFrame([(7, 1)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    left = {name: stage(spark, docs, folder) for name, stage in corpus_pipeline.STAGES[:-1]}
+    rows = {name: {row.row: row for row in found.collect()} for name, found in left.items()}
+    assert all(found.columns == docs.columns for found in left.values())
+    assert set(rows["quality"]) == set(range(9))
+    assert len({0, 1, 2} & set(rows["near_duplicates"])) == 1 and {3, 4, 5, 6, 7, 8} <= set(rows["near_duplicates"])
+    assert set(rows["decontamination"]) == set(range(9)) - {3}
+    changed = {at for at, row in rows["secrets"].items() if row.text != texts[at][1]}
+    assert changed == {4} and "[secret]" in rows["secrets"][4].text and rows["secrets"][4].n_chars == len(rows["secrets"][4].text)
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), folder).count() == 0, name
