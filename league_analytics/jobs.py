@@ -17,6 +17,8 @@ from league_analytics.operators import (
     captaincy,
     chips,
     coverage,
+    decisions,
+    forecast,
     lineup,
     ownership,
     payload_fields,
@@ -33,7 +35,7 @@ from league_analytics.sources import squads as S
 from league_analytics.sources.fetch import Service, land_payloads, recorded_service
 from league_analytics.sources.landed import Landed
 from league_analytics.sources.validate import REJECT_COLUMNS, rejects, validate_payloads
-from league_analytics.streaming import refresh, upserts
+from league_analytics.streaming import live_standings, refresh, upserts
 from league_analytics.streaming import release as release_streams
 
 
@@ -332,6 +334,31 @@ def value_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings.value_history(_season(spark, data_dir))
 
 
+def player_spells_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long every manager kept each player, and what that brought."""
+    return decisions.player_spells(_season(spark, data_dir))
+
+
+def chip_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every chip of the season earned."""
+    return decisions.chip_returns(_season(spark, data_dir))
+
+
+def best_transfer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The affordable swap that would have gained every manager most."""
+    return decisions.best_transfer(_season(spark, data_dir))
+
+
+def points_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast points of every player, beside what followed."""
+    return forecast.points_forecast(_season(spark, data_dir))
+
+
+def lineup_advice_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eleven and captain that every manager should field next."""
+    return forecast.lineup_advice(_season(spark, data_dir))
+
+
 def declared_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A report declared as SQL, published at the last released gameweek."""
     season, root, report = _season(spark, data_dir), fresh_dir(spark, "declared"), reports.DREAMTEAM_PICKS
@@ -432,6 +459,13 @@ def live_stats_upsert_stream_job(spark: SparkSession, data_dir: str) -> DataFram
     return upserts.read_live_stats(spark, root)
 
 
+def live_standings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """League tables kept live by every landed statistics response."""
+    root = fresh_dir(spark, "live-standings")
+    live_standings.run_live_standings(spark, data_dir, root, fresh_dir(spark, "live-standings-checkpoint"))
+    return live_standings.read_live_standings(spark, root)
+
+
 def league_members_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "member-upserts")
     upserts.run_league_members_stream(spark, data_dir, root, fresh_dir(spark, "member-upserts-checkpoint"))

@@ -55,6 +55,8 @@ valid_squads AS (
     AND json_exists(body, '$.active_chip')
     AND json_type(body, '$.entry_history') = 'OBJECT'
     AND json_type(body, '$.picks') = 'ARRAY'
+    AND coalesce(list_bool_and(list_transform(json_extract(body, '$.picks[*]'),
+                                lambda p: json_exists(p, '$.element') AND json_exists(p, '$.multiplier'))), true)
 ),
 current_squads AS (
   SELECT * EXCLUDE (rn) FROM (
@@ -605,7 +607,9 @@ WITH checked AS (
   SELECT 'squad_payloads' AS source, request_id, league_id, manager_id, period, CAST(NULL AS BIGINT) AS page,
          snapshot_seq, body,
          CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' AND json_exists(body, '$.active_chip')
-           AND json_type(body, '$.entry_history') = 'OBJECT' AND json_type(body, '$.picks') = 'ARRAY' END AS ok
+           AND json_type(body, '$.entry_history') = 'OBJECT' AND json_type(body, '$.picks') = 'ARRAY'
+           AND coalesce(list_bool_and(list_transform(json_extract(body, '$.picks[*]'),
+                                lambda p: json_exists(p, '$.element') AND json_exists(p, '$.multiplier'))), true) END AS ok
   FROM squad_payloads
   UNION ALL
   SELECT 'league_pages', NULL, league_id, NULL, NULL, page, snapshot_seq, body,
@@ -631,6 +635,159 @@ SELECT source, CAST(request_id AS BIGINT) AS request_id, CAST(league_id AS BIGIN
 FROM checked WHERE NOT coalesce(ok, false)
 """
 
+# Picks with their slots, players' scores, and squads that last.
+_DECISION_CTES = """
+, slots AS (
+  SELECT manager_id, period, chip, unnest(picks) AS p FROM (
+    SELECT manager_id, period, json_extract_string(body, '$.active_chip') AS chip,
+           from_json(json_extract(body, '$.picks'), '[{"element":"BIGINT","position":"BIGINT","multiplier":"BIGINT"}]') AS picks
+    FROM current_squads WHERE period IN (SELECT period FROM released))
+),
+lasting AS (SELECT DISTINCT manager_id, period, chip FROM slots WHERE coalesce(chip, '') <> 'freehit'),
+scores AS (SELECT period, id, sum(total_points) AS score FROM pg GROUP BY ALL)
+"""
+
+PLAYER_SPELLS_SQL = _with(
+    _DECISION_CTES
+    + """
+, timeline AS (SELECT *, row_number() OVER (PARTITION BY manager_id ORDER BY period) AS n FROM lasting),
+held AS (
+  SELECT manager_id, period, n, p.element AS element, sum(p.multiplier) AS times
+  FROM slots JOIN timeline USING (manager_id, period) WHERE p.element IS NOT NULL GROUP BY ALL
+),
+runs AS (SELECT *, n - row_number() OVER (PARTITION BY manager_id, element ORDER BY n) AS run FROM held)
+SELECT r.manager_id, element, min(r.period) AS first_period, max(r.period) AS last_period, count(*) AS gameweeks,
+       CAST(coalesce(sum(score), 0) AS BIGINT) AS player_points,
+       CAST(coalesce(sum(score * times), 0) AS BIGINT) AS counted_points,
+       max(n) = (SELECT max(n) FROM timeline t WHERE t.manager_id = r.manager_id) AS still_held
+FROM runs r LEFT JOIN scores s ON s.period = r.period AND s.id = r.element
+GROUP BY r.manager_id, element, run
+"""
+)
+
+CHIP_RETURNS_SQL = _with(
+    _DECISION_CTES
+    + """
+, played AS (
+  SELECT manager_id, period, chip,
+         CASE WHEN chip IN ('wildcard', 'freehit')
+              THEN (SELECT max(l.period) FROM lasting l WHERE l.manager_id = perf.manager_id AND l.period < perf.period)
+              ELSE period END AS plain
+  FROM perf WHERE chip IS NOT NULL
+),
+with_it AS (
+  SELECT s.manager_id, s.period, CAST(sum(coalesce(score, 0) * coalesce(p.multiplier, 0)) AS BIGINT) AS v
+  FROM slots s LEFT JOIN scores c ON c.period = s.period AND c.id = p.element GROUP BY ALL
+),
+without_it AS (
+  SELECT y.manager_id, y.period,
+         CAST(sum(coalesce(score, 0) * CASE WHEN s.chip = 'bboost' AND p.position >= 12 THEN 0
+                                            ELSE coalesce(CASE WHEN p.multiplier > 2 THEN 2 ELSE p.multiplier END, 0) END) AS BIGINT) AS v
+  FROM played y JOIN slots s ON s.manager_id = y.manager_id AND s.period = y.plain
+  LEFT JOIN scores c ON c.period = y.period AND c.id = p.element GROUP BY ALL
+)
+SELECT y.manager_id, y.period, y.chip, w.v AS with_chip, o.v AS without_chip, w.v - o.v AS chip_points
+FROM played y LEFT JOIN with_it w USING (manager_id, period) LEFT JOIN without_it o USING (manager_id, period)
+"""
+)
+
+BEST_TRANSFER_SQL = _with(
+    _DECISION_CTES
+    + """
+, prices AS (
+  SELECT p.id AS id, p.now_cost AS cost
+  FROM (SELECT unnest(from_json(json_extract(body, '$.elements'), '[{"id":"BIGINT","now_cost":"BIGINT"}]')) AS p FROM boot_current)
+),
+players AS (
+  SELECT DISTINCT pg.period, pg.id, pg.total_points, people.position, people.full_name, cost
+  FROM pg JOIN people ON people.id = pg.id JOIN prices ON prices.id = pg.id
+  WHERE people.position BETWEEN 1 AND 4 AND pg.total_points IS NOT NULL
+),
+swaps AS (
+  SELECT s.manager_id, s.period, o.id AS out_id, o.full_name AS out_name, i.id AS in_id, i.full_name AS in_name,
+         (i.total_points - o.total_points) * s.p.multiplier AS gain
+  FROM slots s JOIN players o ON o.period = s.period AND o.id = s.p.element
+  JOIN perf f ON f.manager_id = s.manager_id AND f.period = s.period
+  JOIN players i ON i.period = s.period AND i.position = o.position
+       AND i.total_points > o.total_points AND i.cost <= o.cost + coalesce(f.bank, 0)
+  WHERE s.p.multiplier > 0
+    AND NOT EXISTS (FROM slots h WHERE h.manager_id = s.manager_id AND h.period = s.period AND h.p.element = i.id)
+)
+SELECT * EXCLUDE (n) FROM (
+  SELECT *, row_number() OVER (PARTITION BY manager_id, period ORDER BY gain DESC, out_id, in_id) AS n FROM swaps
+) WHERE n = 1
+"""
+)
+
+RANK_MOVERS_SQL = _with(
+    """
+, ranks AS (
+  SELECT m.league_id, m.manager_id, p.event AS period,
+         rank() OVER (PARTITION BY m.league_id, p.event ORDER BY p.total_points DESC NULLS LAST, m.manager_id) AS r
+  FROM members m JOIN perf p USING (manager_id)
+)
+SELECT n.league_id, n.manager_id, n.period, n.r AS rank, b.r AS previous_rank, b.r - n.r AS places_gained
+FROM ranks n JOIN last_released ON n.period = g
+LEFT JOIN ranks b ON b.league_id = n.league_id AND b.manager_id = n.manager_id AND b.period = g - 1
+"""
+)
+
+PLAYER_GAMEWEEK_AS_OF_SQL = _with(
+    """
+, lists AS (
+  SELECT DISTINCT ON (snapshot_seq) * FROM bootstrap_payloads
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.elements') = 'ARRAY' AND json_type(body, '$.teams') = 'ARRAY'
+),
+times AS (
+  SELECT period, min(fetched_at) AS t FROM live_payloads
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.elements') = 'ARRAY' GROUP BY period
+),
+held AS (
+  SELECT period, coalesce(
+    (SELECT snapshot_seq FROM lists WHERE fetched_at <= t ORDER BY fetched_at DESC, snapshot_seq DESC LIMIT 1),
+    (SELECT snapshot_seq FROM lists ORDER BY fetched_at, snapshot_seq LIMIT 1)) AS snapshot_seq
+  FROM times
+),
+listed AS (
+  SELECT snapshot_seq, unnest(from_json(json_extract(body, '$.elements'),
+    '[{"id":"BIGINT","first_name":"VARCHAR","second_name":"VARCHAR","team":"BIGINT","element_type":"BIGINT"}]')) AS e FROM lists
+),
+clubs_then AS (SELECT snapshot_seq, unnest(from_json(json_extract(body, '$.teams'), '[{"id":"BIGINT","name":"VARCHAR"}]')) AS c FROM lists)
+SELECT pg.id, pg.gameweek, pg.total_points, l.e.first_name || ' ' || l.e.second_name AS full_name, l.e.team AS team_id,
+       k.c.name AS team_name, l.e.element_type AS position, h.snapshot_seq
+FROM pg JOIN held h ON h.period = pg.period
+LEFT JOIN listed l ON l.snapshot_seq = h.snapshot_seq AND l.e.id = pg.id
+LEFT JOIN clubs_then k ON k.snapshot_seq = h.snapshot_seq AND k.c.id = l.e.team
+"""
+)
+
+LIVE_STANDINGS_SQL = _with(
+    """
+, every_squad AS (
+  SELECT * FROM valid_squads QUALIFY row_number() OVER (PARTITION BY manager_id, period ORDER BY snapshot_seq DESC, request_id DESC) = 1
+),
+scores AS (
+  SELECT period, e.id AS id, sum(e.stats.total_points) AS score FROM (
+    SELECT period, unnest(from_json(json_extract(body, '$.elements'), '[{"id":"BIGINT","stats":{"total_points":"BIGINT"}}]')) AS e FROM live_current)
+  GROUP BY ALL
+),
+live AS (
+  SELECT manager_id, period, sum(coalesce(score, 0) * coalesce(p.multiplier, 0)) AS v FROM (
+    SELECT manager_id, period, unnest(from_json(json_extract(body, '$.picks'), '[{"element":"BIGINT","multiplier":"BIGINT"}]')) AS p FROM every_squad)
+  LEFT JOIN scores USING (period) WHERE scores.id = p.element GROUP BY ALL
+),
+totals AS (
+  SELECT m.league_id, q.manager_id, q.period, CAST(coalesce(v, 0) AS BIGINT) AS live_points,
+         CAST(TRY_CAST(json_extract_string(q.body, '$.entry_history.total_points') AS BIGINT)
+              - TRY_CAST(json_extract_string(q.body, '$.entry_history.points') AS BIGINT) + coalesce(v, 0) AS BIGINT) AS live_total
+  FROM members m JOIN every_squad q USING (manager_id) LEFT JOIN live USING (manager_id, period)
+  WHERE q.period IN (SELECT period FROM live_current)
+)
+SELECT *, rank() OVER (PARTITION BY league_id, period ORDER BY live_total DESC NULLS LAST, manager_id) AS live_rank FROM totals
+"""
+)
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "ready_gameweeks": READY_GAMEWEEKS_SQL,
@@ -664,4 +821,10 @@ REFERENCE_SQL = {
     "best_eleven": BEST_ELEVEN_SQL,
     "parse_metrics": PARSE_METRICS_SQL,
     "validate_payloads": VALIDATE_PAYLOADS_SQL,
+    "player_spells": PLAYER_SPELLS_SQL,
+    "chip_returns": CHIP_RETURNS_SQL,
+    "best_transfer": BEST_TRANSFER_SQL,
+    "rank_movers": RANK_MOVERS_SQL,
+    "player_gameweek_as_of": PLAYER_GAMEWEEK_AS_OF_SQL,
+    "live_standings": LIVE_STANDINGS_SQL,
 }

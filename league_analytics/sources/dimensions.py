@@ -19,7 +19,7 @@ from league_analytics.functions.text import full_name
 
 PLAYER_TYPE = (
     "array<struct<id:bigint, first_name:string, second_name:string, team:bigint, "
-    "element_type:bigint>>"
+    "element_type:bigint, now_cost:bigint>>"
 )
 TEAM_TYPE = "array<struct<id:bigint, name:string>>"
 
@@ -125,6 +125,17 @@ def players(bootstrap: DataFrame) -> DataFrame:
     return players_of(current_bootstrap(bootstrap)).drop("fetched_at")
 
 
+def player_prices(bootstrap: DataFrame) -> DataFrame:
+    """Name, position and price of every player of the current list."""
+    e = F.col("e")
+    return current_bootstrap(bootstrap).select(F.explode("elements").alias("e")).select(
+        e.id.alias("id"),
+        full_name(e.first_name, e.second_name).alias("full_name"),
+        e.element_type.alias("position"),
+        e.now_cost.alias("cost"),
+    )
+
+
 def teams(bootstrap: DataFrame) -> DataFrame:
     """Club dimension from the current player list."""
     return teams_of(current_bootstrap(bootstrap)).drop("snapshot_seq")

@@ -65,7 +65,7 @@ def _quarantine(rejected: DataFrame, source: str, root: str, batch: str) -> None
     storage.write_snapshot(rejected, os.path.join(root, "quarantine", source, f"batch={batch}"))
 
 
-def _run(
+def run_upserts(
     spark: SparkSession, data_dir: str, source: str, merge: Callable[[DataFrame, str, str], None], root: str, checkpoint: str
 ) -> None:
     """Merge every landing since the last run.  Batches are named after the
@@ -104,7 +104,7 @@ def merge_squads(landed: DataFrame, root: str, batch: str) -> None:
 
 
 def run_squad_upsert_stream(spark: SparkSession, data_dir: str, root: str, checkpoint: str) -> None:
-    _run(spark, data_dir, "squad_payloads", merge_squads, root, checkpoint)
+    run_upserts(spark, data_dir, "squad_payloads", merge_squads, root, checkpoint)
 
 
 def read_squads(spark: SparkSession, root: str) -> DataFrame:
@@ -122,7 +122,7 @@ def merge_live(landed: DataFrame, root: str, batch: str) -> None:
 
 
 def run_live_stats_upsert_stream(spark: SparkSession, data_dir: str, root: str, checkpoint: str) -> None:
-    _run(spark, data_dir, "live_payloads", merge_live, root, checkpoint)
+    run_upserts(spark, data_dir, "live_payloads", merge_live, root, checkpoint)
 
 
 def read_live_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -131,6 +131,11 @@ def read_live_stats(spark: SparkSession, root: str) -> DataFrame:
     return D.stats_rows(current).select(*STATS_COLUMNS)
 
 
+def stored_gameweeks(spark: SparkSession, root: str) -> DataFrame:
+    """The gameweeks with statistics, as ``gameweek``."""
+    return _stored(spark, root, "live_stats", LIVE_TABLE).select(F.col("period").alias("gameweek")).distinct()
+
+
 # ----------------------------------------------------------------- members
 
 
@@ -144,7 +149,7 @@ def merge_members(landed: DataFrame, root: str, batch: str) -> None:
 
 
 def run_league_members_stream(spark: SparkSession, data_dir: str, root: str, checkpoint: str) -> None:
-    _run(spark, data_dir, "league_pages", merge_members, root, checkpoint)
+    run_upserts(spark, data_dir, "league_pages", merge_members, root, checkpoint)
 
 
 def read_members(spark: SparkSession, root: str) -> DataFrame:

@@ -39,6 +39,12 @@ QUERIES = {
     "best_eleven": jobs.best_eleven_job,
     "parse_metrics": jobs.parse_metrics_job,
     "validate_payloads": jobs.validate_payloads_job,
+    "player_spells": jobs.player_spells_job,
+    "chip_returns": jobs.chip_returns_job,
+    "best_transfer": jobs.best_transfer_job,
+    "rank_movers": jobs.rank_movers_job,
+    "player_gameweek_as_of": jobs.player_gameweek_as_of_job,
+    "live_standings": jobs.live_standings_job,
 }
 
 
