@@ -42,19 +42,18 @@ class Voters(NamedTuple):
     labels: np.ndarray
 
     @classmethod
-    def fit(cls, labelled: list[tuple[str, int]]) -> Voters | None:
-        """None when there is nothing to learn from."""
-        labelled = [(text, label) for text, label in labelled if text]
-        if not labelled:
+    def fit(cls, counts: np.ndarray, labels: np.ndarray) -> Voters | None:
+        """Learns from the n-gram counts of labelled texts; None when there
+        are none."""
+        if not len(counts):
             return None
-        counts = np.concatenate([ngram_counts([text for text, _ in labelled[at : at + _BLOCK]]) for at in range(0, len(labelled), _BLOCK)])
         weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
         weighted = _unit(np.log1p(counts) * weights)
         # Leading right singular vectors, by repeated projection.
         basis = np.random.default_rng(3).standard_normal((min(DIRECTIONS, len(counts)), FEATURES)).astype(np.float32)
         for _ in range(6):
             basis = np.linalg.qr((weighted.T @ (weighted @ basis.T)))[0].T
-        return cls(weights, basis.T, _unit(weighted @ basis.T), np.array([label for _, label in labelled], np.float32))
+        return cls(weights, basis.T, _unit(weighted @ basis.T), labels.astype(np.float32))
 
     def scores(self, batch: list[str]) -> np.ndarray:
         """The share of label 1 in the votes for each text."""
@@ -85,7 +84,14 @@ def quality_scores(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where("key is not null and label in (0, 1)")
     chosen = F.broadcast(sample_by_label(known, "key", "label", SAMPLE_PER_LABEL))
-    voters = Voters.fit([(row.text, row.label) for row in sorted(rows.join(chosen, "key").collect(), key=lambda row: row.key)])
+    # Only counts leave the tasks, so long texts cost no more than short ones.
+    labelled = rows.join(chosen, "key").where("text != ''").select("key", "label", "text")
+    schema = f"key {rows.schema['key'].dataType.simpleString()}, label int, places binary, counts binary"
+    found = sorted(labelled.mapInArrow(_counted, schema).collect(), key=lambda row: (row.key, row.label))
+    counts = np.zeros((len(found), FEATURES), np.float32)
+    for at, row in enumerate(found):
+        counts[at, np.frombuffer(row.places, np.uint16)] = np.frombuffer(row.counts, np.float32)
+    voters = Voters.fit(counts, np.array([row.label for row in found]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,6 +103,20 @@ def quality_scores(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     return rows.mapInArrow(run, schema).select(F.col("key").alias(key), "score")
 
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The n-gram counts of each text: which are above 0, and their values."""
+    for batch in batches:
+        for part in by_bytes(batch, "text"):
+            read = texts(part)
+            counts = [row for at in range(0, len(read), _BLOCK) for row in ngram_counts(read[at : at + _BLOCK])]
+            places = [np.flatnonzero(row) for row in counts]
+            columns = [
+                pa.array([at.astype(np.uint16).tobytes() for at in places], pa.binary()),
+                pa.array([row[at].tobytes() for row, at in zip(counts, places, strict=True)], pa.binary()),
+            ]
+            yield pa.RecordBatch.from_arrays([part.column("key"), part.column("label"), *columns], ["key", "label", "places", "counts"])
+
+
 def ngram_counts(batch: list[str]) -> np.ndarray:
     """Counts of the hashed byte n-grams, of one to three bytes, of each
     text; a word that repeats the one before it counts in ``REPEATED``."""

@@ -24,7 +24,11 @@ from league_analytics.llm.samples import sample_by_label
 
 # Texts of each language that the model learns from, and stretches of each.
 SAMPLE_PER_LANGUAGE, STRETCHES_PER_TEXT = 400, 3
-STRETCH = 32
+# Words that are labelled together, and words on either side that count as
+# evidence for them.
+STRETCH, MARGIN = 32, 8
+# Bytes of the longest stretch that is learned from.
+LONGEST = 4_096
 # Hashed features of words.
 FEATURES = 1 << 16
 ROUNDS = 25
@@ -90,20 +94,16 @@ class Model(NamedTuple):
     transitions: np.ndarray  # from a language to the next word's
 
     @classmethod
-    def fit(cls, labelled: list[tuple[str, str]]) -> Model | None:
-        """Learns from texts with one language each; None without any.
+    def fit(cls, labelled: list[tuple[bytes, str]]) -> Model | None:
+        """Learns from stretches of words with one language each; None
+        without any.
 
-        Half of the stretches are spliced from two texts, as such texts
-        alone never show a switch.
+        Half of the stretches are spliced from two, as such texts alone
+        never show a switch.
         """
         languages = sorted({language for _, language in labelled})
         random = np.random.default_rng(5)
-        stretches = []
-        for text, language in labelled:
-            words = text.encode().translate(_TO_WORDS).split()
-            for _ in range(min(STRETCHES_PER_TEXT, -(-len(words) // STRETCH))):
-                first = random.integers(0, max(1, len(words) - STRETCH + 1))
-                stretches.append([(word, languages.index(language)) for word in words[first : first + STRETCH]])
+        stretches = [[(word, languages.index(language)) for word in words.split()] for words, language in labelled]
         if not stretches:
             return None
         random.shuffle(stretches)
@@ -169,19 +169,49 @@ class Model(NamedTuple):
     def shares(self, batch: list[str]) -> np.ndarray:
         """The share of each language in the words of each text."""
         found = word_features(batch)
-        full, rest = np.divmod(found.words, STRETCH)
-        lengths = np.full(int((full + (rest > 0)).sum()), STRETCH)
-        last = np.cumsum(full + (rest > 0)) - 1
-        lengths[last[rest > 0]] = rest[rest > 0]
         shares = np.zeros((len(batch), len(self.languages)))
         if len(found.starts):
-            chances, _ = self.marginals(np.add.reduceat(self.weights[found.codes], found.starts), lengths)
+            emissions = np.add.reduceat(self.weights[found.codes], found.starts)
+            at, lengths, inner = stretches_of(found.words)
+            chances = self.marginals(emissions[at], lengths)[0][inner]
             some = found.words > 0
             firsts = (np.cumsum(found.words) - found.words)[some]
             shares[some] = np.add.reduceat(chances, firsts) / found.words[some, None]
         return shares
 
 
+def stretches_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts of so many words, cut into stretches with margins: the words of
+    all stretches, the length of each, and which words are no margin.  Those
+    are all words of the texts, once and in order."""
+    counts = -(-words // STRETCH)
+    text = np.repeat(np.arange(len(words)), counts)
+    start = (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)) * STRETCH
+    low, high = np.maximum(start - MARGIN, 0), np.minimum(start + STRETCH + MARGIN, words[text])
+    lengths = high - low
+    place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths - low, lengths)
+    own = np.repeat(start, lengths)
+    at = place + np.repeat((np.cumsum(words) - words)[text], lengths)
+    return at, lengths, (place >= own) & (place < own + STRETCH)
+
+
+def _chosen_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Some stretches of each text, the same in every run."""
+    for batch in batches:
+        for part in by_bytes(batch, "text", SLICE_BYTES):
+            rows = []
+            for text, label in zip(texts(part), part.column("label").to_pylist(), strict=True):
+                words = text.encode().translate(_TO_WORDS).split()
+                random = np.random.default_rng(len(words))
+                for _ in range(min(STRETCHES_PER_TEXT, -(-len(words) // STRETCH))):
+                    first = random.integers(0, max(1, len(words) - STRETCH + 1))
+                    stretch = b" ".join(words[first : first + STRETCH])
+                    if len(stretch) <= LONGEST:
+                        rows.append((stretch, label))
+            columns = [pa.array([row[at] for row in rows], kind) for at, kind in enumerate((pa.binary(), pa.string()))]
+            yield pa.RecordBatch.from_arrays(columns, ["stretch", "label"])
+
+
 def languages(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "lang") -> DataFrame:
     """``key``, ``lang_pred``, ``score`` and ``shares`` of every row of
     ``docs``: the language of most words, its share of the words, and the
@@ -196,8 +226,9 @@ def languages(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", text: s
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     known = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).alias("label")).where("text is not null and label is not null")
-    chosen = sample_by_label(known, "key", "label", SAMPLE_PER_LANGUAGE).collect()
-    model = Model.fit([(row.text, row.label) for row in sorted(chosen, key=lambda row: (row.key is None, row.key))])
+    chosen = sample_by_label(known, "key", "label", SAMPLE_PER_LANGUAGE).select("text", F.col("label").cast("string").alias("label"))
+    stretches = chosen.mapInArrow(_chosen_stretches, "stretch binary, label string").collect()
+    model = Model.fit(sorted((bytes(row.stretch), row.label) for row in stretches))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

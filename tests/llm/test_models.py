@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from league_analytics.llm.quality import quality_scores
-from league_analytics.llm.word_language import Model, languages
+from league_analytics.llm.word_language import Model, languages, stretches_of
 
 
 def _text(chosen, syllables, words=60):
@@ -57,3 +57,13 @@ def test_quality_of_held_out_and_odd_texts(spark):
     assert all((found[at] > 0.5) == bool(at % 2) for at in range(150, 200))
     assert found[900] == found[901] == 0.5 and all(0 <= score <= 1 for score in found.values())
     assert {row.score for row in quality_scores(docs, labels.limit(0)).collect()} == {0.5}
+
+
+def test_stretches_give_every_word_once_with_its_neighbours():
+    words = np.array([0, 1, 31, 32, 33, 64, 200, 0, 5])
+    at, lengths, inner = stretches_of(words)
+    assert at[inner].tolist() == list(range(words.sum())) and lengths.sum() == len(at)
+    # Within a long text, every word has neighbours on both sides.
+    start, first = np.cumsum(lengths) - lengths, words[:6].sum()
+    edges = {int(one) for one in (*at[start], *at[start + lengths - 1]) if first < one < first + 199}
+    assert not edges & set(at[inner][np.isin(np.flatnonzero(inner), [*start, *(start + lengths - 1)])].tolist())
