@@ -54,7 +54,7 @@ def test_text_after_or_between_json_values_is_rejected(spark):
     # Bodies made up for the test.
     bodies = ['{"a":1}', '{"a":1} x', '{"a":1}{"a":2}', "{'a':1}", '{"a":1}]', '{"a":1},{"a":2}', '{"a"']
     rows = spark.createDataFrame([(at, body) for at, body in enumerate(bodies)], "at int, body string")
-    read = rows.select("at", (P.is_object("body") & P.decode("body", "a int")["a"].isNotNull()).alias("valid"), P.reject_reason("body").alias("reason"))
+    read = P.with_object(rows, "a:int").select("at", F.col("doc.a").isNotNull().alias("valid"), P.reject_reason("body").alias("reason"))
     found = {row.at: row for row in read.collect()}
     assert [bool(found[at].valid) for at in range(len(bodies))] == [True] + [False] * 6
     assert {found[at].reason for at in range(1, len(bodies))} == {P.NOT_JSON}
