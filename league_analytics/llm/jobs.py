@@ -60,9 +60,9 @@ def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decontamination_job(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of every document stands in the benchmark, and which items
-    it would give away."""
-    found = decontamination.benchmark_matches(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+    """How much of every document stands in the benchmark, which items it
+    would give away, and which it holds with words slightly out of place."""
+    found = decontamination.benchmark_matches(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"), slop=2)
     item_ids = F.col("item_ids")
     return decontamination.contamination(found).select(
         "doc_id",
@@ -71,6 +71,7 @@ def decontamination_job(spark: SparkSession, folder: str) -> DataFrame:
         F.size(item_ids).cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", item_ids).cast("binary"), 256).alias("items_sha256"),
         "contaminated",
+        "near_ids",
     )
 
 
