@@ -29,9 +29,11 @@ from league_analytics.llm.batches import by_bytes, texts
 from league_analytics.llm.redaction import SPANS, Kind, ordered, pattern, spans_of
 from league_analytics.llm.stored import stored
 
-# Proposals that the trees learn from, about, and the share of them that
-# sets the thresholds.
-SAMPLE_ROWS, HELD_OUT = 8_000, 0.3
+# Share of the examples that sets the thresholds; the trees learn from all
+# others.
+HELD_OUT = 0.3
+# Steps in which probabilities are told apart.
+CHANCE_STEPS = 10_000
 # Share of right ones among the proposals taken, on the held-out examples.
 PRECISION = 0.97
 TREES, TREE_DEPTH = 10, 3
@@ -223,18 +225,22 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _likely(proposed: DataFrame) -> DataFrame | None:
     """``row`` and ``span`` of the proposals that the trees take."""
     known = proposed.where("label is not null")
-    total = known.count()
-    drawn = F.pmod(F.xxhash64("row", "start", "kind"), F.lit(1 << 20)) / (1 << 20)
-    sample = known.withColumn("drawn", drawn).where(F.col("drawn") < min(1, SAMPLE_ROWS / max(total, 1)))
-    sample = stored(sample.select("kind", "label", array_to_vector("features").alias("features"), F.rand(7).alias("part")), "examples")
-    learned = sample.where(F.col("part") >= HELD_OUT)
+    drawn = F.pmod(F.xxhash64("row", "start", "kind", "label"), F.lit(1 << 20)) / (1 << 20)
+    # Many examples look the same; each look is learned from once, with the
+    # number of its examples as its weight.
+    examples = known.groupBy("kind", "label", "features", (drawn < HELD_OUT).alias("held_out")).agg(F.count("*").cast("double").alias("times"))
+    examples = stored(examples.withColumn("features", array_to_vector("features")), "examples")
+    learned = examples.where("not held_out")
     if learned.select("label").distinct().count() < 2:
         return None
-    trees = GBTClassifier(maxIter=TREES, maxDepth=TREE_DEPTH, stepSize=0.3, seed=7).fit(learned)
-    chance = vector_to_array("probability")[1].alias("chance")
-
-    held_out = trees.transform(sample.where(F.col("part") < HELD_OUT)).select("kind", "label", chance).collect()
-    bounds = {kind: bound for kind in _NAMES if (bound := threshold([(row.chance, row.label) for row in held_out if row.kind == kind])) is not None}
+    trees = GBTClassifier(maxIter=TREES, maxDepth=TREE_DEPTH, stepSize=0.3, seed=7, weightCol="times").fit(learned)
+    # In steps, so that a short table of counts sets the thresholds.
+    chance = (F.floor(vector_to_array("probability")[1] * CHANCE_STEPS) / CHANCE_STEPS).alias("chance")
+
+    held_out = trees.transform(examples.where("held_out")).select("kind", "label", "times", chance)
+    counts = held_out.groupBy("kind", "chance", "label").agg(F.sum("times").alias("times")).collect()
+    of_kind = lambda kind: [(row.chance, row.label, row.times) for row in counts if row.kind == kind]
+    bounds = {kind: bound for kind in _NAMES if (bound := threshold(of_kind(kind))) is not None}
     if not bounds:
         return None
     from_here = F.create_map(*(F.lit(part) for item in bounds.items() for part in item))
@@ -245,13 +251,18 @@ def _likely(proposed: DataFrame) -> DataFrame | None:
     return best.select("row", F.struct(F.concat(F.lit("likely_"), "kind").alias("kind"), "start", "stop").alias("span"))
 
 
-def threshold(examples: list[tuple[float, float]], precision: float = PRECISION) -> float | None:
-    """The lowest probability from which examples are right often enough."""
-    lowest, right = None, 0.0
-    examples = sorted(examples, reverse=True)
-    for count, (chance, label) in enumerate(examples, 1):
-        right += label
-        last_of_ties = count == len(examples) or examples[count][0] < chance
-        if last_of_ties and label and right >= precision * count:
+def threshold(examples: list[tuple], precision: float = PRECISION) -> float | None:
+    """The lowest probability from which examples are right often enough.
+    An example is a probability, a label and, unless it is one, the number
+    of times that both occur."""
+    counts: dict[float, list[float]] = {}
+    for chance, label, *times in examples:
+        both = counts.setdefault(chance, [0.0, 0.0])
+        both[0] += times[0] if times else 1
+        both[1] += label * (times[0] if times else 1)
+    lowest, count, right = None, 0.0, 0.0
+    for chance in sorted(counts, reverse=True):
+        count, right = count + counts[chance][0], right + counts[chance][1]
+        if counts[chance][1] and right >= precision * count:
             lowest = chance
     return lowest
