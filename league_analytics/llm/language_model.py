@@ -3,9 +3,11 @@
 The model is a maximum-entropy model of the next word.  What it knows of the
 words before it are hashed features: the last word, the last two, and single
 words further back, with the words between them skipped.  The choice of a
-word is factored: first one of 64 classes of words that keep similar
-company, then a word of that class.  One class holds all rarer words, which
-follow their counts.
+word is factored: first one of 32 classes of words that keep similar
+company, then a word of that class.  The last class holds all rarer words,
+in groups by their hash: the words before them choose the group like a
+word, and within it words follow their counts.  Rarer words also count
+among the words before, by a finer hash.
 
 Weights grow by gradient updates.  In each round every task adds up, for its
 share of the texts, how often each feature met each class or word and how
@@ -15,6 +17,7 @@ leave the tasks.  Every text is learned from in one round.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import accumulate, chain, repeat
@@ -31,6 +34,9 @@ from league_analytics.llm.stored import stored
 # Classes, the rare one included, and words of each other class.
 CLASSES, MEMBERS = 32, 64
 MODELLED = (CLASSES - 1) * MEMBERS
+# The number that stands before a text, and those of rarer words, by hash;
+# each group of rarer words has as many of them.
+_START, _RARER, _HASHES = MODELLED + 1, MODELLED + 2, 1 << 11
 # Most words whose counts every task holds, the commonest; others are joined.
 HELD_WORDS = 1 << 17
 # Parts of the texts, of all, that each round of updates learns from; the
@@ -46,7 +52,7 @@ _TOKENS = 1 << 13
 _COMPANY = 128
 # Rows of feature weights for classes: by the last word, by single words
 # further back, by the last two words; and for words, by class and last word.
-_LAST, _SKIPPED, _PAIRS, _WITHIN = 1 << 12, 1 << 12, 1 << 13, 1 << 13
+_LAST, _SKIPPED, _PAIRS, _WITHIN = 1 << 12, 1 << 12, 1 << 13, 1 << 14
 _FEATURES = 4
 # No word is empty, so this can stand for the end of a text.
 _END = b""
@@ -76,31 +82,31 @@ def text_scores(docs: DataFrame, learned_from: Column, key: str = "doc_id", text
     vocabulary, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).head()
     held = sorted(((bytes(row.word), row.n) for row in _commonest(counts, HELD_WORDS).collect()), key=lambda one: (-one[1], one[0]))
     frequencies = np.array([n for _, n in held], np.int64)
+    groups = _rarer_groups(counts, held[:MODELLED])
 
     # Stored once, so that row numbers stay what they are.
     schema = (
         f"key {rows.schema['key'].dataType.simpleString()}, row long, learned boolean, n_tokens long, known long, logs double, "
-        "rare long, rare_logs double, ids binary, others array<struct<word: binary, n: long>>"
+        "rare_logs double, ids binary, others array<struct<word: binary, n: long>>"
     )
     numbered = rows.withColumn("row", F.monotonically_increasing_id())
-    coded = stored(numbered.mapInArrow(_code([word for word, _ in held], frequencies), schema), "coded")
+    coded = stored(numbered.mapInArrow(_code([word for word, _ in held], frequencies, groups), schema), "coded")
     found = (
         coded.select("row", F.inline("others")).withColumnRenamed("n", "times").join(counts, "word")
         .groupBy("row").agg(F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_logs"))
     )
-    model = Model.fit(coded.where("learned"), frequencies[:MODELLED], total)
-    scored = coded.select("row", "key", "n_tokens", "known", "logs", "rare", "rare_logs", "ids").mapInArrow(
-        _score(model), schema.split(", learned")[0] + ", n_tokens long, known long, logs double, rare long, rare_logs double, modelled double"
+    model = Model.fit(coded.where("learned"), frequencies[:MODELLED], groups, total)
+    scored = coded.select("row", "key", "n_tokens", "known", "logs", "rare_logs", "ids").mapInArrow(
+        _score(model), schema.split(", learned")[0] + ", n_tokens long, known long, logs double, rare_logs double, modelled double"
     )
     more = F.coalesce("more_logs", F.lit(0.0))
-    rare_total = total - int(frequencies[:MODELLED].sum()) + max(vocabulary - MODELLED, 0) + 1
     return scored.join(found, "row", "left").select(
         F.col("key").alias(key),
         "n_tokens",
         (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("logs") + more - F.col("n_tokens") * float(np.log10(total + vocabulary + 1))).alias("base_score"),
-        (F.col("modelled") + F.col("rare_logs") + more - F.col("rare") * float(np.log10(rare_total))).alias("score"),
+        (F.col("modelled") + F.col("rare_logs") + more).alias("score"),
     )
 
 
@@ -132,13 +138,30 @@ def _commonest(counts: DataFrame, most: int) -> DataFrame:
     return counts.where(size >= least[-1]) if least else counts.limit(0)
 
 
-def _code(held: list[bytes], frequencies: np.ndarray):
-    """The function that gives, for each text, the numbers of its modelled
-    words (0 for others), sums over the words whose counts are held, and all
-    other words."""
-    logs = np.concatenate([[0.0], np.log10(frequencies + 1.0)])
+def _rarer_number(word: bytes) -> int:
+    return _RARER + zlib.crc32(word) % _HASHES
+
+
+def _rarer_groups(counts: DataFrame, modelled: list[tuple[bytes, int]]) -> np.ndarray:
+    """The counts plus one of all words but the modelled, added up for each
+    group, and one more for unknown words."""
+    sums = np.ones(MEMBERS)
+    group = (F.crc32("word") % _HASHES % MEMBERS).cast("int")
+    for row in counts.groupBy(group.alias("group")).agg(F.sum(F.col("n") + 1).alias("held")).collect():
+        sums[row.group] += row.held
+    for word, n in modelled:
+        sums[(_rarer_number(word) - _RARER) % MEMBERS] -= n + 1
+    return sums
+
+
+def _code(held: list[bytes], frequencies: np.ndarray, groups: np.ndarray):
+    """The function that gives, for each text, the numbers of its words,
+    sums over the words whose counts are held, and all other words."""
+    logs, of_group = np.concatenate([[0.0], np.log10(frequencies + 1.0)]), np.log10(groups)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = {word: at for at, word in enumerate(held, 1)}
+        named = np.array([0, *range(1, len(held[:MODELLED]) + 1), *map(_rarer_number, held[MODELLED:])])
         for batch in batches:
             for part in by_bytes(batch, "text"):
                 found: list[tuple] = []
@@ -146,15 +169,18 @@ def _code(held: list[bytes], frequencies: np.ndarray):
                 for text in texts(part):
                     tokens = token_list(text)
                     coded = np.fromiter(map(numbers.get, tokens, repeat(0)), np.int64, len(tokens))
-                    rare = (coded == 0) | (coded > MODELLED)
-                    others.append(Counter(map(tokens.__getitem__, np.flatnonzero(coded == 0).tolist())))
+                    ids, unheld = named[coded], np.flatnonzero(coded == 0)
+                    words = [tokens[at] for at in unheld.tolist()]
+                    ids[unheld] = np.fromiter(map(_rarer_number, words), np.int64, len(words))
+                    others.append(Counter(words))
+                    rare = ids >= _RARER
+                    within = logs[coded[rare]] - of_group[(ids[rare] - _RARER) % MEMBERS]
                     found.append((
-                        len(tokens), int(np.count_nonzero(coded)), float(logs[coded].sum()), int(rare.sum()), float(logs[coded[rare]].sum()),
-                        np.where(rare, 0, coded).astype(np.uint16).tobytes(),
+                        len(tokens), int(np.count_nonzero(coded)), float(logs[coded].sum()), float(within.sum()), ids.astype(np.uint16).tobytes(),
                     ))
-                kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.float64(), pa.binary())
+                kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary())
                 columns = [pa.array([one[at] for one in found], kind) for at, kind in enumerate(kinds)]
-                names = ["key", "row", "learned", "n_tokens", "known", "logs", "rare", "rare_logs", "ids", "others"]
+                names = ["key", "row", "learned", "n_tokens", "known", "logs", "rare_logs", "ids", "others"]
                 yield pa.RecordBatch.from_arrays([*(part.column(name) for name in names[:3]), *columns, _bags(others)], names)
 
     return run
@@ -176,7 +202,7 @@ class Contexts(NamedTuple):
 
     @classmethod
     def of(cls, ids: pa.Array) -> Contexts:
-        start = np.full(3, MODELLED + 1, np.uint16)
+        start = np.full(3, _START, np.uint16)
         coded = [np.frombuffer(one.as_buffer(), np.uint16) for one in ids]
         flat = np.concatenate([part for one in coded for part in (start, one)]).astype(np.int64)
         text = np.repeat(np.arange(len(coded)), [len(one) for one in coded])
@@ -196,8 +222,8 @@ class Contexts(NamedTuple):
 
 
 class Model(NamedTuple):
-    """``place`` gives each modelled word, by number, a class and a place in
-    it, as one number."""
+    """``place`` gives each word, by number, a class and a place in it, as
+    one number; rarer words have the place of their group."""
 
     place: np.ndarray
     class_bias: np.ndarray
@@ -206,17 +232,19 @@ class Model(NamedTuple):
     word_weights: np.ndarray
 
     @classmethod
-    def fit(cls, coded: DataFrame, frequencies: np.ndarray, total: int) -> Model | None:
+    def fit(cls, coded: DataFrame, frequencies: np.ndarray, groups: np.ndarray, total: int) -> Model | None:
         """None when there is nothing to learn from."""
         if not total:
             return None
         coded = coded.select("row", "ids")
         company = summed(coded, _company, MODELLED * _COMPANY).reshape(MODELLED, _COMPANY)
-        place = np.concatenate([[(CLASSES - 1) * MEMBERS], similar_groups(company)])
+        # Neither 0 nor the start of a text is ever chosen.
+        place = np.concatenate([[0], similar_groups(company), [0], MODELLED + np.arange(_HASHES) % MEMBERS])
         held = np.zeros(CLASSES * MEMBERS)
         held[place[1 : len(frequencies) + 1]] = frequencies
         sizes = held.reshape(CLASSES, MEMBERS).sum(axis=1)
         sizes[-1] = total - frequencies.sum()
+        held[MODELLED:] = groups * max(sizes[-1], 0.5) / groups.sum()
         with np.errstate(divide="ignore"):
             # A class without words in the corpus keeps a small share.
             bias = np.log(np.maximum(sizes, 0.5) / total), np.log(held.reshape(CLASSES, MEMBERS) / np.maximum(sizes, 0.5)[:, None])
@@ -237,12 +265,10 @@ class Model(NamedTuple):
             weights += self.class_weights[rows]
         return _softmax(weights + self.class_bias)
 
-    def words_within(self, some: Contexts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Which tokens are modelled words, their places, and the rows of
-        their features."""
-        modelled = np.flatnonzero(some.token)
-        place = self.place[some.token[modelled]]
-        return modelled, place, (some.before[0][modelled] * 61 + place // MEMBERS * 4_099) % _WITHIN
+    def words_within(self, some: Contexts) -> tuple[np.ndarray, np.ndarray]:
+        """The places of tokens and the rows of their features."""
+        place = self.place[some.token]
+        return place, (some.before[0] * 61 + place // MEMBERS * 4_099) % _WITHIN
 
     def word_chances(self, place: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The chances of all words of the class that each place is in."""
@@ -266,10 +292,10 @@ class Model(NamedTuple):
                     _count_at(seen, rows, 0)
                 else:
                     _add_rows(expected[0], rows, chances)
-            modelled, place, rows = self.words_within(some)
+            place, rows = self.words_within(some)
             _count_at(met[1], rows, place % MEMBERS)
             if fresh:
-                _count_at(seen_within, rows, of_class[modelled])
+                _count_at(seen_within, rows, of_class)
             else:
                 _add_rows(expected[1], rows, self.word_chances(place, rows))
         if fresh:
@@ -287,13 +313,13 @@ class Model(NamedTuple):
         )
 
     def scores(self, ids: pa.Array) -> np.ndarray:
-        """Log10 probability of each text; a rare word counts as its class."""
+        """Log10 probability of each text; a rarer word counts as its group."""
         total = np.zeros(len(ids))
         for some in Contexts.of(ids).parts():
             every = np.arange(len(some.token))
             logs = np.log10(self.class_chances(some.features())[every, self.place[some.token] // MEMBERS].astype(np.float64))
-            modelled, place, rows = self.words_within(some)
-            logs[modelled] += np.log10(self.word_chances(place, rows)[np.arange(len(place)), place % MEMBERS].astype(np.float64))
+            place, rows = self.words_within(some)
+            logs += np.log10(self.word_chances(place, rows)[every, place % MEMBERS].astype(np.float64))
             total += np.bincount(some.text, logs, minlength=len(ids))
         return total
 
@@ -331,7 +357,7 @@ def _company(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     found = np.zeros(MODELLED * _COMPANY, np.float32)
     for some in _contexts(batches):
         for before in some.before:
-            near = (some.token > 0) & (before > 0) & (before <= _COMPANY)
+            near = (some.token <= MODELLED) & (before <= _COMPANY)
             np.add.at(found, (some.token[near] - 1) * _COMPANY + before[near] - 1, np.float32(1))
     return found
 
@@ -398,7 +424,7 @@ def _score(model: Model | None):
         for batch in batches:
             for part in by_bytes(batch, "ids"):
                 scores = model.scores(part.column("ids")) if model else np.zeros(part.num_rows)
-                names = ["key", "row", "n_tokens", "known", "logs", "rare", "rare_logs"]
+                names = ["key", "row", "n_tokens", "known", "logs", "rare_logs"]
                 yield pa.RecordBatch.from_arrays([*(part.column(name) for name in names), pa.array(scores)], [*names, "modelled"])
 
     return run

@@ -157,3 +157,19 @@ def test_scores_of_odd_tables(spark):
     nothing = text_scores(docs, docs["doc_id"] > 5).collect()
     assert [(row.n_known, row.base_score, row.score) for row in nothing] == [(0, 0.0, 0.0)] * 3
     assert text_scores(docs.limit(0), docs["doc_id"] > 5).count() == 0
+
+
+def test_rarer_words_follow_their_neighbours_too(spark):
+    # Half of these words are too rare to be modelled one by one.
+    chosen = random.Random(3)
+    words = [f"w{at}" for at in range(4_000)]
+    common, rare = words[:2_000], words[2_000:]
+    key_of = lambda word: common[zlib.crc32(word.encode()) % 64]
+    text = lambda: " ".join(f"{key_of(word)} {word}" for word in chosen.choices(rare, k=40)) + " " + " ".join(common)
+    docs = spark.createDataFrame([(at, text()) for at in range(200)], "doc_id long, text string")
+    asked = [(1_000 + at, f"{key_of(word)} {word}") for at, word in enumerate(rare[:200])]
+    asked += [(2_000 + at, f"{common[(zlib.crc32(word.encode()) + 1) % 64]} {word}") for at, word in enumerate(rare[:200])]
+    docs = docs.union(spark.createDataFrame(asked, docs.schema))
+    found = {row.doc_id: row.score for row in text_scores(docs, docs["doc_id"] < 1_000).collect()}
+    gain = [found[1_000 + at] - found[2_000 + at] for at in range(200)]
+    assert sum(gain) / len(gain) > 0.3
