@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from builders import at, fixtures_body, frame
+from builders import at, finished_polls, fixtures_body, frame, season_of, squad_body
 from league_analytics.functions import payload as P
 from league_analytics.plans import backfill as B
 from league_analytics.plans import reports
@@ -58,3 +58,12 @@ def test_text_after_or_between_json_values_is_rejected(spark):
     found = {row.at: row for row in read.collect()}
     assert [bool(found[at].valid) for at in range(len(bodies))] == [True] + [False] * 6
     assert {found[at].reason for at in range(1, len(bodies))} == {P.NOT_JSON}
+
+
+def test_squads_come_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr("league_analytics.sources.squads.LANDINGS", 10)
+    body = squad_body(history={"event": 1, "points": 40}, picks=[(1, 1)])
+    for managers in (50, 200):
+        season = season_of(spark, squads=[(m, 1, m, 1, 1, at(1), 200, body) for m in range(managers)], fixtures=finished_polls([1]))
+        assert season.current_squads.rdd.getNumPartitions() == managers // 10
+        assert season.current_squads.count() == managers
