@@ -11,9 +11,8 @@ quota and fills the rest from the outfield.  ``B`` scores the eleven with
 their own multipliers (a benched player counts once); ``C`` scores them
 raw and gives the top scorer the squad's best multiplier.
 
-The squad is repartitioned by (manager, gameweek) once; the three row
-numbers and the totals reuse that partitioning, so the whole report costs
-one shuffle of the pick table.
+The picks come with each manager's in one partition; the three row numbers
+and the totals reuse that partitioning, so single picks aren't shuffled.
 """
 
 from __future__ import annotations
@@ -51,7 +50,7 @@ def select_best_eleven(
         "total_points",
         "multiplier",
         "actual_points",
-    ).repartition("manager_id", "period")
+    )
     order = [
         F.col("total_points").desc_nulls_last(),
         F.col("multiplier").desc_nulls_last(),
@@ -85,7 +84,7 @@ def select_best_eleven(
 
 def best_eleven(season: Season) -> DataFrame:
     return (
-        select_best_eleven(season.manager_gameweek, season.released)
+        select_best_eleven(season.picks_by_manager, season.released)
         .where("selected")
         .select("manager_id", "period", "id", "position", "total_points", "multiplier", "selected_as", "is_best_captain")
     )
@@ -108,7 +107,7 @@ def team_totals(flagged: DataFrame) -> DataFrame:
 def best_team_totals(
     season: Season, quota: dict[int, int] = POSITION_QUOTA, flex_places: int = FLEX_PLACES
 ) -> DataFrame:
-    return team_totals(select_best_eleven(season.manager_gameweek, season.released, quota, flex_places))
+    return team_totals(select_best_eleven(season.picks_by_manager, season.released, quota, flex_places))
 
 
 def _points_on_bench(
@@ -117,7 +116,7 @@ def _points_on_bench(
     quota: dict[int, int] = POSITION_QUOTA,
     flex_places: int = FLEX_PLACES,
 ) -> DataFrame:
-    totals = team_totals(select_best_eleven(season.manager_gameweek, gameweeks, quota, flex_places))
+    totals = team_totals(select_best_eleven(season.picks_by_manager, gameweeks, quota, flex_places))
     perf = season.performance.where(F.col("event").isin(gameweeks)).select(
         "manager_id", F.col("event").alias("period"), "points", "points_on_bench"
     )
