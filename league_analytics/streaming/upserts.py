@@ -85,15 +85,20 @@ def run_upserts(
 
 
 def merge_squads(landed: DataFrame, root: str, batch: str) -> None:
-    # Only the bodies of rejected rows are needed after decoding.
-    parsed = with_validity(landed).withColumn("body", F.when(~F.col("valid"), F.col("body"))).persist()
+    # Bodies and picks are most of a squad; after decoding, only those of
+    # rejected rows are needed.
+    rejected = lambda name: F.when(~F.col("valid"), F.col(name)).alias(name)
+    keys = [name for name in landed.columns if name != "body"]
+    parsed = with_validity(landed).select(
+        *keys, "valid", chip().alias("chip"), F.col("doc.entry_history").alias("history"), rejected("body"), rejected("doc")
+    ).persist()
     try:
         _quarantine(rejects_of(parsed, "squad_payloads"), "squad_payloads", root, batch)
         rows = parsed.where("valid").select(
             "manager_id",
             "period",
-            chip().alias("chip"),
-            *[F.col(f"doc.entry_history.{f}").alias(f) for f in HISTORY_FIELDS],
+            "chip",
+            *[F.col(f"history.{f}").alias(f) for f in HISTORY_FIELDS],
             "snapshot_seq",
             "fetched_at",
             "request_id",

@@ -148,3 +148,12 @@ def test_backfill_reports_equal_direct_reports(spark, small_dir, tmp_path):
             want = reports.REPORTS[name].at(season, g).collect()
             got = stored.where(F.col("period") == g).drop("period").collect()
             assert sorted(got, key=repr) == sorted(want, key=repr), (name, g)
+
+
+def test_squad_stream_holds_no_picks_of_valid_squads(spark, tmp_path, monkeypatch):
+    held = []
+    monkeypatch.setattr(upserts, "rejects_of", lambda parsed, source: held.append(parsed.where("valid").select("doc", "body").collect()) or parsed.limit(0).select("valid"))
+    rows = [(1, 1, 10, 1, 1, at(1), 200, squad_body(history=HISTORY, picks=[(5, 1)]))]
+    upserts.merge_squads(frame(spark, "squad_payloads", rows), str(tmp_path), "1")
+    assert held == [[(None, None)]]
+    assert [row.points for row in upserts.read_squads(spark, str(tmp_path)).collect()] == [40]
