@@ -237,6 +237,13 @@ def test_player_ownership_matches_counting(spark):
     assert got == want
 
 
+def test_player_ownership_counts_picks_without_sorting_them(spark):
+    pick = (1, 7, 1, 1, 1, 0, 0, False, "P7", 2, 1, 1)
+    plan = player_ownership(fake_season(spark, [1], members=[(1, 1)], mg=[pick]))._jdf.queryExecution().executedPlan().toString()
+    keys = [line for line in plan.splitlines() if "SortAggregate(" in line]
+    assert not [line for line in keys if "manager_id" in line or "league_id" in line]
+
+
 def test_true_max_bonus_option(spark):
     def pick(m, bonus):
         return (m, 10 + m, 1, 8, 1, bonus, 0, False, "P", 3, 1, 8)
