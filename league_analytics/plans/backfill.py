@@ -42,18 +42,26 @@ def write_tables_fresh(landed: Landed, root: str, gameweeks: list[int]) -> list[
         fresh.unpersist()
 
 
+def picks_to_store(picks: DataFrame, statistics: DataFrame) -> DataFrame:
+    """The pick table with the rows of a gameweek together.  Picks are
+    gathered before they get their statistics, which are many times wider
+    and as small a table as the player list."""
+    return tables.with_statistics(storage.gathered(picks), F.broadcast(statistics))
+
+
 def season_tables(season: Season) -> dict[str, DataFrame]:
+    """The season tables, each with the rows of a gameweek together."""
     return {
-        "player_gameweek": season.player_gameweek,
-        "manager_gameweek": season.manager_gameweek,
-        "manager_gameweek_performance": season.performance,
+        "player_gameweek": storage.gathered(season.player_gameweek),
+        "manager_gameweek": picks_to_store(tables.picks_from(season.current_squads), season.player_gameweek),
+        "manager_gameweek_performance": storage.gathered(season.performance),
     }
 
 
 def write_tables(season: Season, root: str, gameweeks: list[int]) -> list[tuple[str, int, int]]:
     out = []
     for name, df in season_tables(season).items():
-        counts = storage.write_periods(df, tables_root(root), name, gameweeks, TABLES[name])
+        counts = storage.write_periods(df, tables_root(root), name, gameweeks, TABLES[name], is_gathered=True)
         out += [(name, p, n) for p, n in counts.items()]
     return out
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from builders import at, bootstrap_body, fixtures_body, landed, live_body, page_body, squad_body, stats
 from league_analytics import jobs
 from league_analytics.operators import chips, coverage, records, standings, tables
-from league_analytics.plans import reports, storage
+from league_analytics.plans import backfill, reports, storage
 from league_analytics.plans.season import Season
 from league_analytics.sources.fetch import fetch_payloads
 from league_analytics.sources.validate import validate_payloads
@@ -92,6 +92,12 @@ def test_published_tables(spark, tmp_path):
     assert [tuple(r) for r in again.collect()] == [("manager_gameweek_performance", 1, 1)]
 
 
+def test_picks_get_their_statistics_after_the_shuffle(spark):
+    picks = backfill.season_tables(_season(spark))["manager_gameweek"]
+    plan = picks._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("BroadcastHashJoin") < plan.index("REBALANCE")
+
+
 def test_validation_covers_every_source(spark):
     ls = landed(
         spark,
