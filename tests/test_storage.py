@@ -57,6 +57,16 @@ def test_a_stopped_writer_leaves_the_old_gameweek(spark, tmp_path):
     assert len(storage.superseded(spark, root, NAME)) == 1
 
 
+def test_states_are_compared_by_hashes_of_their_rows(spark):
+    row = lambda manager, bank, value, g: (manager, None, g, 5, 5, bank, value, 0, 0, 0, None, g)
+    before = _perf(spark, [row(1, None, 3, 1), row(1, None, 3, 1), row(2, 0, 0, 1), row(3, 1, 1, 2)])
+    after = _perf(spark, [row(1, 3, None, 1), row(1, None, 3, 1), row(2, 0, 0, 1), row(3, 1, 1, 2)])
+    changes = storage.changed_rows(before, after)
+    assert [tuple(r) for r in changes.collect()] == [(1, 1, 1)]
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "manager_id" in line]
+
+
 def test_commits_of_two_writers_both_count(spark, tmp_path):
     root = str(tmp_path)
     row = lambda g: (1, None, g, 5, 5, 0, 0, 0, 0, 0, None, g)
