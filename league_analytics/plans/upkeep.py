@@ -82,13 +82,15 @@ class _Pass:
     def run_of(self, name: str, period: int) -> str | None:
         return self.view[name][period].run if period in self.view[name] else None
 
-    def update(self, name: str, marks: dict[int, str], rows: Callable[[list[int]], DataFrame]) -> None:
-        """Rewrites the gameweeks of a dataset whose mark has changed."""
+    def update(self, name: str, marks: dict[int, str], rows: Callable[[list[int]], DataFrame], is_gathered: bool = False) -> None:
+        """Rewrites the gameweeks of a dataset whose mark has changed.
+        ``is_gathered`` says that ``rows`` gives the rows of a gameweek
+        together."""
         held = self.before[name]
         stale = [g for g, mark in sorted(marks.items()) if g not in held or held[g].mark != mark]
         if not stale:
             return
-        staged = storage.stage(rows(stale), self.roots[name], name, stale, self.schemas[name])
+        staged = storage.stage(rows(stale), self.roots[name], name, stale, self.schemas[name], is_gathered)
         differing = self._compare(name, {g: held[g] for g in stale if g in held}, staged)
         for g in stale:
             if g in held and g not in differing:
@@ -130,7 +132,7 @@ class _Pass:
             self.update(PERFORMANCE, squads, lambda _: decoded.performance)
             statistics = self.season().player_gameweek
             picks = {g: f"{squads[g]} {self.run_of(PLAYERS, g)}" for g in self.released}
-            self.update(PICKS, picks, lambda stale: self._picks(stale, landed_since, decoded, statistics))
+            self.update(PICKS, picks, lambda stale: self._picks(stale, landed_since, decoded, statistics), is_gathered=True)
         finally:
             decoded.unpersist()
         self._totals()
@@ -138,12 +140,12 @@ class _Pass:
     def _picks(self, stale: list[int], landed_since: list[int], decoded: Season, statistics: DataFrame) -> DataFrame:
         """Squads that have landed since are decoded; where only statistics
         or the player list have changed, stored picks get the new ones."""
-        new = tables.manager_gameweek_from(decoded.current_squads, statistics)
+        picks = tables.picks_from(decoded.current_squads)
         kept = [g for g in stale if g not in landed_since]
-        if not kept:
-            return new
-        stored = self.season().manager_gameweek.where(F.col("period").isin(kept))
-        return new.unionByName(tables.with_statistics(stored.select("manager_id", "period", "id", "multiplier"), statistics))
+        if kept:
+            stored = self.season().manager_gameweek.where(F.col("period").isin(kept))
+            picks = picks.unionByName(stored.select(*picks.columns))
+        return backfill.picks_to_store(picks, statistics)
 
     def _totals(self) -> None:
         season = self.season()

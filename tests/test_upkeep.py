@@ -46,6 +46,19 @@ def stored(spark, root, declared=()):
     return {name: sorted(df.collect(), key=repr) for name, df in found.items()}
 
 
+def test_refreshed_picks_get_their_statistics_after_the_shuffle(spark, tmp_path, monkeypatch):
+    plans, stage = {}, storage.stage
+
+    def noted(df, root, name, *rest):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return stage(df, root, name, *rest)
+
+    monkeypatch.setattr(storage, "stage", noted)
+    upkeep.update_season(landed(spark, **made_up_season(2)), str(tmp_path), [1, 2])
+    plan = plans["manager_gameweek"]
+    assert plan.index("BroadcastHashJoin") < plan.index("REBALANCE")
+
+
 def test_only_new_and_corrected_gameweeks_are_decoded(spark, tmp_path, monkeypatch):
     decoded, declared = [], [reports.DREAMTEAM_PICKS]
 
