@@ -7,7 +7,7 @@ from league_analytics.operators.payload_fields import extra_payload_fields
 from league_analytics.plans.season import Season
 from league_analytics.sources import dimensions as D
 from league_analytics.sources import squads as S
-from league_analytics.sources.validate import validate_payloads
+from league_analytics.sources.validate import rejects, validate_payloads
 
 HISTORY = {"event": 1, "points": 40, "total_points": 40, "points_on_bench": 3, "event_transfers_cost": 0}
 
@@ -25,6 +25,13 @@ def test_squad_validity_reasons(spark):
     assert got == {2: "wrong_shape", 3: "wrong_shape", 4: "not_json", 5: "wrong_shape", 6: "wrong_shape"}
 
 
+def test_rejects_decode_a_body_once(spark):
+    squads = landed(spark, squads=[(1, 10, 100, 1, 1, at(1), 200, squad_body(None, HISTORY, [(5, 1)]))]).squads
+    plan = rejects(squads, "squad_payloads")._jdf.queryExecution().optimizedPlan().toString()
+    decoded = [line.count("entry_history,StructType") for line in plan.splitlines() if "Filter" in line]
+    assert decoded == [1]
+
+
 def test_current_squad_prefers_latest_snapshot_then_request(spark):
     a = squad_body(None, dict(HISTORY, points=10), [(5, 1)])
     b = squad_body("3xc", dict(HISTORY, points=20), [(6, 3)])
