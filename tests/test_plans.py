@@ -1,11 +1,12 @@
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import functions as F
 
 from builders import at, bootstrap_body, fixtures_body, landed, live_body, page_body, squad_body, stats
 from league_analytics import jobs
-from league_analytics.operators import chips, coverage, records, standings, tables
+from league_analytics.operators import best_lineup, chips, coverage, records, standings, tables
 from league_analytics.plans import backfill, reports, storage
 from league_analytics.plans.season import Season
 from league_analytics.sources.fetch import fetch_payloads
@@ -98,6 +99,11 @@ def test_picks_get_their_statistics_after_the_shuffle(spark):
     assert plan.index("BroadcastHashJoin") < plan.index("REBALANCE")
 
 
+def test_best_elevens_leave_picks_with_their_manager(spark):
+    plan = best_lineup.best_team_totals(_season(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and not re.search(r"hashpartitioning\(manager_id#\d+L?, period#", plan)
+
+
 def test_validation_covers_every_source(spark):
     ls = landed(
         spark,
