@@ -10,8 +10,10 @@ Each pick is emitted twice by one generator, once as "current at w" and
 once as "previous at w + 1"; one aggregate keyed by (manager, gameweek,
 player) then holds both counts side by side, and a second one per
 (manager, gameweek) summarises arrivals and departures together.  Groups
-hold at most a few rows, partial aggregation runs map-side, the pick
-table is read once, and no window or self-join is needed.
+hold at most a few rows, and no window or self-join is needed.  The first
+aggregate holds numbers only, so that it hashes its rows and need not sort
+them; a player's name is the same for all managers and is added to the
+changes that are left.
 """
 
 from __future__ import annotations
@@ -35,47 +37,45 @@ def lineup_changes(mg: DataFrame, gameweeks: list[int]) -> DataFrame:
     rows = mg.where(
         (F.col("multiplier") > 0) & F.col("gameweek").isNotNull() & F.col("period").isin(inputs)
     )
-    null_s = F.lit(None).cast("string")
     null_l = F.lit(None).cast("bigint")
     roles = F.array(
         F.struct(
             F.col("gameweek").alias("period"),
             F.lit(1).alias("cur"),
             F.lit(0).alias("prev"),
-            F.col("full_name").alias("name_cur"),
             F.col("total_points").alias("points_cur"),
-            null_s.alias("name_prev"),
         ),
         F.struct(
             (F.col("gameweek") + 1).alias("period"),
             F.lit(0).alias("cur"),
             F.lit(1).alias("prev"),
-            null_s.alias("name_cur"),
             null_l.alias("points_cur"),
-            F.col("full_name").alias("name_prev"),
         ),
     )
     counts = (
         rows.select("manager_id", "id", F.inline(roles))
         .where(F.col("period").isin(targets))
         .groupBy("manager_id", "period", "id")
-        .agg(
-            F.sum("cur").alias("cur"),
-            F.sum("prev").alias("prev"),
-            F.max("name_cur").alias("name_cur"),
-            F.max("points_cur").alias("points_cur"),
-            F.max("name_prev").alias("name_prev"),
-        )
+        .agg(F.sum("cur").alias("cur"), F.sum("prev").alias("prev"), F.max("points_cur").alias("points_cur"))
     )
     arrival = (F.col("cur") == 1) & (F.col("prev") == 0)
     departure = (F.col("prev") == 1) & (F.col("cur") == 0)
-    return counts.where(arrival | departure).select(
+    changes = counts.where(arrival | departure).select(
         "manager_id",
         "period",
         "id",
         F.when(arrival, F.lit("in")).otherwise(F.lit("out")).alias("direction"),
-        F.when(arrival, F.col("name_cur")).otherwise(F.col("name_prev")).alias("full_name"),
         F.when(arrival, F.col("points_cur")).alias("total_points"),
+        F.when(arrival, F.col("period")).otherwise(F.col("period") - 1).alias("_picked"),
+    )
+    names = (
+        rows.select(F.col("gameweek").alias("_picked"), "id", "full_name")
+        .distinct()
+        .groupBy("_picked", "id")
+        .agg(F.max("full_name").alias("full_name"))
+    )
+    return changes.join(F.broadcast(names), ["_picked", "id"], "left").select(
+        "manager_id", "period", "id", "direction", "full_name", "total_points"
     )
 
 

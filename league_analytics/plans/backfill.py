@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from league_analytics.operators import tables
+from league_analytics.operators.joins import parts_for
 from league_analytics.operators.payload_fields import metric_rows
 from league_analytics.plans import reports, storage
 from league_analytics.plans.season import Season, StoredSeason
@@ -25,6 +26,8 @@ TABLES = {
     "manager_gameweek": tables.MANAGER_GAMEWEEK_SCHEMA,
     "manager_gameweek_performance": tables.PERFORMANCE_SCHEMA,
 }
+# Picks that one task writes, about.
+STORED_PICKS = 1_000_000
 RESULT_SCHEMA = "dataset string, period bigint, row_count bigint"
 
 
@@ -45,8 +48,12 @@ def write_tables_fresh(landed: Landed, root: str, gameweeks: list[int]) -> list[
 def picks_to_store(picks: DataFrame, statistics: DataFrame) -> DataFrame:
     """The pick table with the rows of a gameweek together.  Picks are
     gathered before they get their statistics, which are many times wider
-    and as small a table as the player list."""
-    return tables.with_statistics(storage.gathered(picks), F.broadcast(statistics))
+    and as small a table as the player list.
+
+    Writing takes most of the time and goes by rows, of which a few bytes of
+    shuffled picks hold many.  So parts are cut to even numbers of rows."""
+    parts = parts_for(picks, picks.count(), STORED_PICKS)
+    return tables.with_statistics(picks.repartitionByRange(parts, "period", "manager_id"), F.broadcast(statistics))
 
 
 def season_tables(season: Season) -> dict[str, DataFrame]:

@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -86,6 +87,15 @@ def test_lineup_changes_hand_worked(spark):
     assert ins == {1: 2, 2: 1, 3: 1, 4: 1}
 
 
+def test_lineup_changes_sort_no_single_picks(spark):
+    mg = [(1, pid, 1, g, 3, 0, 0, False, f"P{pid}", 2, 3, g) for g, pid in ((1, 7), (2, 8))]
+    changes = lineup.lineup_changes(spark.createDataFrame(mg, MG), [1, 2])
+    assert {(r.id, r.direction, r.full_name, r.total_points) for r in changes.collect()} == {(8, "in", "P8", 3), (7, "out", "P7", None)}
+    plan = changes._jdf.queryExecution().sparkPlan().toString()
+    by_manager = re.findall(r"(\w+)\(keys?=\[manager_id", plan)
+    assert by_manager and set(by_manager) == {"HashAggregate"}
+
+
 def test_picked_twice_is_neither_arrival_nor_departure(spark):
     mg = [
         (1, 7, 1, 1, 3, 0, 0, False, "X", 2, 3, 1),
