@@ -45,17 +45,18 @@ def keep_unseen(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Puts a mark in place of every secret."""
-    rows = Rows.of(docs)
-    spans = _unused(docs, "spans")
-    found = secret_scan.secrets(rows.texts()).where(F.size("findings") > 0)
-    found = stored(found.select(F.col("doc_id").alias(rows.number), F.col("findings").alias(spans)), "redacted")
+    """Puts a mark in place of every secret.  What a text holds depends on
+    nothing else, so rows are told apart by the digests of their texts and
+    need no stored numbers."""
+    blob, spans = _unused(docs, "blob"), _unused(docs, "spans")
+    found = secret_scan.secrets(docs).where(F.size("findings") > 0).dropDuplicates(["blob"])
+    found = stored(found.select(F.col("blob").alias(blob), F.col("findings").alias(spans)), "redacted")
     # Bounded by what it holds, not only by its rows.
     if (found.agg(F.sum(F.size(spans) + 1)).head()[0] or 0) <= HELD_SPANS:
         found = F.broadcast(found)
     clean = redaction.without(F.col("text"), F.col(spans), "[secret]")
     changed = {"text": clean, "n_chars": F.length(clean).cast("long")}
-    joined = rows.numbered.join(found, rows.number, "left")
+    joined = docs.withColumn(blob, secret_scan.blob_of(F.col("text"))).join(found, blob, "left")
     return joined.select(
         *(F.when(F.col(spans).isNotNull(), changed[name]).otherwise(F.col(name)).alias(name) if name in changed else name for name in docs.columns)
     )

@@ -1,6 +1,8 @@
+import os
 import random
 
 import corpus_pipeline
+from league_analytics.plans.workspace import checkpoint_root
 
 
 def test_stages_keep_clean_documents_and_columns(spark, small_dir):
@@ -20,6 +22,15 @@ def stage_result(spark, docs, folder):
     return corpus_pipeline.STAGES[-1][1](spark, docs, folder).where("n_tokens > 0 or ids is not null").count()
 
 
+def test_redaction_stores_no_copy_of_the_texts(spark, small_dir):
+    folder = checkpoint_root(spark)
+    before = set(os.listdir(folder))
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    assert corpus_pipeline.redact_secrets(spark, docs, small_dir).count() == docs.count()
+    stored = [name for name in set(os.listdir(folder)) - before if os.path.isdir(f"{folder}/{name}/") and name.count("-") == 1]
+    assert stored and all("text" not in spark.read.parquet(f"{folder}/{name}").columns for name in stored)
+
+
 def test_stages_take_odd_rows_and_further_columns(spark, tmp_path):
     # Made-up texts; the token stands in for a secret.
     chosen = random.Random(2)
